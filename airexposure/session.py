@@ -46,7 +46,9 @@ def storage_root(spark: SparkSession, *parts: str) -> str:
     required, since a machine-local folder would not be seen by executors.
     """
     sc = spark.sparkContext
-    root = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)
+    # The configured folder, not the per-application subfolder Spark makes in
+    # it, so stored tables and stream progress survive a restarted session.
+    root = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
         if not sc.master.startswith("local"):
             raise ValueError("set spark.checkpoint.dir to a shared folder for stored tables")
