@@ -21,21 +21,21 @@ from pyspark.sql import functions as F
 from airexposure.schemas import RING_TYPE
 
 
-def area_ring(coordinates: Column) -> Column:
-    """The outline of an area feature from its raw GeoJSON coordinates text.
+def first_ring_candidate(coordinates: Column) -> Column:
+    """The first element of the raw GeoJSON coordinates text, parsed as a list of vertices."""
+    return F.from_json(F.get_json_object(coordinates, "$[0]"), RING_TYPE)
 
-    The first element of the coordinates must be a non-empty array of
-    ``[lon, lat]`` pairs of numbers; otherwise (point, line, multi-area,
-    empty or unparsable text) the result is null.  Holes and further parts
-    are ignored, and the ring is returned exactly as given.
+
+def well_formed_ring(candidate: Column) -> Column:
+    """The candidate when it is a non-empty list of ``[lon, lat]`` number pairs, else null.
+
+    A point, a line, a multi-area (whose first element holds rings), empty
+    or unparsable text all fail.  Holes and further parts are never read,
+    and the ring is returned exactly as given.
     """
-    first = F.get_json_object(coordinates, "$[0]")
-    ring = F.from_json(first, RING_TYPE)
-    well_formed = (
-        (F.size(ring) > 0)
-        & F.forall(ring, lambda v: (F.size(v) == 2) & v[0].isNotNull() & v[1].isNotNull())
-    )
-    return F.when(well_formed, ring)
+    ok = (F.size(candidate) > 0) & F.forall(
+        candidate, lambda v: (F.size(v) == 2) & v[0].isNotNull() & v[1].isNotNull())
+    return F.when(ok, candidate)
 
 
 def close_ring(ring: Column) -> Column:

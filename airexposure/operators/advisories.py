@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airexposure.functions import validity as V
-from airexposure.functions.geometry import area_ring
+from airexposure.functions.geometry import first_ring_candidate, well_formed_ring
 from airexposure.operators.common import fence, spread
 
 VALIDITY_COLUMNS = ("file_date", "from_token", "to_token", "from_date", "to_date",
@@ -86,9 +86,14 @@ def advisories_banded(features: DataFrame) -> DataFrame:
         F.col("properties.base").alias("base"), F.col("properties.top").alias("top"))
 
 
-def with_ring(features: DataFrame) -> DataFrame:
-    """Keep features with an area outline and add it as ``ring``."""
-    parsed = fence(features.withColumn("ring", area_ring(F.col("geometry.coordinates"))), ["ring"])
+def with_ring(features: DataFrame, coordinates: str = "geometry.coordinates") -> DataFrame:
+    """Keep features with an area outline and add it as ``ring``.
+
+    The JSON is parsed once into a staging column, then checked, and the
+    result is fenced so the not-null filter does not re-parse it.
+    """
+    staged = features.withColumn("_ring0", first_ring_candidate(F.col(coordinates)))
+    parsed = fence(staged.withColumn("ring", well_formed_ring(F.col("_ring0"))).drop("_ring0"), ["ring"])
     return parsed.where(F.col("ring").isNotNull())
 
 
@@ -96,8 +101,9 @@ def area_rings(features: DataFrame) -> DataFrame:
     return with_ring(features).select("file_name", "feature_no", "ring")
 
 
-def ceiling_column():
-    top, base = F.col("properties.top"), F.col("properties.base")
+def ceiling_column(top: str = "properties.top", base: str = "properties.base"):
+    """The effective ceiling: top, or 100000 when top is 0 or equals base."""
+    top, base = F.col(top), F.col(base)
     return (F.when(top.isNull(), F.lit(None).cast("bigint"))
             .when((top == 0) | (top == base), F.lit(DEFAULT_CEILING).cast("bigint"))
             .otherwise(top))
@@ -115,20 +121,35 @@ def advisory_ceilings(features: DataFrame) -> DataFrame:
         ceiling_column().alias("ceiling"), hazard_column().alias("hazard"))
 
 
+def advisory_rows(features: DataFrame) -> DataFrame:
+    """The flat columns the weather jobs need, selected before anything else so
+    the scan reads only them and no shuffle carries the rest of the feature."""
+    return features.select(
+        "file_name", "feature_no",
+        F.col("properties.rawSigmet").alias("raw_text"),
+        F.col("properties.hazard").alias("hazard_text"),
+        F.col("properties.base").alias("base"), F.col("properties.top").alias("top"),
+        F.col("geometry.coordinates").alias("coordinates"))
+
+
 def weather_advisories(features: DataFrame) -> DataFrame:
     """The population of weather frequency: timed advisories with an area ring.
 
-    The rows are spread over all cores first, since each one is later
-    exploded into its covered cells and time buckets.
+    Columns: file_name, feature_no, file_date, from_ms, to_ms, coordinates,
+    ring, hazard ('' for null), base, top and ceiling.  The rows are spread
+    over all cores first, since each one is later exploded into its covered
+    cells and time buckets.
     """
-    prepared = with_ring(timed(with_validity(spread(features, ["file_name", "feature_no"]))))
+    flat = spread(advisory_rows(features), ["file_name", "feature_no"])
+    dated = fence(V.with_validity_columns(flat, "raw_text", "file_name"), list(VALIDITY_COLUMNS))
+    prepared = with_ring(timed(dated), "coordinates")
     return prepared.select(
-        "file_name", "feature_no", "file_date", "from_ms", "to_ms", "ring",
-        hazard_column().alias("hazard"),
-        F.col("properties.base").alias("base"), F.col("properties.top").alias("top"),
-        ceiling_column().alias("ceiling"))
+        "file_name", "feature_no", "file_date", "from_ms", "to_ms", "coordinates", "ring",
+        F.coalesce(F.col("hazard_text"), F.lit("")).alias("hazard"), "base", "top",
+        ceiling_column("top", "base").alias("ceiling"))
 
 
-def encounter_advisories(features: DataFrame) -> DataFrame:
-    """The population of encounters: weather advisories that also state both altitude limits."""
-    return weather_advisories(banded(features))
+def encounter_advisories(prepared: DataFrame) -> DataFrame:
+    """The population of encounters: prepared weather advisories that also state
+    both altitude limits."""
+    return prepared.where(F.col("base").isNotNull() & F.col("top").isNotNull())

@@ -30,3 +30,17 @@ def spread(df: DataFrame, keys: list[str], partitions: int | None = None) -> Dat
     """
     n = partitions or df.sparkSession.sparkContext.defaultParallelism
     return df.repartition(n, *keys)
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute a small, reused intermediate once and cut its lineage.
+
+    The rows are written to the session's shared checkpoint folder, so every
+    later use reads them back instead of recomputing the plan, and a lost
+    executor does not force the whole lineage to rerun.  Use only for
+    results bounded independently of the traffic volume (prepared
+    advisories, one airline's surface).
+    """
+    from airexposure.session import storage_root
+    storage_root(df.sparkSession)  # makes sure a checkpoint folder is set
+    return df.checkpoint(eager=True)

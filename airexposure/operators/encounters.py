@@ -43,12 +43,14 @@ MODES = ("cover", "coarse", "exact")
 
 
 def with_ring_key(advisories: DataFrame) -> DataFrame:
-    """Tag each advisory row with a hash of its ring, so pairs can find the ring again.
+    """Tag each advisory row with a hash of its coordinate text, so pairs can
+    find the ring again.
 
-    Together with file_name and feature_no it names the ring; identical
-    repeated rows share it, which is harmless because their rings are equal.
+    Together with file_name and feature_no it names the ring (the ring is a
+    function of the text); identical repeated rows share it, which is
+    harmless because their rings are equal.
     """
-    return advisories.withColumn("ring_key", F.xxhash64(F.to_json("ring")))
+    return advisories.withColumn("ring_key", F.xxhash64("coordinates"))
 
 
 def _live(advisories: DataFrame) -> DataFrame:

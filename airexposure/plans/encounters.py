@@ -10,7 +10,8 @@ from airexposure.operators import advisories as adv
 from airexposure.operators import encounters as enc
 from airexposure.operators import positions as pos
 from airexposure.operators import traffic as tr
-from airexposure.plans.stages import encounter_shares, encounters as encounter_stage, with_centres
+from airexposure.plans.stages import encounter_shares, encounters as encounter_stage, prepared_advisories
+from airexposure.plans.stages import with_centres
 from airexposure.sources import results
 from airexposure.sources.tables import position_reports, sigmet_features
 
@@ -18,7 +19,8 @@ PAIR_COLUMNS = enc.PAIR_COLUMNS
 
 
 def _pairs(spark: SparkSession, data_dir: str, mode: str = "cover") -> DataFrame:
-    return encounter_stage(position_reports(spark, data_dir), sigmet_features(spark, data_dir), mode)
+    return encounter_stage(position_reports(spark, data_dir),
+                           prepared_advisories(sigmet_features(spark, data_dir)), mode)
 
 
 def encounters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,7 +71,7 @@ def dominant_airline_under_weather(spark: SparkSession, data_dir: str) -> DataFr
 def cell_candidate_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report x cover-row candidate counts per cell, before any test."""
     reports = pos.clean_reports_timed(position_reports(spark, data_dir))
-    advisories = adv.encounter_advisories(sigmet_features(spark, data_dir))
+    advisories = adv.encounter_advisories(adv.weather_advisories(sigmet_features(spark, data_dir)))
     return with_centres(enc.candidate_pair_counts(reports, advisories), "pairs")
 
 

@@ -14,7 +14,7 @@ from airexposure.operators import traffic as tr
 from airexposure.operators import weather as wx
 from airexposure.operators.cover import cell_cover
 from airexposure.plans.stages import ExposureOptions, cell_exposure, exposure_factors as factors_stage
-from airexposure.plans.stages import with_centres
+from airexposure.plans.stages import prepared_advisories, with_centres
 from airexposure.sources import results
 from airexposure.sources.tables import position_reports, sigmet_features
 
@@ -97,14 +97,14 @@ def exposure_by_airline_per_month(spark: SparkSession, data_dir: str) -> DataFra
               .groupBy("month", *CELL_KEYS, F.col("Op").alias("op"))
               .agg(F.count(F.lit(1)).alias("n")))
 
-    weather_adv = adv.weather_advisories(features).withColumn("month", _month(F.col("file_date")))
+    weather_adv = prepared_advisories(features).withColumn("month", _month(F.col("file_date")))
     days_in_month = F.dayofmonth(F.last_day(F.col("file_date"))).cast("double")
     freq = (wx.cell_advisory_time(
                 cell_cover(weather_adv).withColumn("period_ms", days_in_month * F.lit(float(DAY_MS))),
                 by=("month", "period_ms"))
             .select("month", *CELL_KEYS, (F.col("total_ms") / F.col("period_ms")).alias("p")))
 
-    enc_adv = adv.encounter_advisories(features).withColumn("month", _month(F.col("file_date")))
+    enc_adv = adv.encounter_advisories(weather_adv)
     pairs = enc.encounter_pairs(pos.clean_reports_timed(dated), enc_adv, extra_keys=by)
     f = ex.exposure_factors(counts, freq, enc.encounter_counts(pairs, by), by=by)
     return ex.airline_exposure(ex.cell_exposure(f), by=by).select("month", "op", "p")

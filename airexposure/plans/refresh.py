@@ -25,13 +25,14 @@ from airexposure.operators import encounters as enc
 from airexposure.operators import exposure as ex
 from airexposure.operators import positions as pos
 from airexposure.plans import ingest
-from airexposure.plans.stages import weather_frequency
+from airexposure.plans.stages import prepared_advisories, weather_frequency
 from airexposure.session import apply_runtime_conf
 from airexposure.sources.tables import position_reports, report_lines, sigmet_features
 
 
-def daily_encounter_counts(reports: DataFrame, features: DataFrame) -> DataFrame:
-    pairs = enc.encounter_pairs(pos.clean_reports_timed(reports), adv.encounter_advisories(features))
+def daily_encounter_counts(reports: DataFrame, advisories: DataFrame) -> DataFrame:
+    """Encounters per archive day, cell and airline, from prepared advisories."""
+    pairs = enc.encounter_pairs(pos.clean_reports_timed(reports), adv.encounter_advisories(advisories))
     return (pairs.withColumn("archive_day", pos.archive_day(F.col("archive")))
             .groupBy("archive_day", *CELL_KEYS, "op").agg(F.count(F.lit(1)).alias("n")))
 
@@ -64,8 +65,9 @@ def refresh_stored_exposure(spark: SparkSession, store: str, features: DataFrame
     changed = new_reports if new_reports is not None else (
         ingest.read_report_table(spark, report_table).drop("archive_day"))
     _upsert(ingest.daily_cell_airline_counts(changed), f"{store}/traffic_counts")
-    _upsert(daily_encounter_counts(changed, features), f"{store}/encounter_counts")
-    weather_frequency(features).write.mode("overwrite").parquet(f"{store}/weather")
+    prepared = prepared_advisories(features)
+    _upsert(daily_encounter_counts(changed, prepared), f"{store}/encounter_counts")
+    weather_frequency(prepared).write.mode("overwrite").parquet(f"{store}/weather")
     cell = combine_stored(spark, store)
     cell.write.mode("overwrite").parquet(f"{store}/cell_exposure")
     ex.airline_exposure(cell).write.mode("overwrite").parquet(f"{store}/airline_exposure")

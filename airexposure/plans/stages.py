@@ -20,6 +20,7 @@ from airexposure.operators import exposure as ex
 from airexposure.operators import positions as pos
 from airexposure.operators import traffic as tr
 from airexposure.operators import weather as wx
+from airexposure.operators.common import materialize
 from airexposure.operators.cover import cell_cover
 
 
@@ -45,18 +46,28 @@ def traffic_counts(reports: DataFrame) -> DataFrame:
     return tr.cell_airline_counts(pos.clean_reports_with_operator(reports))
 
 
-def weather_cover(features: DataFrame, inclusive: bool = False) -> DataFrame:
-    return cell_cover(adv.weather_advisories(features), CELL_SIZE, inclusive)
+def prepared_advisories(features: DataFrame) -> DataFrame:
+    """Weather advisories parsed once and checkpointed, for jobs that read them
+    several times (cell cover, the index size check, the index, the rings).
 
+    The table grows with the advisory archive, not with traffic."""
+    return materialize(adv.weather_advisories(features))
 
-def weather_frequency(features: DataFrame, inclusive: bool = False, period_ms: int = YEAR_MS,
+
+def weather_cover(advisories: DataFrame, inclusive: bool = False) -> DataFrame:
+    """Cell cover of prepared advisories (see :func:`adv.weather_advisories`)."""
+    return cell_cover(advisories, CELL_SIZE, inclusive)
+
+
+def weather_frequency(advisories: DataFrame, inclusive: bool = False, period_ms: int = YEAR_MS,
                       by: tuple[str, ...] = ()) -> DataFrame:
-    return wx.weather_frequency(weather_cover(features, inclusive), period_ms, by)
+    return wx.weather_frequency(weather_cover(advisories, inclusive), period_ms, by)
 
 
-def encounters(reports: DataFrame, features: DataFrame, mode: str = "cover",
+def encounters(reports: DataFrame, advisories: DataFrame, mode: str = "cover",
                inclusive: bool = False, bucket_ms: int = enc.DEFAULT_BUCKET_MS) -> DataFrame:
-    return enc.encounter_pairs(pos.clean_reports_timed(reports), adv.encounter_advisories(features),
+    """Encounter pairs of raw reports and prepared advisories."""
+    return enc.encounter_pairs(pos.clean_reports_timed(reports), adv.encounter_advisories(advisories),
                                mode=mode, inclusive=inclusive, bucket_ms=bucket_ms)
 
 
@@ -67,13 +78,14 @@ def encounter_shares(pairs: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
 
 def exposure_factors(reports: DataFrame, features: DataFrame,
                      opts: ExposureOptions = ExposureOptions(), hazard: bool = False) -> DataFrame:
-    pairs = encounters(reports, features, opts.encounter_mode, opts.inclusive_cover, opts.bucket_ms)
+    prepared = prepared_advisories(features)
+    pairs = encounters(reports, prepared, opts.encounter_mode, opts.inclusive_cover, opts.bucket_ms)
     if opts.encounter_month:
         pairs = pairs.where(F.col("archive").startswith(F.lit(f"{opts.encounter_month}-")))
     hz = ("hazard",) if hazard else ()
     return ex.exposure_factors(
         traffic_counts(reports),
-        weather_frequency(features, opts.inclusive_cover, opts.period_ms, by=hz),
+        weather_frequency(prepared, opts.inclusive_cover, opts.period_ms, by=hz),
         enc.encounter_counts(pairs, hz), hazard=hazard)
 
 

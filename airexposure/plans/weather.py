@@ -4,15 +4,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from airexposure.operators import advisories as adv
 from airexposure.operators import weather as wx
 from airexposure.plans.stages import weather_cover, weather_frequency, with_centres
 from airexposure.sources import results
 from airexposure.sources.tables import sigmet_features
 
 
+def _advisories(spark: SparkSession, data_dir: str) -> DataFrame:
+    return adv.weather_advisories(sigmet_features(spark, data_dir))
+
+
 def weather_frequency_by_cell(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """P(wx|cell); with ``output``, also written as nested-pair JSON lines."""
-    freq = with_centres(weather_frequency(sigmet_features(spark, data_dir)), "p")
+    freq = with_centres(weather_frequency(_advisories(spark, data_dir)), "p")
     if output:
         results.write_result(freq, output, "cell_value")
     return freq
@@ -20,16 +25,16 @@ def weather_frequency_by_cell(spark: SparkSession, data_dir: str, output: str |
 
 def weather_frequency_by_hazard(spark: SparkSession, data_dir: str) -> DataFrame:
     """P(wx|cell) split by hazard code."""
-    freq = weather_frequency(sigmet_features(spark, data_dir), by=("hazard",))
+    freq = weather_frequency(_advisories(spark, data_dir), by=("hazard",))
     return with_centres(freq, "hazard", "p")
 
 
 def cell_advisory_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summed advisory milliseconds over each covered cell."""
-    return with_centres(wx.cell_advisory_time(weather_cover(sigmet_features(spark, data_dir))), "total_ms")
+    return with_centres(wx.cell_advisory_time(weather_cover(_advisories(spark, data_dir))), "total_ms")
 
 
 def cell_advisory_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """The advisories covering each cell, sorted."""
-    return with_centres(wx.cell_advisory_lists(weather_cover(sigmet_features(spark, data_dir))),
+    return with_centres(wx.cell_advisory_lists(weather_cover(_advisories(spark, data_dir))),
                         "n", "advisories")

@@ -32,6 +32,7 @@ from airexposure.operators import exposure as ex
 from airexposure.operators import positions as pos
 from airexposure.operators import traffic as tr
 from airexposure.operators import weather as wx
+from airexposure.operators.common import materialize
 from airexposure.operators.cover import cell_cover
 from airexposure.plans import ingest
 from airexposure.plans.stages import traffic_counts
@@ -116,7 +117,8 @@ def stream_encounter_counts(spark: SparkSession, data_dir: str, glob: str = "pos
     """Encounters per cell and airline as reports stream in against the advisory table."""
     store = _location(spark, data_dir, "stream_encounter_counts", store)
     reports = pos.clean_reports_timed(_reports(spark, data_dir, glob, max_files))
-    pairs = enc.encounter_pairs(reports, adv.encounter_advisories(sigmet_features(spark, data_dir)))
+    prepared = materialize(adv.weather_advisories(sigmet_features(spark, data_dir)))
+    pairs = enc.encounter_pairs(reports, adv.encounter_advisories(prepared))
     keep_complete(enc.encounter_counts(pairs), store)
     counts = latest_result(spark, store, "lat_idx bigint, lon_idx bigint, op string, n bigint")
     return counts.select(*centres(), "op", "n")
@@ -221,7 +223,8 @@ class DeltaExposure:
             self._encounters(reports, batch, seq)
 
     def _encounters(self, reports: DataFrame, features: DataFrame, seq: int) -> None:
-        pairs = enc.encounter_pairs(pos.clean_reports_timed(reports), adv.encounter_advisories(features))
+        prepared = adv.weather_advisories(features)
+        pairs = enc.encounter_pairs(pos.clean_reports_timed(reports), adv.encounter_advisories(prepared))
         enc.encounter_counts(pairs).write.mode("overwrite").parquet(self._path("encounters", f"seq={seq}"))
 
     def _sum(self, name: str, schema: str, keys: list[str], value: str) -> DataFrame:
