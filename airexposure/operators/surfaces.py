@@ -78,28 +78,6 @@ def with_gnomonic(cells: DataFrame, literal: bool = False) -> DataFrame:
     return cells.withColumns({"x": x, "y": y})
 
 
-def _row_transform(pdf: pd.DataFrame) -> pd.DataFrame:
-    """1-D DFT along one grid row: (r, v, re, im) for v in 0..C-1."""
-    cols = int(pdf["n_cols"].iloc[0])
-    line = np.zeros(cols)
-    line[pdf["c"].to_numpy()] = pdf["p"].to_numpy()
-    f = np.fft.fft(line)
-    return pd.DataFrame({"r": np.full(cols, pdf["r"].iloc[0], dtype="int32"),
-                         "v": np.arange(cols, dtype="int32"), "re": f.real, "im": f.imag,
-                         "n_rows": np.full(cols, pdf["n_rows"].iloc[0], dtype="int32")})
-
-
-def _column_transform(pdf: pd.DataFrame) -> pd.DataFrame:
-    """1-D DFT along one frequency column, completing the 2-D transform."""
-    rows = int(pdf["n_rows"].iloc[0])
-    line = np.zeros(rows, dtype=complex)
-    line[pdf["r"].to_numpy()] = pdf["re"].to_numpy() + 1j * pdf["im"].to_numpy()
-    f = np.fft.fft(line)
-    return pd.DataFrame({"u": np.arange(rows, dtype="int32"),
-                         "v": np.full(rows, pdf["v"].iloc[0], dtype="int32"),
-                         "magnitude": np.abs(f)})
-
-
 def spectrum(surface: DataFrame, value: str = "p") -> DataFrame:
     """Magnitude of the 2-D DFT of a surface on its full grid, unscaled and unshifted.
 
@@ -115,6 +93,29 @@ def spectrum(surface: DataFrame, value: str = "p") -> DataFrame:
                            (F.col("lon_idx") - lon0).cast("int").alias("c"),
                            F.col(value).cast("double").alias("p"),
                            n_rows.alias("n_rows"), n_cols.alias("n_cols"))
+
+    # Defined here so they travel to the Python workers by value: the
+    # workers then need numpy and pandas, not this package.
+    def row_transform(pdf: pd.DataFrame) -> pd.DataFrame:
+        """1-D DFT along one grid row: (r, v, re, im) for v in 0..C-1."""
+        cols = int(pdf["n_cols"].iloc[0])
+        line = np.zeros(cols)
+        line[pdf["c"].to_numpy()] = pdf["p"].to_numpy()
+        f = np.fft.fft(line)
+        return pd.DataFrame({"r": np.full(cols, pdf["r"].iloc[0], dtype="int32"),
+                             "v": np.arange(cols, dtype="int32"), "re": f.real, "im": f.imag,
+                             "n_rows": np.full(cols, pdf["n_rows"].iloc[0], dtype="int32")})
+
+    def column_transform(pdf: pd.DataFrame) -> pd.DataFrame:
+        """1-D DFT along one frequency column, completing the 2-D transform."""
+        rows = int(pdf["n_rows"].iloc[0])
+        line = np.zeros(rows, dtype=complex)
+        line[pdf["r"].to_numpy()] = pdf["re"].to_numpy() + 1j * pdf["im"].to_numpy()
+        f = np.fft.fft(line)
+        return pd.DataFrame({"u": np.arange(rows, dtype="int32"),
+                             "v": np.full(rows, pdf["v"].iloc[0], dtype="int32"),
+                             "magnitude": np.abs(f)})
+
     by_row = cells.groupBy("r").applyInPandas(
-        _row_transform, "r int, v int, re double, im double, n_rows int")
-    return by_row.groupBy("v").applyInPandas(_column_transform, "u int, v int, magnitude double")
+        row_transform, "r int, v int, re double, im double, n_rows int")
+    return by_row.groupBy("v").applyInPandas(column_transform, "u int, v int, magnitude double")

@@ -183,6 +183,60 @@ SELECT {CENTRES}, op, p FROM cell_exposure"""
 EXPOSURE_BY_AIRLINE = f"""WITH {ENCOUNTER_CTES}
 SELECT op, sum(p) AS p FROM cell_exposure GROUP BY op"""
 
+CLEAN_REPORTS = f"""SELECT * FROM position_reports WHERE {CLEAN}"""
+
+CLEAN_REPORTS_WITH_OPERATOR = f"""SELECT * FROM position_reports WHERE {CLEAN} AND Op IS NOT NULL"""
+
+CLEAN_REPORTS_TIMED = f"""SELECT * FROM position_reports WHERE {CLEAN} AND Op IS NOT NULL AND PosTime > 0"""
+
+REPORTS_IN_MONTH = """SELECT * FROM position_reports WHERE starts_with(archive, '2025-12-')"""
+
+ASSIGN_CELLS = f"""SELECT Id, PosTime, Lat, "Long", lat_idx, lon_idx, {CENTRES} FROM (
+  SELECT *, {CELL} FROM position_reports WHERE Lat IS NOT NULL AND "Long" IS NOT NULL)"""
+
+CELL_REPORT_COUNTS = f"""WITH {REPORT_CTES}
+SELECT {CENTRES}, count(*) AS n FROM clean_op GROUP BY lat_idx, lon_idx"""
+
+CELL_AIRLINE_COUNTS = f"""WITH {REPORT_CTES}
+SELECT {CENTRES}, op, n FROM counts"""
+
+ADVISORIES_TIMED = f"""WITH {VALIDITY_CTES}
+SELECT file_name, feature_no, from_ms, to_ms FROM validity WHERE from_ms IS NOT NULL AND to_ms IS NOT NULL"""
+
+ADVISORIES_BANDED = f"""WITH {VALIDITY_CTES}
+SELECT file_name, feature_no, from_ms, to_ms, properties.base AS base, properties.top AS top FROM validity
+WHERE from_ms IS NOT NULL AND to_ms IS NOT NULL AND properties.base IS NOT NULL AND properties.top IS NOT NULL"""
+
+ADVISORY_CEILINGS = """SELECT file_name, feature_no, properties.base AS base, properties.top AS top,
+  CASE WHEN properties.top IS NULL THEN NULL
+       WHEN properties.top = 0 OR properties.top = properties.base THEN 100000
+       ELSE properties.top END AS ceiling,
+  coalesce(properties.hazard, '') AS hazard
+FROM sigmet_features"""
+
+CELL_ADVISORY_TIME = f"""WITH {ADVISORY_CTES}
+SELECT {CENTRES}, sum(to_ms - from_ms) AS total_ms FROM weather_cover GROUP BY lat_idx, lon_idx"""
+
+WEATHER_FREQUENCY_BY_HAZARD = f"""WITH {ADVISORY_CTES}
+SELECT {CENTRES}, coalesce(properties.hazard, '') AS hazard, sum(to_ms - from_ms) / 31536000000.0 AS p
+FROM weather_cover GROUP BY ALL"""
+
+ENCOUNTER_COUNTS_BY_HAZARD = f"""WITH {ENCOUNTER_CTES}
+SELECT {CENTRES}, op, hazard, count(*) AS n FROM pairs GROUP BY lat_idx, lon_idx, op, hazard"""
+
+ENCOUNTER_COUNTS_BY_DAY = f"""WITH {ENCOUNTER_CTES}
+SELECT CAST(epoch_ms(PosTime) AS DATE) AS day, {CENTRES}, op, count(*) AS n
+FROM pairs GROUP BY ALL"""
+
+DOMINANT_AIRLINE_UNDER_WEATHER = f"""WITH {ENCOUNTER_CTES},
+ranked AS (SELECT *, row_number() OVER (PARTITION BY lat_idx, lon_idx ORDER BY n DESC, op) AS rk
+           FROM (SELECT lat_idx, lon_idx, op, n, n / sum(n) OVER (PARTITION BY lat_idx, lon_idx) AS p FROM enc_counts))
+SELECT {CENTRES}, op, p FROM ranked WHERE rk = 1"""
+
+EXPOSURE_SHARE_BY_CELL = f"""WITH {ENCOUNTER_CTES},
+totals AS (SELECT *, sum(p) OVER (PARTITION BY lat_idx, lon_idx) AS total FROM cell_exposure)
+SELECT {CENTRES}, op, CASE WHEN total = 0 THEN NULL ELSE p / total END AS share FROM totals"""
+
 # Job name -> reference SQL, for the tests.
 BY_JOB = {
     "airline_share_by_cell": AIRLINE_SHARE_BY_CELL,
@@ -204,4 +258,20 @@ BY_JOB = {
     "exposure_factors": EXPOSURE_FACTORS,
     "exposure_by_cell_airline": EXPOSURE_BY_CELL_AIRLINE,
     "exposure_by_airline": EXPOSURE_BY_AIRLINE,
+    "clean_reports": CLEAN_REPORTS,
+    "clean_reports_with_operator": CLEAN_REPORTS_WITH_OPERATOR,
+    "clean_reports_timed": CLEAN_REPORTS_TIMED,
+    "reports_in_month": REPORTS_IN_MONTH,
+    "assign_cells": ASSIGN_CELLS,
+    "cell_report_counts": CELL_REPORT_COUNTS,
+    "cell_airline_counts": CELL_AIRLINE_COUNTS,
+    "advisories_timed": ADVISORIES_TIMED,
+    "advisories_banded": ADVISORIES_BANDED,
+    "advisory_ceilings": ADVISORY_CEILINGS,
+    "cell_advisory_time": CELL_ADVISORY_TIME,
+    "weather_frequency_by_hazard": WEATHER_FREQUENCY_BY_HAZARD,
+    "encounter_counts_by_hazard": ENCOUNTER_COUNTS_BY_HAZARD,
+    "encounter_counts_by_day": ENCOUNTER_COUNTS_BY_DAY,
+    "dominant_airline_under_weather": DOMINANT_AIRLINE_UNDER_WEATHER,
+    "exposure_share_by_cell": EXPOSURE_SHARE_BY_CELL,
 }
