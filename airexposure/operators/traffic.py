@@ -79,16 +79,27 @@ def approx_distinct_aircraft(clean: DataFrame, size: float = CELL_SIZE,
             .select(*centres(size), "aircraft"))
 
 
-def cell_report_lists(clean: DataFrame) -> DataFrame:
-    """All reports of each 1-degree cell, as one sorted list per cell.
-
-    The list of a cell is as large as its traffic, so this is an
-    exploration tool for bounded inputs (a day, a region), not a job for a
-    whole archive.
+def cell_report_lists(clean: DataFrame, partitions: int | None = None) -> DataFrame:
+    """The reports of each 1-degree cell as sorted lists, in ordered chunks.
+
+    One row per (cell, chunk): ``n`` reports of that chunk and their list of
+    (PosTime, Lat, Long, GAlt, Reg, Call, Op), sorted with nulls first.
+    Concatenating a cell's chunks in ``chunk`` order gives the cell's full
+    sorted list, and the chunks' ``n`` add up to the cell's reports.
+
+    A busy cell can hold a large share of all traffic, so its list is never
+    gathered in one task or one row: the reports are range-sorted by (cell,
+    list fields, a row tag that tells exact repeats apart), which splits a
+    hot cell over many partitions, and each partition's part of a cell
+    becomes one chunk, numbered by the partition's place in the sort.
     """
     fields = ["PosTime", "Lat", "Long", "GAlt", "Reg", "Call", "Op"]
-    gridded_1deg = clean.withColumns({
-        "cell_lat": F.floor("Lat") + F.lit(0.5), "cell_lon": F.floor("Long") + F.lit(0.5)})
-    return (gridded_1deg.groupBy("cell_lat", "cell_lon")
+    n = partitions or int(clean.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    gridded_1deg = clean.select(
+        (F.floor("Lat") + F.lit(0.5)).alias("cell_lat"), (F.floor("Long") + F.lit(0.5)).alias("cell_lon"),
+        *fields, F.monotonically_increasing_id().alias("_tag"))
+    ranged = (gridded_1deg.repartitionByRange(n, "cell_lat", "cell_lon", *fields, "_tag")
+              .withColumn("chunk", F.spark_partition_id()))
+    return (ranged.groupBy("cell_lat", "cell_lon", "chunk")
             .agg(F.count(F.lit(1)).alias("n"),
-                 F.sort_array(F.collect_list(F.struct(*fields))).alias("reports")))
+                 F.sort_array(F.collect_list(F.struct(*fields))).alias("reports")))
\ No newline at end of file
