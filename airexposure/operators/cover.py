@@ -22,17 +22,30 @@ from airexposure.functions.geometry import close_ring, column_thresholds, ring_e
 from airexposure.functions.grid import CELL_SIZE, cell_centre, cell_index
 
 
-def with_bounds(rings: DataFrame, size: float = CELL_SIZE) -> DataFrame:
-    """Add the closed ring, its edges, its box and the box's corner cell indices."""
-    closed = close_ring(F.col("ring"))
-    out = rings.withColumn("closed_ring", closed)
+GEOMETRY_COLUMNS = ("closed_ring", "n_vertices", "min_lat", "max_lat", "min_lon", "max_lon", "edges")
+
+
+def with_geometry(rings: DataFrame) -> DataFrame:
+    """Add the closed ring, its vertex count, its box and its edges.
+
+    A table that already has them (such as prepared advisories computed
+    once and checkpointed) is returned as it is.
+    """
+    if all(c in rings.columns for c in GEOMETRY_COLUMNS):
+        return rings
+    out = rings.withColumn("closed_ring", close_ring(F.col("ring")))
     lats, lons = ring_lats(F.col("closed_ring")), ring_lons(F.col("closed_ring"))
-    out = out.withColumns({
+    return out.withColumns({
         "n_vertices": F.size("closed_ring"),
         "min_lat": F.array_min(lats), "max_lat": F.array_max(lats),
         "min_lon": F.array_min(lons), "max_lon": F.array_max(lons),
         "edges": ring_edges(F.col("closed_ring")),
     })
+
+
+def with_bounds(rings: DataFrame, size: float = CELL_SIZE) -> DataFrame:
+    """Add the ring geometry (:func:`with_geometry`) and the box's corner cell indices."""
+    out = with_geometry(rings)
     return out.withColumns({
         "min_lat_idx": cell_index(F.col("min_lat"), size),
         "max_lat_idx": cell_index(F.col("max_lat"), size),

@@ -21,7 +21,7 @@ from airexposure.operators import positions as pos
 from airexposure.operators import traffic as tr
 from airexposure.operators import weather as wx
 from airexposure.operators.common import materialize
-from airexposure.operators.cover import cell_cover
+from airexposure.operators.cover import cell_cover, with_geometry
 
 
 @dataclass(frozen=True)
@@ -50,8 +50,10 @@ def prepared_advisories(features: DataFrame) -> DataFrame:
     """Weather advisories parsed once and checkpointed, for jobs that read them
     several times (cell cover, the index size check, the index, the rings).
 
-    The table grows with the advisory archive, not with traffic."""
-    return materialize(adv.weather_advisories(features))
+    The ring geometry (closed ring, box, edges) is computed before the
+    checkpoint too.  The table grows with the advisory archive, not with
+    traffic."""
+    return materialize(with_geometry(adv.weather_advisories(features)))
 
 
 def weather_cover(advisories: DataFrame, inclusive: bool = False) -> DataFrame:

@@ -9,6 +9,7 @@ from airexposure.functions.grid import centres
 from airexposure.operators import positions as pos
 from airexposure.operators import surfaces as sf
 from airexposure.operators import traffic as tr
+from airexposure.operators.common import materialize
 from airexposure.plans.stages import cell_exposure
 from airexposure.sources import results
 from airexposure.sources.tables import position_reports, sigmet_features
@@ -26,6 +27,13 @@ def _density(spark: SparkSession, data_dir: str) -> DataFrame:
     return tr.traffic_density(counts)
 
 
+def _grid_input(surface: DataFrame) -> DataFrame:
+    """A surface checkpointed once before a raster or spectrum, whose extent and
+    fill value are scalar subqueries that would otherwise each recompute it.
+    A surface has at most one row per grid cell."""
+    return materialize(surface)
+
+
 def airline_exposure_surface(spark: SparkSession, data_dir: str, op: str = DEFAULT_OPERATOR,
                              output: str | None = None) -> DataFrame:
     """One airline's per-cell exposure; with ``output``, one JSON-lines file of (cell, value)."""
@@ -52,25 +60,25 @@ def surface_crop(spark: SparkSession, data_dir: str, op: str = DEFAULT_OPERATOR)
 
 def exposure_log_raster(spark: SparkSession, data_dir: str, op: str = DEFAULT_OPERATOR) -> DataFrame:
     """Dense log-scale raster of one airline's surface with Mercator coordinates."""
-    logged = _surface(spark, data_dir, op).withColumn("value", sf.log_value(F.col("p")))
+    logged = _grid_input(_surface(spark, data_dir, op)).withColumn("value", sf.log_value(F.col("p")))
     raster = sf.dense_raster(logged, "value")
     return sf.with_mercator(raster).select("row_idx", "col_idx", "cell_lat", "cell_lon", "value", "x", "y")
 
 
 def dense_raster(spark: SparkSession, data_dir: str) -> DataFrame:
     """The traffic-density surface expanded over its full extent."""
-    return sf.dense_raster(_density(spark, data_dir).withColumnRenamed("p", "value"), "value")
+    return sf.dense_raster(_grid_input(_density(spark, data_dir)).withColumnRenamed("p", "value"), "value")
 
 
 def mercator_raster_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mercator metres of every cell of the dense density grid."""
-    raster = sf.dense_raster(_density(spark, data_dir).withColumnRenamed("p", "value"), "value")
+    raster = sf.dense_raster(_grid_input(_density(spark, data_dir)).withColumnRenamed("p", "value"), "value")
     return sf.with_mercator(raster).select("row_idx", "col_idx", "cell_lat", "cell_lon", "x", "y")
 
 
 def traffic_density_spectrum(spark: SparkSession, data_dir: str) -> DataFrame:
     """Magnitude of the 2-D DFT of the traffic-density grid."""
-    return sf.spectrum(_density(spark, data_dir), "p")
+    return sf.spectrum(_grid_input(_density(spark, data_dir)), "p")
 
 
 def gnomonic_density_projection(spark: SparkSession, data_dir: str) -> DataFrame:
