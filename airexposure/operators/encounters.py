@@ -29,10 +29,13 @@ HOUR_MS = 3_600_000
 DAY_MS = 86_400_000
 DEFAULT_BUCKET_MS = DAY_MS
 # Upper bound of index rows up to which the advisory index is broadcast
-# (about 64 bytes a row) instead of shuffling both sides.
-DEFAULT_BROADCAST_ROWS = 4_000_000
-# Advisory rows up to which the table of ring edges is broadcast.
-DEFAULT_BROADCAST_RINGS = 500_000
+# instead of shuffling both sides.  A row takes about 100 bytes, so the
+# broadcast stays under about 200 MB; the real index is usually well under
+# its bound, which counts whole boxes rather than covered cells.
+DEFAULT_BROADCAST_ROWS = 2_000_000
+# Advisory rows up to which the table of ring edges is broadcast; a row
+# carries its edges (about 600 bytes for a ten-vertex ring), so about 60 MB.
+DEFAULT_BROADCAST_RINGS = 100_000
 
 REPORT_PAYLOAD = ["Id", "PosTime", "Lat", "Long", "GAlt", "Op", "archive"]
 PAIR_COLUMNS = ["Id", "PosTime", "Lat", "Long", "GAlt", "op", "cell_lat", "cell_lon",
