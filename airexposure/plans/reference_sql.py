@@ -82,24 +82,40 @@ def _cover(source: str, inclusive: bool = False) -> str:
     WHERE {inside('(lat_idx + 0.5) * 0.5', '(lon_idx + 0.5) * 0.5', 'closed')})"""
 
 
-ADVISORY_CTES = f"""{VALIDITY_CTES},{RING_CTES},
+def advisory_ctes(inclusive: bool = False) -> str:
+    """Validity, rings, cover and weather frequency; ``inclusive`` tests the
+    last row and column of each box too."""
+    return f"""{VALIDITY_CTES},{RING_CTES},
 weather_adv AS (SELECT * FROM bounds WHERE from_ms IS NOT NULL AND to_ms IS NOT NULL),
-weather_cover AS {_cover('weather_adv')},
+weather_cover AS {_cover('weather_adv', inclusive)},
 weather AS (SELECT lat_idx, lon_idx, sum(to_ms - from_ms) / 31536000000.0 AS p FROM weather_cover GROUP BY ALL),
 enc_adv AS (SELECT *, CASE WHEN properties.top = 0 OR properties.top = properties.base THEN 100000
                            ELSE properties.top END AS ceiling,
                       coalesce(properties.hazard, '') AS hazard
             FROM weather_adv WHERE properties.base IS NOT NULL AND properties.top IS NOT NULL),
-enc_cover AS {_cover('enc_adv')}"""
-
-ENCOUNTER_CTES = f"""{REPORT_CTES},{ADVISORY_CTES},
-pairs AS (SELECT r.Id, r.PosTime, r.Lat, r."Long", r.GAlt, r.Op AS op, r.lat_idx, r.lon_idx,
-                 a.file_name, a.feature_no, a.hazard
-          FROM clean_timed r JOIN enc_cover a
-            ON r.lat_idx = a.lat_idx AND r.lon_idx = a.lon_idx
-           AND a.from_ms < r.PosTime AND r.PosTime < a.to_ms
-           AND a.properties.base < r.GAlt AND r.GAlt < a.ceiling
-          WHERE {inside('r.Lat', 'r."Long"', 'a.closed')}),
+enc_cover AS {_cover('enc_adv', inclusive)}"""
+
+
+ADVISORY_CTES = advisory_ctes()
+
+PAIR_SELECT = """SELECT r.Id, r.PosTime, r.Lat, r."Long", r.GAlt, r.Op AS op, r.lat_idx, r.lon_idx,
+                 a.file_name, a.feature_no, a.hazard"""
+BOUNDS_TEST = """a.from_ms < r.PosTime AND r.PosTime < a.to_ms AND a.properties.base < r.GAlt AND r.GAlt < a.ceiling"""
+
+
+def encounter_ctes(mode: str = "cover", inclusive: bool = False) -> str:
+    """Everything up to per-cell exposure.  ``mode``: 'cover' (covered cell and
+    ring), 'coarse' (covered cell only) or 'exact' (ring only)."""
+    same_cell = "r.lat_idx = a.lat_idx AND r.lon_idx = a.lon_idx"
+    ring = inside('r.Lat', 'r."Long"', 'a.closed')
+    if mode == "cover":
+        pairs = f"{PAIR_SELECT} FROM clean_timed r JOIN enc_cover a ON {same_cell} AND {BOUNDS_TEST} WHERE {ring}"
+    elif mode == "coarse":
+        pairs = f"{PAIR_SELECT} FROM clean_timed r JOIN enc_cover a ON {same_cell} AND {BOUNDS_TEST}"
+    else:
+        pairs = f"{PAIR_SELECT} FROM clean_timed r JOIN enc_adv a ON {BOUNDS_TEST} WHERE {ring}"
+    return f"""{REPORT_CTES},{advisory_ctes(inclusive)},
+pairs AS ({pairs}),
 enc_counts AS (SELECT lat_idx, lon_idx, op, count(*) AS n FROM pairs GROUP BY ALL),
 factors AS (
   SELECT c.lat_idx, c.lon_idx, c.op,
@@ -112,6 +128,9 @@ cell_exposure AS (
          f.cell_given * (e.share_wx * w.p / f.share) AS p
   FROM factors f JOIN wx_share e USING (lat_idx, lon_idx, op) JOIN weather w USING (lat_idx, lon_idx))"""
 
+
+ENCOUNTER_CTES = encounter_ctes()
+
 CENTRES = "(lat_idx + 0.5::DOUBLE) * 0.5::DOUBLE AS cell_lat, (lon_idx + 0.5::DOUBLE) * 0.5::DOUBLE AS cell_lon"
 
 AIRLINE_SHARE_BY_CELL = f"""WITH {REPORT_CTES}
@@ -237,6 +256,75 @@ EXPOSURE_SHARE_BY_CELL = f"""WITH {ENCOUNTER_CTES},
 totals AS (SELECT *, sum(p) OVER (PARTITION BY lat_idx, lon_idx) AS total FROM cell_exposure)
 SELECT {CENTRES}, op, CASE WHEN total = 0 THEN NULL ELSE p / total END AS share FROM totals"""
 
+ENCOUNTERS_COARSE = f"""WITH {encounter_ctes('coarse')}
+SELECT Id, PosTime, Lat, "Long", GAlt, op, {CENTRES}, file_name, feature_no, hazard FROM pairs"""
+
+ENCOUNTERS_EXACT = f"""WITH {encounter_ctes('exact')}
+SELECT Id, PosTime, Lat, "Long", GAlt, op, {CENTRES}, file_name, feature_no, hazard FROM pairs"""
+
+EXPOSURE_COARSE_BY_AIRLINE = f"""WITH {encounter_ctes('coarse')}
+SELECT op, sum(p) AS p FROM cell_exposure GROUP BY op"""
+
+EXPOSURE_EXACT_BY_AIRLINE = f"""WITH {encounter_ctes('exact')}
+SELECT op, sum(p) AS p FROM cell_exposure GROUP BY op"""
+
+EXPOSURE_INCLUSIVE_COVER_BY_AIRLINE = f"""WITH {encounter_ctes(inclusive=True)}
+SELECT op, sum(p) AS p FROM cell_exposure GROUP BY op"""
+
+# One airline's surface; the default airline of the map jobs.
+SURFACE_OP = "Skyvora Air"
+
+AIRLINE_EXPOSURE_SURFACE = f"""WITH {ENCOUNTER_CTES}
+SELECT {CENTRES}, p FROM cell_exposure WHERE op = '{SURFACE_OP}'"""
+
+LOG_SURFACE = f"""WITH {ENCOUNTER_CTES}
+SELECT {CENTRES}, CASE WHEN p > 0 THEN ln(p) END AS value FROM cell_exposure WHERE op = '{SURFACE_OP}'"""
+
+SURFACE_CROP = f"""SELECT * FROM ({AIRLINE_EXPOSURE_SURFACE})
+WHERE cell_lat > 34 AND cell_lat < 71 AND cell_lon > -26 AND cell_lon < 56"""
+
+SURFACE_EXTENT = f"""SELECT min(cell_lat) AS min_lat, max(cell_lat) AS max_lat, min(cell_lon) AS min_lon,
+       max(cell_lon) AS max_lon, min(p) AS min_value, max(p) AS max_value
+FROM ({AIRLINE_EXPOSURE_SURFACE})"""
+
+CELL_CANDIDATE_PAIRS = f"""WITH {ENCOUNTER_CTES},
+nr AS (SELECT lat_idx, lon_idx, count(*) AS nr FROM clean_timed GROUP BY ALL),
+nc AS (SELECT lat_idx, lon_idx, count(*) AS nc FROM enc_cover GROUP BY ALL)
+SELECT {CENTRES}, nr * nc AS pairs FROM nr JOIN nc USING (lat_idx, lon_idx)"""
+
+REPORTS_IN_ADVISORY_POLYGONS = f"""WITH {REPORT_CTES},{VALIDITY_CTES},{RING_CTES},
+ring_rows AS (SELECT row_number() OVER () AS rid, * FROM bounds),
+hits AS (SELECT a.rid, count(*) AS n FROM ring_rows a JOIN clean_timed r
+           ON r.Lat BETWEEN list_min(list_transform(a.closed, lambda v: v[2]))
+                        AND list_max(list_transform(a.closed, lambda v: v[2]))
+          AND r."Long" BETWEEN list_min(list_transform(a.closed, lambda v: v[1]))
+                           AND list_max(list_transform(a.closed, lambda v: v[1]))
+         WHERE {inside('r.Lat', 'r."Long"', 'a.closed')} GROUP BY a.rid)
+SELECT file_name, feature_no, coalesce(n, 0) AS reports FROM ring_rows LEFT JOIN hits USING (rid)"""
+
+VALIDITY_TOKENS = f"""WITH {VALIDITY_CTES}
+SELECT file_name, feature_no, from_token, to_token FROM validity"""
+
+
+def _nearest(tok: str) -> str:
+    return (f"""CASE WHEN regexp_full_match(substr({tok}, 1, 2), '[0-9]{{2}}') AND d IS NOT NULL THEN
+      (SELECT d + CAST(k AS INT) FROM range(-31, 32) t(k)
+       WHERE day(d + CAST(k AS INT)) = CAST(substr({tok}, 1, 2) AS INT) ORDER BY abs(k), k LIMIT 1) END""")
+
+
+VALIDITY_DATES_NEAREST = f"""WITH {VALIDITY_CTES}
+SELECT file_name, feature_no, {_nearest('from_token')} AS from_date, {_nearest('to_token')} AS to_date
+FROM validity"""
+
+FLATTEN_ADVISORIES = """SELECT file_name, feature_no,
+  CAST(try_strptime(substr(file_name, 1, 8), '%Y%m%d') AS DATE) AS file_date,
+  properties.rawSigmet AS raw_text, properties.hazard AS hazard, properties.base AS base,
+  properties.top AS top, geometry.type AS geometry_type, geometry.coordinates AS coordinates
+FROM sigmet_features"""
+
+ASSIGN_CELLS_ONE_DEGREE = """SELECT Id, PosTime, Lat, "Long", floor(Lat) + 0.5 AS cell_lat, floor("Long") + 0.5 AS cell_lon
+FROM position_reports WHERE Lat IS NOT NULL AND "Long" IS NOT NULL"""
+
 # Job name -> reference SQL, for the tests.
 BY_JOB = {
     "airline_share_by_cell": AIRLINE_SHARE_BY_CELL,
@@ -274,4 +362,19 @@ BY_JOB = {
     "encounter_counts_by_day": ENCOUNTER_COUNTS_BY_DAY,
     "dominant_airline_under_weather": DOMINANT_AIRLINE_UNDER_WEATHER,
     "exposure_share_by_cell": EXPOSURE_SHARE_BY_CELL,
+    "encounters_coarse": ENCOUNTERS_COARSE,
+    "encounters_exact": ENCOUNTERS_EXACT,
+    "exposure_coarse_by_airline": EXPOSURE_COARSE_BY_AIRLINE,
+    "exposure_exact_by_airline": EXPOSURE_EXACT_BY_AIRLINE,
+    "exposure_inclusive_cover_by_airline": EXPOSURE_INCLUSIVE_COVER_BY_AIRLINE,
+    "airline_exposure_surface": AIRLINE_EXPOSURE_SURFACE,
+    "log_surface": LOG_SURFACE,
+    "surface_crop": SURFACE_CROP,
+    "surface_extent": SURFACE_EXTENT,
+    "cell_candidate_pairs": CELL_CANDIDATE_PAIRS,
+    "reports_in_advisory_polygons": REPORTS_IN_ADVISORY_POLYGONS,
+    "validity_tokens": VALIDITY_TOKENS,
+    "validity_dates_nearest": VALIDITY_DATES_NEAREST,
+    "flatten_advisories": FLATTEN_ADVISORIES,
+    "assign_cells_one_degree": ASSIGN_CELLS_ONE_DEGREE,
 }

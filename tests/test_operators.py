@@ -92,3 +92,16 @@ def test_dedupe_keeps_the_earliest_report_per_registration_and_minute(spark):
     df = base.select(*[F.col(c) if c in cols else F.lit(None).cast(t).alias(c) for c, t in full.dtypes])
     got = sorted((r.Id, r.Reg, r.PosTime) for r in pos.dedupe_per_minute(df).collect())
     assert got == [(1, "A", 60_000), (4, "A", 120_000), (5, "B", 60_500), (6, None, 10), (8, "C", None)]
+
+
+def test_approx_distinct_aircraft_is_within_five_percent_of_exact(spark):
+    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    clean = pos.clean_reports_with_operator(position_reports(spark, data_dir))
+    exact = {(r.lat_idx, r.lon_idx): r.n for r in
+             clean.select(F.floor(F.col("Lat") / 0.5).alias("lat_idx"), F.floor(F.col("Long") / 0.5).alias("lon_idx"), "Id")
+             .groupBy("lat_idx", "lon_idx").agg(F.countDistinct("Id").alias("n")).collect()}
+    got = {(round(r.cell_lat / 0.5 - 0.5), round(r.cell_lon / 0.5 - 0.5)): r.aircraft
+           for r in tr.approx_distinct_aircraft(clean).collect()}
+    assert set(got) == set(exact)
+    for cell, n in exact.items():
+        assert abs(got[cell] - n) <= 0.05 * n
