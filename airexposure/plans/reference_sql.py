@@ -99,13 +99,15 @@ enc_cover AS {_cover('enc_adv', inclusive)}"""
 ADVISORY_CTES = advisory_ctes()
 
 PAIR_SELECT = """SELECT r.Id, r.PosTime, r.Lat, r."Long", r.GAlt, r.Op AS op, r.lat_idx, r.lon_idx,
-                 a.file_name, a.feature_no, a.hazard"""
+                 r.archive, a.file_name, a.feature_no, a.hazard"""
 BOUNDS_TEST = """a.from_ms < r.PosTime AND r.PosTime < a.to_ms AND a.properties.base < r.GAlt AND r.GAlt < a.ceiling"""
 
 
-def encounter_ctes(mode: str = "cover", inclusive: bool = False) -> str:
+def encounter_ctes(mode: str = "cover", inclusive: bool = False, month: str | None = None) -> str:
     """Everything up to per-cell exposure.  ``mode``: 'cover' (covered cell and
-    ring), 'coarse' (covered cell only) or 'exact' (ring only)."""
+    ring), 'coarse' (covered cell only) or 'exact' (ring only); ``month``
+    limits the encounter shares to reports of that month's archives."""
+    in_month = f"WHERE starts_with(archive, '{month}-')" if month else ""
     same_cell = "r.lat_idx = a.lat_idx AND r.lon_idx = a.lon_idx"
     ring = inside('r.Lat', 'r."Long"', 'a.closed')
     if mode == "cover":
@@ -116,7 +118,7 @@ def encounter_ctes(mode: str = "cover", inclusive: bool = False) -> str:
         pairs = f"{PAIR_SELECT} FROM clean_timed r JOIN enc_adv a ON {BOUNDS_TEST} WHERE {ring}"
     return f"""{REPORT_CTES},{advisory_ctes(inclusive)},
 pairs AS ({pairs}),
-enc_counts AS (SELECT lat_idx, lon_idx, op, count(*) AS n FROM pairs GROUP BY ALL),
+enc_counts AS (SELECT lat_idx, lon_idx, op, count(*) AS n FROM pairs {in_month} GROUP BY ALL),
 factors AS (
   SELECT c.lat_idx, c.lon_idx, c.op,
          c.n / sum(c.n) OVER (PARTITION BY c.lat_idx, c.lon_idx) AS share,
@@ -325,6 +327,44 @@ FROM sigmet_features"""
 ASSIGN_CELLS_ONE_DEGREE = """SELECT Id, PosTime, Lat, "Long", floor(Lat) + 0.5 AS cell_lat, floor("Long") + 0.5 AS cell_lon
 FROM position_reports WHERE Lat IS NOT NULL AND "Long" IS NOT NULL"""
 
+MONTHLY_EXPOSURE_BY_AIRLINE = f"""WITH {encounter_ctes(month='2025-12')}
+SELECT op, sum(p) AS p FROM cell_exposure GROUP BY op"""
+
+EXPOSURE_BY_AIRLINE_HAZARD = f"""WITH {ENCOUNTER_CTES},
+wh AS (SELECT lat_idx, lon_idx, coalesce(properties.hazard, '') AS hazard,
+              sum(to_ms - from_ms) / 31536000000.0 AS w FROM weather_cover GROUP BY ALL),
+eh AS (SELECT lat_idx, lon_idx, op, hazard, count(*) AS n FROM pairs GROUP BY ALL),
+esh AS (SELECT *, n / sum(n) OVER (PARTITION BY lat_idx, lon_idx, hazard) AS e FROM eh),
+x AS (SELECT f.op, e.hazard, f.cell_given * (e.e * w.w / f.share) AS p
+      FROM factors f JOIN esh e USING (lat_idx, lon_idx, op) JOIN wh w USING (lat_idx, lon_idx, hazard))
+SELECT op, hazard, sum(p) AS p FROM x GROUP BY op, hazard"""
+
+DENSITY_CELLS = f"""{REPORT_CTES},
+cells AS (SELECT lat_idx, lon_idx, count(*) AS n FROM clean_op GROUP BY ALL),
+density AS (SELECT lat_idx, lon_idx, n, n / (SELECT sum(n) FROM cells) AS p FROM cells)"""
+
+DENSE_RASTER = f"""WITH {DENSITY_CELLS},
+box AS (SELECT min(lat_idx) AS lat0, max(lat_idx) AS lat1, min(lon_idx) AS lon0, max(lon_idx) AS lon1,
+               min(p) AS fill FROM density),
+grid AS (SELECT CAST(r AS INT) AS row_idx, CAST(c AS INT) AS col_idx, lat0 + r AS lat_idx, lon0 + c AS lon_idx, fill
+         FROM box, range(0, lat1 - lat0 + 1) t1(r), range(0, lon1 - lon0 + 1) t2(c))
+SELECT row_idx, col_idx, {CENTRES}, coalesce(d.p, g.fill) AS value
+FROM grid g LEFT JOIN density d USING (lat_idx, lon_idx)"""
+
+MERCATOR_RASTER_COORDINATES = f"""SELECT row_idx, col_idx, cell_lat, cell_lon,
+  (6370997.0 * cos(radians(1.0))) * (radians(cell_lon) - radians(-180.0)) AS x,
+  (6370997.0 * cos(radians(1.0))) * (ln(tan(pi() / 4 + radians(cell_lat) / 2))
+                                     - ln(tan(pi() / 4 + radians(-89.0) / 2))) AS y
+FROM ({DENSE_RASTER})"""
+
+GNOMONIC_DENSITY_PROJECTION = f"""WITH {DENSITY_CELLS},
+c AS (SELECT {CENTRES}, n, p, cos(radians((lat_idx + 0.5) * 0.5)) * cos(radians((lon_idx + 0.5) * 0.5)) AS cos_c
+      FROM density)
+SELECT cell_lat, cell_lon, n, p,
+       CASE WHEN cos_c > 0 THEN 6371.0 * cos(radians(cell_lat)) * sin(radians(cell_lon)) / cos_c END AS x,
+       CASE WHEN cos_c > 0 THEN 6371.0 * sin(radians(cell_lat)) / cos_c END AS y
+FROM c"""
+
 # Job name -> reference SQL, for the tests.
 BY_JOB = {
     "airline_share_by_cell": AIRLINE_SHARE_BY_CELL,
@@ -377,4 +417,9 @@ BY_JOB = {
     "validity_dates_nearest": VALIDITY_DATES_NEAREST,
     "flatten_advisories": FLATTEN_ADVISORIES,
     "assign_cells_one_degree": ASSIGN_CELLS_ONE_DEGREE,
+    "monthly_exposure_by_airline": MONTHLY_EXPOSURE_BY_AIRLINE,
+    "exposure_by_airline_hazard": EXPOSURE_BY_AIRLINE_HAZARD,
+    "dense_raster": DENSE_RASTER,
+    "mercator_raster_coordinates": MERCATOR_RASTER_COORDINATES,
+    "gnomonic_density_projection": GNOMONIC_DENSITY_PROJECTION,
 }
