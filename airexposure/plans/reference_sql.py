@@ -365,6 +365,29 @@ SELECT cell_lat, cell_lon, n, p,
        CASE WHEN cos_c > 0 THEN 6371.0 * sin(radians(cell_lat)) / cos_c END AS y
 FROM c"""
 
+EXPOSURE_BY_AIRLINE_PER_MONTH = f"""WITH
+pm_clean AS (SELECT *, {CELL}, strftime(CAST(epoch_ms(PosTime) AS DATE), '%Y-%m') AS month
+             FROM position_reports WHERE {CLEAN} AND Op IS NOT NULL AND PosTime > 0),
+pm_counts AS (SELECT month, lat_idx, lon_idx, Op AS op, count(*) AS n FROM pm_clean GROUP BY ALL),
+{advisory_ctes()},
+pm_weather AS (SELECT strftime(d, '%Y-%m') AS month, lat_idx, lon_idx,
+                      sum(to_ms - from_ms) / (day(last_day(d)) * 86400000.0) AS p
+               FROM weather_cover GROUP BY strftime(d, '%Y-%m'), lat_idx, lon_idx, day(last_day(d))),
+pm_pairs AS (SELECT r.month, r.lat_idx, r.lon_idx, r.Op AS op
+             FROM pm_clean r JOIN enc_cover a
+               ON r.lat_idx = a.lat_idx AND r.lon_idx = a.lon_idx AND strftime(a.d, '%Y-%m') = r.month
+              AND {BOUNDS_TEST}
+             WHERE {inside('r.Lat', 'r."Long"', 'a.closed')}),
+pm_enc AS (SELECT month, lat_idx, lon_idx, op, count(*) AS n FROM pm_pairs GROUP BY ALL),
+pm_factors AS (SELECT month, lat_idx, lon_idx, op,
+                      n / sum(n) OVER (PARTITION BY month, lat_idx, lon_idx) AS share,
+                      n / sum(n) OVER (PARTITION BY month, op) AS cell_given FROM pm_counts),
+pm_wx AS (SELECT month, lat_idx, lon_idx, op, n / sum(n) OVER (PARTITION BY month, lat_idx, lon_idx) AS share_wx
+          FROM pm_enc)
+SELECT month, op, sum(f.cell_given * (e.share_wx * w.p / f.share)) AS p
+FROM pm_factors f JOIN pm_wx e USING (month, lat_idx, lon_idx, op) JOIN pm_weather w USING (month, lat_idx, lon_idx)
+GROUP BY month, op"""
+
 # Job name -> reference SQL, for the tests.
 BY_JOB = {
     "airline_share_by_cell": AIRLINE_SHARE_BY_CELL,
@@ -422,4 +445,5 @@ BY_JOB = {
     "dense_raster": DENSE_RASTER,
     "mercator_raster_coordinates": MERCATOR_RASTER_COORDINATES,
     "gnomonic_density_projection": GNOMONIC_DENSITY_PROJECTION,
+    "exposure_by_airline_per_month": EXPOSURE_BY_AIRLINE_PER_MONTH,
 }
