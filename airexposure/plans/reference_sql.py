@@ -388,6 +388,60 @@ SELECT month, op, sum(f.cell_given * (e.share_wx * w.p / f.share)) AS p
 FROM pm_factors f JOIN pm_wx e USING (month, lat_idx, lon_idx, op) JOIN pm_weather w USING (month, lat_idx, lon_idx)
 GROUP BY month, op"""
 
+CELL_ADVISORY_LISTS = f"""WITH {ADVISORY_CTES}
+SELECT {CENTRES}, count(*) AS n,
+       list(struct_pack(file_name := file_name, feature_no := feature_no)
+            ORDER BY file_name NULLS FIRST, feature_no NULLS FIRST) AS advisories
+FROM weather_cover GROUP BY lat_idx, lon_idx"""
+
+ADVISORY_POLYGON_BOUNDS = f"""WITH {VALIDITY_CTES},{RING_CTES},
+b AS (SELECT file_name, feature_no, CAST(len(closed) AS INT) AS n_vertices,
+             list_min(list_transform(closed, lambda v: v[2])) AS min_lat,
+             list_max(list_transform(closed, lambda v: v[2])) AS max_lat,
+             list_min(list_transform(closed, lambda v: v[1])) AS min_lon,
+             list_max(list_transform(closed, lambda v: v[1])) AS max_lon FROM rings)
+SELECT *, (floor(min_lat / 0.5) + 0.5) * 0.5 AS min_cell_lat, (floor(min_lon / 0.5) + 0.5) * 0.5 AS min_cell_lon,
+          (floor(max_lat / 0.5) + 0.5) * 0.5 AS max_cell_lat, (floor(max_lon / 0.5) + 0.5) * 0.5 AS max_cell_lon
+FROM b"""
+
+GNOMONIC_DENSITY_PROJECTION_LITERAL = f"""WITH {DENSITY_CELLS},
+c AS (SELECT {CENTRES}, n, p FROM density),
+t AS (SELECT *, radians(cell_lat) AS lam, radians(cell_lon) AS phi,
+             cos(radians(cell_lon)) * cos(radians(cell_lat)) AS d FROM c)
+SELECT cell_lat, cell_lon, n, p,
+       CASE WHEN d <> 0 THEN 6371.0 * atan2(cos(phi) * sin(lam) / d, 6371.0) END AS x,
+       CASE WHEN d <> 0 THEN 6371.0 * atan2(sin(phi) / d, 6371.0) END AS y
+FROM t"""
+
+EXPOSURE_LOG_RASTER = f"""WITH {ENCOUNTER_CTES},
+surface AS (SELECT lat_idx, lon_idx, CASE WHEN p > 0 THEN ln(p) END AS value
+            FROM cell_exposure WHERE op = '{SURFACE_OP}'),
+box AS (SELECT min(lat_idx) AS lat0, max(lat_idx) AS lat1, min(lon_idx) AS lon0, max(lon_idx) AS lon1,
+               min(value) AS fill FROM surface HAVING count(*) > 0),
+grid AS (SELECT CAST(r AS INT) AS row_idx, CAST(c AS INT) AS col_idx, lat0 + r AS lat_idx, lon0 + c AS lon_idx, fill
+         FROM box, range(0, lat1 - lat0 + 1) t1(r), range(0, lon1 - lon0 + 1) t2(c)),
+raster AS (SELECT row_idx, col_idx, {CENTRES}, coalesce(s.value, g.fill) AS value
+           FROM grid g LEFT JOIN surface s USING (lat_idx, lon_idx))
+SELECT row_idx, col_idx, cell_lat, cell_lon, value,
+  (6370997.0 * cos(radians(1.0))) * (radians(cell_lon) - radians(-180.0)) AS x,
+  (6370997.0 * cos(radians(1.0))) * (ln(tan(pi() / 4 + radians(cell_lat) / 2))
+                                     - ln(tan(pi() / 4 + radians(-89.0) / 2))) AS y
+FROM raster"""
+
+PLAN_ARCHIVE_BACKFILL = """WITH
+days AS (SELECT CAST(t.day AS DATE) AS day
+         FROM range(DATE '2025-01-01', DATE '2026-01-01', INTERVAL 1 DAY) t(day)),
+names AS (SELECT store, regexp_extract(path, '[^/]*$') AS name FROM archive_listing),
+present AS (SELECT d.day FROM days d JOIN names n
+              ON (n.store = 'hdfs' AND n.name = strftime(d.day, '%Y-%m-%d') || '.tar.gz')
+              OR (n.store = 'local' AND n.name IN (strftime(d.day, '%Y-%m-%d') || '.tar.gz',
+                                                     strftime(d.day, '%Y-%m-%d') || '.zip')))
+SELECT day FROM days WHERE day NOT IN (SELECT day FROM present)"""
+
+INGEST_POSITION_REPORTS = """SELECT CAST(try_strptime(substr(archive, 1, 10), '%Y-%m-%d') AS DATE) AS archive_day,
+       count(*) AS reports
+FROM position_reports GROUP BY 1"""
+
 # Job name -> reference SQL, for the tests.
 BY_JOB = {
     "airline_share_by_cell": AIRLINE_SHARE_BY_CELL,
@@ -446,4 +500,10 @@ BY_JOB = {
     "mercator_raster_coordinates": MERCATOR_RASTER_COORDINATES,
     "gnomonic_density_projection": GNOMONIC_DENSITY_PROJECTION,
     "exposure_by_airline_per_month": EXPOSURE_BY_AIRLINE_PER_MONTH,
+    "cell_advisory_lists": CELL_ADVISORY_LISTS,
+    "advisory_polygon_bounds": ADVISORY_POLYGON_BOUNDS,
+    "gnomonic_density_projection_literal": GNOMONIC_DENSITY_PROJECTION_LITERAL,
+    "exposure_log_raster": EXPOSURE_LOG_RASTER,
+    "plan_archive_backfill": PLAN_ARCHIVE_BACKFILL,
+    "ingest_position_reports": INGEST_POSITION_REPORTS,
 }

@@ -2,7 +2,7 @@
 
 import pytest
 
-from airexposure.plans import advisories, encounters, exposure, surfaces, traffic, weather
+from airexposure.plans import advisories, encounters, exposure, ingest, surfaces, traffic, weather
 from airexposure.plans.reference_sql import BY_JOB
 from tests.frames import assert_same_rows, duck, rows_of_duckdb, rows_of_spark
 
@@ -63,6 +63,12 @@ JOBS = {
     "mercator_raster_coordinates": surfaces.mercator_raster_coordinates,
     "gnomonic_density_projection": surfaces.gnomonic_density_projection,
     "exposure_by_airline_per_month": exposure.exposure_by_airline_per_month,
+    "cell_advisory_lists": weather.cell_advisory_lists,
+    "advisory_polygon_bounds": advisories.advisory_polygon_bounds,
+    "gnomonic_density_projection_literal": surfaces.gnomonic_density_projection_literal,
+    "exposure_log_raster": surfaces.exposure_log_raster,
+    "plan_archive_backfill": ingest.plan_archive_backfill,
+    "ingest_position_reports": ingest.ingest_position_reports,
 }
 
 
