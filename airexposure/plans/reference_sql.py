@@ -442,7 +442,11 @@ INGEST_POSITION_REPORTS = """SELECT CAST(try_strptime(substr(archive, 1, 10), '%
        count(*) AS reports
 FROM position_reports GROUP BY 1"""
 
-# Job name -> reference SQL, for the tests.
+DAILY_TRAFFIC_BY_CELL = f"""WITH {REPORT_CTES}
+SELECT CAST(epoch_ms(PosTime) AS DATE) AS day, {CENTRES}, count(*) AS n
+FROM clean_timed GROUP BY ALL"""
+
+# Job name -> reference SQL, for the tests.  Streams end equal to the batch jobs.
 BY_JOB = {
     "airline_share_by_cell": AIRLINE_SHARE_BY_CELL,
     "traffic_density_by_cell": TRAFFIC_DENSITY_BY_CELL,
@@ -506,4 +510,10 @@ BY_JOB = {
     "exposure_log_raster": EXPOSURE_LOG_RASTER,
     "plan_archive_backfill": PLAN_ARCHIVE_BACKFILL,
     "ingest_position_reports": INGEST_POSITION_REPORTS,
+    "stream_airline_share_by_cell": AIRLINE_SHARE_BY_CELL,
+    "stream_encounter_counts": ENCOUNTER_COUNTS,
+    "stream_dedupe_reports_per_minute": DEDUPE_REPORTS_PER_MINUTE,
+    "stream_daily_traffic_by_cell": DAILY_TRAFFIC_BY_CELL,
+    "stream_weather_frequency_by_cell": WEATHER_FREQUENCY_BY_CELL,
+    "stream_exposure_by_airline": EXPOSURE_BY_AIRLINE,
 }
