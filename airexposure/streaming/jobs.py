@@ -21,6 +21,7 @@ from __future__ import annotations
 
 import threading
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -78,6 +79,32 @@ def latest_result(spark: SparkSession, store: str, schema: str) -> DataFrame:
     return all_batches.where(F.col("batch") == newest).drop("batch")
 
 
+def keep_updates(result: DataFrame, store: str) -> None:
+    """Run a streaming aggregation in update mode, writing each batch's changed
+    groups under its batch id.
+
+    For results as large as their input, where rewriting the complete result
+    every batch would not scale.  A re-run batch overwrites its own folder.
+    """
+    apply_runtime_conf(result.sparkSession)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{store}/updates/batch={batch_id:012d}")
+
+    run_until_caught_up(result.writeStream.outputMode("update")
+                        .option("checkpointLocation", f"{store}/updates_checkpoint").foreachBatch(write))
+
+
+def all_updates(spark: SparkSession, store: str, schema: str) -> DataFrame:
+    """Every row written by :func:`keep_updates`, batches unioned (none before the first batch)."""
+    try:
+        return spark.read.schema(f"{schema}, batch string").parquet(f"{store}/updates").drop("batch")
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" not in str(err):
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def _reports(spark, source_dir, glob, max_files):
     return stream_files(spark, source_dir, glob, POSITION_REPORT_SCHEMA, max_files)
 
@@ -105,11 +132,17 @@ def stream_daily_traffic_by_cell(spark: SparkSession, data_dir: str, glob: str =
 
 def stream_dedupe_reports_per_minute(spark: SparkSession, data_dir: str, glob: str = "position_reports.parquet",
                                      store: str | None = None, max_files: int = 1) -> DataFrame:
-    """One report per registration and minute; a later-arriving earlier report replaces the kept one."""
+    """One report per registration and minute; a later-arriving earlier report replaces the kept one.
+
+    The state keeps the smallest row of every (registration, minute) group;
+    each batch writes only the groups it changed.  Reading takes the
+    smallest row per group again over all batches, a map-side combined
+    aggregation, so the final table is exact however the input was batched.
+    """
     store = _location(spark, data_dir, "stream_dedupe_reports_per_minute", store)
     clean = pos.clean_reports(_reports(spark, data_dir, glob, max_files))
-    keep_complete(pos.dedupe_per_minute(clean), store)
-    return latest_result(spark, store, _REPORT_DDL)
+    keep_updates(pos.dedupe_per_minute(clean), store)
+    return pos.dedupe_per_minute(all_updates(spark, store, _REPORT_DDL))
 
 
 def stream_encounter_counts(spark: SparkSession, data_dir: str, glob: str = "position_reports.parquet",
