@@ -347,7 +347,8 @@ DENSE_RASTER = f"""WITH {DENSITY_CELLS},
 box AS (SELECT min(lat_idx) AS lat0, max(lat_idx) AS lat1, min(lon_idx) AS lon0, max(lon_idx) AS lon1,
                min(p) AS fill FROM density),
 grid AS (SELECT CAST(r AS INT) AS row_idx, CAST(c AS INT) AS col_idx, lat0 + r AS lat_idx, lon0 + c AS lon_idx, fill
-         FROM box, range(0, lat1 - lat0 + 1) t1(r), range(0, lon1 - lon0 + 1) t2(c))
+         FROM (SELECT *, unnest(range(0, lon1 - lon0 + 1)) AS c
+               FROM (SELECT *, unnest(range(0, lat1 - lat0 + 1)) AS r FROM box)))
 SELECT row_idx, col_idx, {CENTRES}, coalesce(d.p, g.fill) AS value
 FROM grid g LEFT JOIN density d USING (lat_idx, lon_idx)"""
 
@@ -419,7 +420,8 @@ surface AS (SELECT lat_idx, lon_idx, CASE WHEN p > 0 THEN ln(p) END AS value
 box AS (SELECT min(lat_idx) AS lat0, max(lat_idx) AS lat1, min(lon_idx) AS lon0, max(lon_idx) AS lon1,
                min(value) AS fill FROM surface HAVING count(*) > 0),
 grid AS (SELECT CAST(r AS INT) AS row_idx, CAST(c AS INT) AS col_idx, lat0 + r AS lat_idx, lon0 + c AS lon_idx, fill
-         FROM box, range(0, lat1 - lat0 + 1) t1(r), range(0, lon1 - lon0 + 1) t2(c)),
+         FROM (SELECT *, unnest(range(0, lon1 - lon0 + 1)) AS c
+               FROM (SELECT *, unnest(range(0, lat1 - lat0 + 1)) AS r FROM box))),
 raster AS (SELECT row_idx, col_idx, {CENTRES}, coalesce(s.value, g.fill) AS value
            FROM grid g LEFT JOIN surface s USING (lat_idx, lon_idx))
 SELECT row_idx, col_idx, cell_lat, cell_lon, value,
@@ -432,10 +434,10 @@ PLAN_ARCHIVE_BACKFILL = """WITH
 days AS (SELECT CAST(t.day AS DATE) AS day
          FROM range(DATE '2025-01-01', DATE '2026-01-01', INTERVAL 1 DAY) t(day)),
 names AS (SELECT store, regexp_extract(path, '[^/]*$') AS name FROM archive_listing),
-present AS (SELECT d.day FROM days d JOIN names n
-              ON (n.store = 'hdfs' AND n.name = strftime(d.day, '%Y-%m-%d') || '.tar.gz')
-              OR (n.store = 'local' AND n.name IN (strftime(d.day, '%Y-%m-%d') || '.tar.gz',
-                                                     strftime(d.day, '%Y-%m-%d') || '.zip')))
+named_days AS (SELECT CASE WHEN store IN ('hdfs', 'local') AND ends_with(name, '.tar.gz') THEN name[:-8]
+                           WHEN store = 'local' AND ends_with(name, '.zip') THEN name[:-5] END AS stem
+               FROM names),
+present AS (SELECT d.day FROM days d JOIN named_days n ON n.stem = strftime(d.day, '%Y-%m-%d'))
 SELECT day FROM days WHERE day NOT IN (SELECT day FROM present)"""
 
 INGEST_POSITION_REPORTS = """SELECT CAST(try_strptime(substr(archive, 1, 10), '%Y-%m-%d') AS DATE) AS archive_day,
