@@ -12,12 +12,17 @@ CLEAN = """GAlt > 0 AND Lat IS NOT NULL AND "Long" IS NOT NULL AND Reg IS NOT NU
 CELL = """CAST(floor(Lat / 0.5::DOUBLE) AS BIGINT) AS lat_idx,
   CAST(floor("Long" / 0.5::DOUBLE) AS BIGINT) AS lon_idx"""
 
-REPORT_CTES = f"""
-clean_op AS (SELECT *, {CELL} FROM position_reports WHERE {CLEAN} AND Op IS NOT NULL),
+def report_ctes(source: str = "position_reports") -> str:
+    """Clean reports (with airline, and timed) and their cell-airline counts."""
+    return f"""
+clean_op AS (SELECT *, {CELL} FROM {source} WHERE {CLEAN} AND Op IS NOT NULL),
 clean_timed AS (SELECT * FROM clean_op WHERE PosTime > 0),
 counts AS (SELECT lat_idx, lon_idx, Op AS op, count(*) AS n FROM clean_op GROUP BY ALL)"""
 
 
+REPORT_CTES = report_ctes()
+
+
 def _valid_time(tok: str) -> str:
     return (f"(regexp_full_match(substr({tok}, 3, 2), '[0-9]{{2}}') AND regexp_full_match(substr({tok}, 5, 2), '[0-9]{{2}}')"
             f" AND TRY_CAST(substr({tok}, 3, 2) AS INT) <= 23 AND TRY_CAST(substr({tok}, 5, 2) AS INT) <= 59)")
@@ -103,7 +108,8 @@ PAIR_SELECT = """SELECT r.Id, r.PosTime, r.Lat, r."Long", r.GAlt, r.Op AS op, r.
 BOUNDS_TEST = """a.from_ms < r.PosTime AND r.PosTime < a.to_ms AND a.properties.base < r.GAlt AND r.GAlt < a.ceiling"""
 
 
-def encounter_ctes(mode: str = "cover", inclusive: bool = False, month: str | None = None) -> str:
+def encounter_ctes(mode: str = "cover", inclusive: bool = False, month: str | None = None,
+                   source: str = "position_reports") -> str:
     """Everything up to per-cell exposure.  ``mode``: 'cover' (covered cell and
     ring), 'coarse' (covered cell only) or 'exact' (ring only); ``month``
     limits the encounter shares to reports of that month's archives."""
@@ -116,7 +122,7 @@ def encounter_ctes(mode: str = "cover", inclusive: bool = False, month: str | No
         pairs = f"{PAIR_SELECT} FROM clean_timed r JOIN enc_cover a ON {same_cell} AND {BOUNDS_TEST}"
     else:
         pairs = f"{PAIR_SELECT} FROM clean_timed r JOIN enc_adv a ON {BOUNDS_TEST} WHERE {ring}"
-    return f"""{REPORT_CTES},{advisory_ctes(inclusive)},
+    return f"""{report_ctes(source)},{advisory_ctes(inclusive)},
 pairs AS ({pairs}),
 enc_counts AS (SELECT lat_idx, lon_idx, op, count(*) AS n FROM pairs {in_month} GROUP BY ALL),
 factors AS (
@@ -448,6 +454,66 @@ DAILY_TRAFFIC_BY_CELL = f"""WITH {REPORT_CTES}
 SELECT CAST(epoch_ms(PosTime) AS DATE) AS day, {CENTRES}, count(*) AS n
 FROM clean_timed GROUP BY ALL"""
 
+# Report fields of a raw line by JSON kind; the rest are strings.
+LINE_INTEGERS = ("GAlt", "Alt", "PosTime")
+LINE_NUMBERS = ("Lat", "Long", "Spd", "Trak")
+LINE_BOOLEANS = ("Gnd", "PosStale", "CallSus")
+LINE_STRINGS = ("Icao", "Reg", "Call", "Op", "OpIcao", "Type", "Sqk")
+
+
+def _is_integer(field: str) -> str:
+    kind = f"json_type(line, '$.{field}')"
+    return (f"({kind} = 'BIGINT' OR ({kind} = 'UBIGINT'"
+            f" AND TRY_CAST(json_extract_string(line, '$.{field}') AS BIGINT) IS NOT NULL))")
+
+
+def _field_ok(field: str, kinds: str) -> str:
+    return f"coalesce(json_type(line, '$.{field}') IN ('NULL', {kinds}), true)"
+
+
+LINE_CHECKS = " AND ".join(
+    ["json_type(line) = 'OBJECT'", _is_integer("Id")]
+    + [f"(coalesce(json_type(line, '$.{f}') = 'NULL', true) OR {_is_integer(f)})" for f in LINE_INTEGERS]
+    + [_field_ok(f, "'BIGINT', 'UBIGINT', 'DOUBLE'") for f in LINE_NUMBERS]
+    + [_field_ok(f, "'BOOLEAN'") for f in LINE_BOOLEANS]
+    + [_field_ok(f, "'VARCHAR'") for f in LINE_STRINGS])
+# Only well-formed text is inspected further (a CASE, since AND does not stop early).
+LINE_VALID = f"CASE WHEN json_valid(line) THEN {LINE_CHECKS} ELSE false END"
+
+LINE_CTES = f"""
+positions AS (SELECT archive, member, line_no, any_value(line) AS line FROM report_lines
+              WHERE line IS NOT NULL AND trim(line, ' \t\n\r') <> '' GROUP BY ALL),
+checked AS (SELECT *, coalesce({LINE_VALID}, false) AS ok FROM positions),
+line_reports AS (
+  SELECT CAST(json_extract(line, '$.Id') AS BIGINT) AS Id,
+         json_extract_string(line, '$.Icao') AS Icao, json_extract_string(line, '$.Reg') AS Reg,
+         json_extract_string(line, '$.Call') AS Call, json_extract_string(line, '$.Op') AS Op,
+         json_extract_string(line, '$.OpIcao') AS OpIcao, json_extract_string(line, '$.Type') AS Type,
+         CAST(json_extract(line, '$.Lat') AS DOUBLE) AS Lat, CAST(json_extract(line, '$.Long') AS DOUBLE) AS "Long",
+         CAST(json_extract(line, '$.GAlt') AS BIGINT) AS GAlt, CAST(json_extract(line, '$.Alt') AS BIGINT) AS Alt,
+         CAST(json_extract(line, '$.Spd') AS DOUBLE) AS Spd, CAST(json_extract(line, '$.Trak') AS DOUBLE) AS Trak,
+         CAST(json_extract(line, '$.Gnd') AS BOOLEAN) AS Gnd, json_extract_string(line, '$.Sqk') AS Sqk,
+         CAST(json_extract(line, '$.PosTime') AS BIGINT) AS PosTime,
+         CAST(json_extract(line, '$.PosStale') AS BOOLEAN) AS PosStale,
+         CAST(json_extract(line, '$.CallSus') AS BOOLEAN) AS CallSus, archive, member
+  FROM checked WHERE ok),
+all_reports AS (SELECT * FROM position_reports UNION ALL SELECT * FROM line_reports)"""
+
+INGEST_REPORT_LINES = f"""WITH {LINE_CTES},
+per_archive AS (SELECT archive, count(*) AS lines FROM report_lines GROUP BY archive),
+outcome AS (SELECT archive, count(*) FILTER (WHERE ok) AS loaded, count(*) FILTER (WHERE NOT ok) AS quarantined
+            FROM checked GROUP BY archive)
+SELECT archive, lines, coalesce(loaded, 0) AS loaded, coalesce(quarantined, 0) AS quarantined
+FROM per_archive LEFT JOIN outcome USING (archive)"""
+
+UPSERT_DAILY_CELL_AIRLINE_COUNTS = f"""WITH {LINE_CTES},{report_ctes('all_reports')}
+SELECT CAST(try_strptime(substr(archive, 1, 10), '%Y-%m-%d') AS DATE) AS archive_day, {CENTRES}, Op AS op,
+       count(*) AS n
+FROM clean_op GROUP BY ALL"""
+
+REFRESH_EXPOSURE_AFTER_NEW_DAYS = f"""WITH {LINE_CTES},{encounter_ctes(source='all_reports')}
+SELECT op, sum(p) AS p FROM cell_exposure GROUP BY op"""
+
 # Job name -> reference SQL, for the tests.  Streams end equal to the batch jobs.
 BY_JOB = {
     "airline_share_by_cell": AIRLINE_SHARE_BY_CELL,
@@ -518,4 +584,8 @@ BY_JOB = {
     "stream_daily_traffic_by_cell": DAILY_TRAFFIC_BY_CELL,
     "stream_weather_frequency_by_cell": WEATHER_FREQUENCY_BY_CELL,
     "stream_exposure_by_airline": EXPOSURE_BY_AIRLINE,
+    "ingest_report_lines": INGEST_REPORT_LINES,
+    "stream_report_lines_ingest": INGEST_REPORT_LINES,
+    "upsert_daily_cell_airline_counts": UPSERT_DAILY_CELL_AIRLINE_COUNTS,
+    "refresh_exposure_after_new_days": REFRESH_EXPOSURE_AFTER_NEW_DAYS,
 }

@@ -2,7 +2,7 @@
 
 import pytest
 
-from airexposure.plans import advisories, encounters, exposure, ingest, surfaces, traffic, weather
+from airexposure.plans import advisories, encounters, exposure, ingest, refresh, surfaces, traffic, weather
 from airexposure.plans.reference_sql import BY_JOB
 from airexposure.streaming import jobs as streams
 from tests.frames import assert_same_rows, duck, rows_of_duckdb, rows_of_spark
@@ -76,6 +76,10 @@ JOBS = {
     "stream_daily_traffic_by_cell": streams.stream_daily_traffic_by_cell,
     "stream_weather_frequency_by_cell": streams.stream_weather_frequency_by_cell,
     "stream_exposure_by_airline": streams.stream_exposure_by_airline,
+    "ingest_report_lines": ingest.ingest_report_lines,
+    "stream_report_lines_ingest": streams.stream_report_lines_ingest,
+    "upsert_daily_cell_airline_counts": ingest.upsert_daily_cell_airline_counts,
+    "refresh_exposure_after_new_days": refresh.refresh_exposure_after_new_days,
 }
 
 
