@@ -588,4 +588,5 @@ BY_JOB = {
     "stream_report_lines_ingest": INGEST_REPORT_LINES,
     "upsert_daily_cell_airline_counts": UPSERT_DAILY_CELL_AIRLINE_COUNTS,
     "refresh_exposure_after_new_days": REFRESH_EXPOSURE_AFTER_NEW_DAYS,
+    "read_saved_results": AIRLINE_SHARE_BY_CELL,
 }

@@ -2,7 +2,8 @@
 
 import pytest
 
-from airexposure.plans import advisories, encounters, exposure, ingest, refresh, surfaces, traffic, weather
+from airexposure.plans import (advisories, encounters, exposure, ingest, refresh, saved, surfaces, traffic,
+                              weather)
 from airexposure.plans.reference_sql import BY_JOB
 from airexposure.streaming import jobs as streams
 from tests.frames import assert_same_rows, duck, rows_of_duckdb, rows_of_spark
@@ -80,6 +81,7 @@ JOBS = {
     "stream_report_lines_ingest": streams.stream_report_lines_ingest,
     "upsert_daily_cell_airline_counts": ingest.upsert_daily_cell_airline_counts,
     "refresh_exposure_after_new_days": refresh.refresh_exposure_after_new_days,
+    "read_saved_results": saved.read_saved_results,
 }
 
 
