@@ -120,13 +120,19 @@ def stream_airline_share_by_cell(spark: SparkSession, data_dir: str, glob: str =
 
 def stream_daily_traffic_by_cell(spark: SparkSession, data_dir: str, glob: str = "position_reports.parquet",
                                  store: str | None = None, max_files: int = 1) -> DataFrame:
-    """Clean timed reports per UTC day of report time and cell; late reports count in their day."""
+    """Clean timed reports per UTC day of report time and cell; late reports count in their day.
+
+    The result grows with the days covered, so each batch writes only the
+    (day, cell) counts it changed.  A count only grows as reports arrive, so
+    the current count of a group is its largest written value.
+    """
     store = _location(spark, data_dir, "stream_daily_traffic_by_cell", store)
     clean = pos.clean_reports_timed(_reports(spark, data_dir, glob, max_files))
     daily = (tr.gridded(clean).withColumn("day", utc_date(F.col("PosTime")))
              .groupBy("day", *CELL_KEYS).agg(F.count(F.lit(1)).alias("n")))
-    keep_complete(daily, store)
-    out = latest_result(spark, store, "day date, lat_idx bigint, lon_idx bigint, n bigint")
+    keep_updates(daily, store)
+    out = (all_updates(spark, store, "day date, lat_idx bigint, lon_idx bigint, n bigint")
+           .groupBy("day", *CELL_KEYS).agg(F.max("n").alias("n")))
     return out.select("day", *centres(), "n")
 
 
