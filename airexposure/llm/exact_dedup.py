@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airexposure.llm.frames import checkpointed, with_text
+from airexposure.llm.frames import checkpointed, with_text, without_rows
 
 BLOCK = 32_768  # bytes
 DOCUMENT = ["doc_id", "text_sha256", "n_bytes"]
@@ -84,5 +84,4 @@ def drop_copies(docs: DataFrame) -> DataFrame:
 
     Rows that share a doc_id stay or go together.
     """
-    dropped = find_copies(docs).where(~F.col("kept")).select(F.col("doc_id").alias("_dropped")).distinct()
-    return docs.join(dropped, F.col("doc_id") == F.col("_dropped"), "left_anti")
+    return without_rows(docs, checkpointed(find_copies(docs).where(~F.col("kept")).select("doc_id")))

@@ -64,11 +64,11 @@ def chunks(texts: list[str], characters: int) -> Iterator[list[str]]:
 FILTER_BITS = 1 << 26
 
 
-def likely_rows(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose doc_id may be among ``ids``; a join must follow.
+def _flagged(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """``docs`` with ``_likely``: whether the doc_id may be among ``ids``; false is certain.
 
-    The ids set bits of a map of fixed size (8 MB), which is sent to every executor.  It keeps most
-    texts out of the shuffle of that join; with very many ids it only keeps out fewer.
+    The ids set bits of a map of fixed size (8 MB), which is sent to every executor.  With very many
+    ids more rows are flagged than need be.
     """
     slot = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS))
     maps = (ids.select(slot.alias("slot"))
@@ -77,4 +77,21 @@ def likely_rows(docs: DataFrame, ids: DataFrame) -> DataFrame:
     is_set = F.expr("shiftright(cast(conv(hex(substring(_map, cast(_at div 8 as int) + 1, 1)), 16, 10) as int), "
                     "cast(_at % 8 as int)) & 1 = 1")
     return (docs.withColumn("_at", F.bitmap_bit_position(slot)).withColumn("_bucket", F.bitmap_bucket_number(slot))
-            .join(F.broadcast(maps), "_bucket").where(is_set).drop("_at", "_bucket", "_map"))
+            .join(F.broadcast(maps), "_bucket", "left").withColumn("_likely", F.coalesce(is_set, F.lit(False)))
+            .drop("_at", "_bucket", "_map"))
+
+
+def likely_rows(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose doc_id may be among ``ids``; a join must follow.
+
+    It keeps most texts out of the shuffle of that join.
+    """
+    return _flagged(docs, ids).where("_likely").drop("_likely")
+
+
+def without_rows(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose doc_id isn't among ``ids``; only likely ones are shuffled."""
+    flagged = _flagged(docs, ids)
+    gone = ids.select(F.col("doc_id").alias("_gone")).distinct()
+    unsure = flagged.where("_likely").join(gone, F.col("doc_id") == F.col("_gone"), "left_anti")
+    return flagged.where("not _likely").unionByName(unsure).drop("_likely")

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airexposure.llm.components import components
-from airexposure.llm.frames import checkpointed, likely_rows, map_texts, with_text
+from airexposure.llm.frames import checkpointed, likely_rows, map_texts, with_text, without_rows
 from airexposure.llm.shingles import mixed, run_hashes, word_hashes
 
 WORDS = 5
@@ -210,3 +210,8 @@ def find_similar(docs: DataFrame, percent: int = 75) -> DataFrame:
     roots = components(cell_links(placed, percent))
     groups = first.join(roots, F.col("first") == F.col("node"), "left").select(*names, F.coalesce("root", "first").alias("root"))
     return classes.join(groups, names, "left").select("doc_id", "n_shingles", F.coalesce("root", "doc_id").alias("component_id"))
+
+
+def drop_similar(docs: DataFrame, percent: int = 75) -> DataFrame:
+    """``docs`` with one document of each connected group, the one with the smallest doc_id; all columns stay."""
+    return without_rows(docs, checkpointed(find_similar(docs, percent).where("component_id != doc_id").select("doc_id")))

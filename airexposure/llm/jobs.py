@@ -5,8 +5,10 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from airexposure.llm import exact_dedup, jaccard_join, license_scan, packing, personal_data, piece_codec, repeated_passages, toxicity
+from airexposure.llm import (exact_dedup, jaccard_join, license_scan, nearest, packing, personal_data, piece_codec,
+                             repeated_passages, toxicity, url_filter)
 from airexposure.llm.frames import read_table
 
 
@@ -54,3 +56,13 @@ def find_similar(spark: SparkSession, data_dir: str) -> DataFrame:
 def remove_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the long passages that occur more than once."""
     return repeated_passages.remove_repeats(read_table(spark, data_dir, "documents"))
+
+
+def judge_urls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether to keep every page, judged by its URL."""
+    return url_filter.judge_urls(read_table(spark, data_dir, "pages"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth vector."""
+    return nearest.nearest(read_table(spark, data_dir, "embeddings"), F.col("vec_id") % 20 == 0)
