@@ -23,7 +23,9 @@ from airexposure.schemas import RING_TYPE
 
 def first_ring_candidate(coordinates: Column) -> Column:
     """The first element of the raw GeoJSON coordinates text, parsed as a list of vertices."""
-    return F.from_json(F.get_json_object(coordinates, "$[0]"), RING_TYPE)
+    # In brackets, text after the coordinates makes the whole unparsable or a second element.
+    listed = F.concat(F.lit("["), coordinates, F.lit("]"))
+    return F.when(F.get_json_object(listed, "$[1]").isNull(), F.from_json(F.get_json_object(listed, "$[0][0]"), RING_TYPE))
 
 
 def well_formed_ring(candidate: Column) -> Column:

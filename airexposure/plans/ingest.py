@@ -32,7 +32,7 @@ REPORT_TABLE_SCHEMA = T.StructType(
 
 def default_location(spark: SparkSession, data_dir: str, name: str) -> str:
     """A stored table's folder for one input folder, under the shared storage root."""
-    tag = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
+    tag = hashlib.sha1(data_dir.rstrip('/').encode()).hexdigest()[:12]
     return storage_root(spark, tag, name)
 
 

@@ -49,8 +49,11 @@ def parse_report_lines(lines: DataFrame) -> DataFrame:
     Adds ``status`` ('blank', 'valid' or 'invalid') and, for valid lines,
     the report columns (archive and member come from the line's row).
     """
-    blank = F.trim(F.coalesce(F.col("line"), F.lit(""))) == ""
-    staged = lines.withColumn("_v", F.try_parse_json(F.col("line")))
+    blank = F.coalesce(F.col("line"), F.lit("")).rlike(r"^\s*$")
+    # The parser stops after the first value.  In brackets, whatever follows it is seen as well.
+    listed = F.try_parse_json(F.concat(F.lit("["), F.col("line"), F.lit("]")))
+    alone = F.try_variant_get(listed, "$[1]", "variant").isNull()
+    staged = lines.withColumn("_v", F.when(alone, F.try_variant_get(listed, "$[0]", "variant")))
     v = F.col("_v")
     is_object = F.coalesce(F.schema_of_variant(v).startswith("OBJECT<"), F.lit(False))
     id_ok = _kind(v, "Id").isin(*_INTEGER)

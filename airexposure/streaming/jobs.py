@@ -14,7 +14,8 @@ last committed micro-batch.  Two sink patterns keep restarts exact:
   are rebuilt from everything staged so far.
 
 The streams read ``<source_dir>/<glob>``; by default the glob names the
-input table's Parquet file, and new files matching it are picked up.
+input table.  A table may be one file or a folder of part files; new files
+that match or land in the folder are picked up.
 """
 
 from __future__ import annotations
@@ -43,10 +44,14 @@ from airexposure.sources import report_lines as rl
 from airexposure.sources.tables import sigmet_features
 
 
+MAX_BATCH = 4 << 30  # bytes
+
+
 def stream_files(spark: SparkSession, source_dir: str, glob: str, schema: T.StructType,
-                 max_files: int = 1) -> DataFrame:
-    return (spark.readStream.schema(schema).option("pathGlobFilter", glob)
-            .option("maxFilesPerTrigger", max_files).parquet(source_dir))
+                 max_files: int | None = None) -> DataFrame:
+    """New files of a table; a micro-batch takes MAX_BATCH of them, or ``max_files`` if given."""
+    limit = ("maxFilesPerTrigger", max_files) if max_files else ("maxBytesPerTrigger", MAX_BATCH)
+    return spark.readStream.schema(schema).option(*limit).parquet(f"{source_dir.rstrip('/')}/{glob}")
 
 
 def _location(spark, data_dir, name, store):
@@ -110,7 +115,7 @@ def _reports(spark, source_dir, glob, max_files):
 
 
 def stream_airline_share_by_cell(spark: SparkSession, data_dir: str, glob: str = "position_reports.parquet",
-                                 store: str | None = None, max_files: int = 1) -> DataFrame:
+                                 store: str | None = None, max_files: int | None = None) -> DataFrame:
     """Airline shares per cell, kept current as reports stream in."""
     store = _location(spark, data_dir, "stream_airline_share_by_cell", store)
     keep_complete(traffic_counts(_reports(spark, data_dir, glob, max_files)), store)
@@ -119,7 +124,7 @@ def stream_airline_share_by_cell(spark: SparkSession, data_dir: str, glob: str =
 
 
 def stream_daily_traffic_by_cell(spark: SparkSession, data_dir: str, glob: str = "position_reports.parquet",
-                                 store: str | None = None, max_files: int = 1) -> DataFrame:
+                                 store: str | None = None, max_files: int | None = None) -> DataFrame:
     """Clean timed reports per UTC day of report time and cell; late reports count in their day.
 
     The result grows with the days covered, so each batch writes only the
@@ -137,7 +142,7 @@ def stream_daily_traffic_by_cell(spark: SparkSession, data_dir: str, glob: str =
 
 
 def stream_dedupe_reports_per_minute(spark: SparkSession, data_dir: str, glob: str = "position_reports.parquet",
-                                     store: str | None = None, max_files: int = 1) -> DataFrame:
+                                     store: str | None = None, max_files: int | None = None) -> DataFrame:
     """One report per registration and minute; a later-arriving earlier report replaces the kept one.
 
     The state keeps the smallest row of every (registration, minute) group;
@@ -152,7 +157,7 @@ def stream_dedupe_reports_per_minute(spark: SparkSession, data_dir: str, glob: s
 
 
 def stream_encounter_counts(spark: SparkSession, data_dir: str, glob: str = "position_reports.parquet",
-                            store: str | None = None, max_files: int = 1) -> DataFrame:
+                            store: str | None = None, max_files: int | None = None) -> DataFrame:
     """Encounters per cell and airline as reports stream in against the advisory table."""
     store = _location(spark, data_dir, "stream_encounter_counts", store)
     reports = pos.clean_reports_timed(_reports(spark, data_dir, glob, max_files))
@@ -164,7 +169,7 @@ def stream_encounter_counts(spark: SparkSession, data_dir: str, glob: str = "pos
 
 
 def stream_weather_frequency_by_cell(spark: SparkSession, data_dir: str, glob: str = "sigmet_features.parquet",
-                                     store: str | None = None, max_files: int = 1) -> DataFrame:
+                                     store: str | None = None, max_files: int | None = None) -> DataFrame:
     """Weather frequency per cell as advisory files arrive; repeated deliveries all count."""
     store = _location(spark, data_dir, "stream_weather_frequency_by_cell", store)
     features = stream_files(spark, data_dir, glob, SIGMET_FEATURE_SCHEMA, max_files)
@@ -174,7 +179,7 @@ def stream_weather_frequency_by_cell(spark: SparkSession, data_dir: str, glob: s
 
 
 def stream_report_lines_ingest(spark: SparkSession, data_dir: str, glob: str = "report_lines.parquet",
-                               store: str | None = None, max_files: int = 1) -> DataFrame:
+                               store: str | None = None, max_files: int | None = None) -> DataFrame:
     """Ingest raw lines as files land: stage, quarantine invalid lines, merge valid ones once."""
     store = _location(spark, data_dir, "stream_report_lines_ingest", store)
     staged, table, quarantine = f"{store}/staged_lines", f"{store}/report_table", f"{store}/quarantine"
@@ -287,7 +292,7 @@ _FEATURE_DDL = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in SIGM
 def stream_exposure_by_airline(spark: SparkSession, data_dir: str,
                                report_glob: str = "position_reports.parquet",
                                feature_glob: str = "sigmet_features.parquet",
-                               store: str | None = None, max_files: int = 1) -> DataFrame:
+                               store: str | None = None, max_files: int | None = None) -> DataFrame:
     """Per-airline exposure kept current while reports and advisory files both stream in."""
     store = _location(spark, data_dir, "stream_exposure_by_airline", store)
     state = DeltaExposure(spark, store)

@@ -2,6 +2,7 @@
 including after a stop and restart in the middle of the input."""
 
 import os
+import shutil
 
 import pyarrow.parquet as pq
 import pytest
@@ -37,7 +38,7 @@ def _staged_input(odd, scratch, table, parts=3):
 
 def _land(src, paths):
     for p in paths:
-        os.link(p, os.path.join(src, os.path.basename(p)))
+        shutil.copyfile(p, os.path.join(src, os.path.basename(p)))
 
 
 @pytest.mark.parametrize("stream_job, batch_job, table", [
@@ -50,7 +51,7 @@ def test_stream_with_restart_equals_batch(spark, odd, scratch, stream_job, batch
     src, paths = _staged_input(odd, scratch, table)
     for t in ("sigmet_features", "position_reports"):
         if t != table:
-            os.link(f"{odd}/{t}.parquet", os.path.join(src, f"{t}.parquet"))
+            shutil.copyfile(f"{odd}/{t}.parquet", os.path.join(src, f"{t}.parquet"))
     store = os.path.join(scratch, "store")
     glob = f"{table}-*.parquet"
     _land(src, paths[:1])
@@ -61,6 +62,18 @@ def test_stream_with_restart_equals_batch(spark, odd, scratch, stream_job, batch
     assert_same_rows(got, want)
 
 
+def test_stream_reads_a_table_of_several_files(spark, odd, scratch):
+    held, table = os.path.join(scratch, "held"), os.path.join(scratch, "tables", "position_reports.parquet")
+    os.makedirs(held)
+    os.makedirs(table)
+    paths, store = split_table(odd, "position_reports", held, 3), os.path.join(scratch, "store")
+    _land(table, paths[:2])
+    streams.stream_airline_share_by_cell(spark, os.path.dirname(table), store=store).collect()
+    _land(table, paths[2:])
+    got = rows_of_spark(streams.stream_airline_share_by_cell(spark, os.path.dirname(table), store=store))
+    assert_same_rows(got, rows_of_spark(traffic.airline_share_by_cell(spark, odd)))
+
+
 def test_daily_traffic_counts_late_reports_in_their_own_day(spark, odd, scratch):
     src, paths = _staged_input(odd, scratch, "position_reports")
     _land(src, paths)
