@@ -12,6 +12,7 @@ from __future__ import annotations
 import re
 import zlib
 from dataclasses import dataclass, field
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -24,9 +25,9 @@ BUCKETS = 1 << 17  # embeddings that the n-grams share by hash
 SIZE = 8  # of an embedding
 PASSAGE = 4  # words
 WHOLE_TEXT_STEPS, PASSAGE_STEPS, RATE = 30, 120, 0.05
-SAMPLE = {1: 2_000, 0: 6_000}  # labelled texts of each class to learn from, at most
-LONGEST = 20_000  # characters of a text to learn from; longer ones are scored, but not learnt from
-KEPT_WORDS = 1_000_000  # word scores a worker keeps
+SAMPLE = {1: 1_500, 0: 4_000}  # labelled texts of each class to learn from, at most
+LONGEST = 8_000  # characters of a text to learn from; longer ones are scored, but not learnt from
+KEPT_WORDS = 300_000  # word scores a worker keeps
 
 words_of = re.compile(r"\w+").findall
 
@@ -42,10 +43,11 @@ class Words:
     """The n-grams of some words, laid end to end."""
 
     def __init__(self, words: list[str]):
-        found = [ngrams(word) for word in words]
-        self.counts = np.array([len(x) for x in found], np.int64)
+        # A word of n letters has n 3-grams with its two marks, n - 1 4-grams and n - 2 5-grams.
+        sizes = np.fromiter(map(len, words), np.int64, len(words))
+        self.counts = sizes + np.maximum(sizes - 1, 0) + np.maximum(sizes - 2, 0) + 1
         self.starts = np.cumsum(self.counts) - self.counts
-        self.ngrams = np.fromiter((i for x in found for i in x), np.int32, int(self.counts.sum()))
+        self.ngrams = np.fromiter(chain.from_iterable(map(ngrams, words)), np.int32, int(self.counts.sum()))
 
     def means(self, of_ngram: np.ndarray) -> np.ndarray:
         return np.add.reduceat(of_ngram[self.ngrams], self.starts) / self.counts
@@ -119,7 +121,6 @@ def train(texts: list[str], toxic: list[int]) -> Model:
     token, text_of = np.concatenate(tokens), np.repeat(np.arange(len(sizes)), sizes)
     starts, ends = np.cumsum(sizes) - sizes, np.repeat(np.cumsum(sizes), sizes)
     words = Words(list(number))
-    owner = np.repeat(np.arange(len(number)), words.counts)
     weight = np.where(label == 1, 0.3 / label.sum(), 0.7 / (1 - label).sum())
 
     random = np.random.default_rng(0)
@@ -127,7 +128,7 @@ def train(texts: list[str], toxic: list[int]) -> Model:
     direction = Adam(random.normal(0, 0.1, SIZE))  # between the two classes' softmax weights
     offset = Adam(np.zeros(1))
     for step in range(WHOLE_TEXT_STEPS + PASSAGE_STEPS):
-        scores = words.means(embedding.parameters @ direction.parameters)[token]
+        scores = words.means((embedding.parameters @ direction.parameters).astype(np.float32))[token]
         if step < WHOLE_TEXT_STEPS:
             odds, used, share = np.bincount(text_of, scores) / sizes, slice(None), (1 / sizes)[text_of]
         else:
@@ -139,7 +140,7 @@ def train(texts: list[str], toxic: list[int]) -> Model:
             share = (1 / lengths[best])[text_of[used]]
         error = (1 / (1 + np.exp(-odds - offset.parameters)) - label) * weight
         of_word = np.bincount(token[used], error[text_of[used]] * share, len(number))
-        of_ngram = np.bincount(words.ngrams, (of_word / words.counts)[owner], BUCKETS)
+        of_ngram = np.bincount(words.ngrams, np.repeat(of_word / words.counts, words.counts), BUCKETS)
         to_direction = of_ngram @ embedding.parameters
         embedding.step(np.outer(of_ngram, direction.parameters))
         direction.step(to_direction)

@@ -94,6 +94,7 @@ def split_words(pages: DataFrame) -> DataFrame:
     """``pages`` (with host and path) and ``words``, by a model of the names of all URLs."""
     names = pages.select(F.explode(F.split(F.lower(F.concat_ws(" ", "host", "path")), r"[^\p{L}]+")).alias("name"))
     counts = (names.where((F.length("name") > 1) & (F.length("name") <= LONGEST_WORD)).groupBy("name").count()
+              .where("count > 1")  # a name seen once may itself be several words
               .orderBy(F.desc("count"), "name").limit(VOCABULARY).collect())
     splitter = pages.sparkSession.sparkContext.broadcast(Splitter({row["name"]: row["count"] for row in counts}))
 
