@@ -25,7 +25,7 @@ from airexposure.llm.frames import checkpointed
 TABLES, SHARE = 2, 0.9  # tables, and the chance each is searched to
 WIDTH = 1.0  # of a slot, with vectors scaled to length 1
 BUCKET = 2_000  # vectors in a bucket on average
-BLOCK = 4_000  # vectors of a bucket that one task handles
+BLOCK = 16_000  # vectors that one task handles, twice as many at most
 SAMPLE = 4_000  # vectors from which the distance of neighbours is estimated
 SPAN = range(-5, 6)  # slots around the query's own
 
@@ -131,23 +131,43 @@ def nearest(vectors: DataFrame, is_query: F.Column, k: int = 20) -> DataFrame:
         places = tables.value.places(np.array(vector.tolist()), True)
         return pd.Series([[f"{table}:{slot}" for table, place in enumerate(row) for slot in tables.value.probes(place)] for row in places])
 
-    indexed = found.select("vec_id", "vector", F.explode(own_buckets("vector")).alias("bucket"))
-    blocks = indexed.groupBy("bucket").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
-    indexed = indexed.join(blocks, "bucket").select("bucket", F.pmod(F.xxhash64("vec_id"), "blocks").alias("block"), "vec_id", "vector")
-    probing = (queries.select("first", "sought", F.explode(probed_buckets("sought")).alias("bucket")).join(blocks, "bucket")
-               .select("bucket", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("block"), "first", "sought"))
+    # A group holds many small buckets, so that a task returns few candidates for each query.
+    groups = F.lit(ceil(TABLES * count / BLOCK) or 1)
+    indexed = found.select("vec_id", "vector", F.explode(own_buckets("vector")).alias("bucket")).withColumn("group", F.pmod(F.xxhash64("bucket"), groups))
+    blocks = indexed.groupBy("group").agg(F.ceil(F.count("*") / (2 * BLOCK)).alias("blocks"))
+    indexed = indexed.join(blocks, "group").withColumn("block", F.pmod(F.xxhash64("vec_id"), "blocks")).drop("blocks")
+    probing = queries.select("first", "sought", probed_buckets("sought").alias("probed"))
+    probing = probing.withColumn("group", F.explode(F.array_distinct(F.transform("probed", lambda b: F.pmod(F.xxhash64(b), groups)))))
+    probing = (probing.withColumn("probed", F.filter("probed", lambda b: F.pmod(F.xxhash64(b), groups) == F.col("group"))).join(blocks, "group")
+               .withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))).drop("blocks"))
 
     def best(asking: pd.DataFrame, held: pd.DataFrame) -> pd.DataFrame:
-        if not len(asking) or not len(held):
-            return pd.DataFrame({"first": [], "near": [], "score": []}).astype({"first": "int64", "near": "int64", "score": float})
-        left, right = np.array(asking["sought"].tolist()), np.array(held["vector"].tolist())
-        rough = left @ right.T
-        few = min(k + 5, len(right))  # a few more, as rounding may swap close ones
-        chosen = np.argpartition(-rough, few - 1, axis=1)[:, :few]
-        exact = np.cumsum(left[:, None] * right[chosen], axis=2)[:, :, -1]  # always summed in the same order
-        return pd.DataFrame({"first": np.repeat(asking["first"].to_numpy(), few), "near": held["vec_id"].to_numpy()[chosen].ravel(), "score": exact.ravel()})
-
-    keys = ["bucket", "block"]
+        visits: dict[str, list[int]] = {}
+        for query, buckets in enumerate(asking["probed"]):
+            for bucket in buckets:
+                visits.setdefault(bucket, []).append(query)
+        found = [np.zeros((3, 0))]
+        if visits and len(held):
+            left, right = np.array(asking["sought"].tolist()), np.array(held["vector"].tolist())
+            for bucket, rows in held.groupby("bucket").indices.items():
+                if bucket in visits:
+                    query = np.array(visits[bucket])
+                    rough = left[query] @ right[rows].T
+                    few = min(k + 5, len(rows))  # a few more, as rounding may swap close ones
+                    chosen = np.argpartition(-rough, few - 1, axis=1)[:, :few]
+                    found.append(np.stack([np.repeat(query, few), rows[chosen].ravel(), np.take_along_axis(rough, chosen, 1).ravel()]))
+        query, row, score = np.concatenate(found, axis=1)
+        near = held["vec_id"].to_numpy()[row.astype(int)]
+        same = np.unique(near, return_inverse=True)[1]
+        once = np.unique(query.astype(int) * (len(held) + 1) + same, return_index=True)[1]  # both tables may give a vector
+        order = once[np.lexsort((-score[once], query[once]))]
+        query, row, near = query[order].astype(int), row[order].astype(int), near[order]
+        place = np.arange(len(query)) - np.searchsorted(query, query)
+        query, row, near = (x[place < k + 5] for x in (query, row, near))
+        exact = np.cumsum(left[query] * right[row], axis=1)[:, -1] if len(query) else np.zeros(0)  # always summed in the same order
+        return pd.DataFrame({"first": asking["first"].to_numpy()[query], "near": near, "score": exact})
+
+    keys = ["group", "block"]
     pairs = (probing.groupBy(*keys).cogroup(indexed.groupBy(*keys)).applyInPandas(best, "first long, near long, score double")
              .dropDuplicates(["first", "near"]))
     ranked = Window.partitionBy("first").orderBy(F.desc("score"), "near")
