@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def fence(df: DataFrame, cols: list[str]) -> DataFrame:
@@ -44,3 +46,13 @@ def materialize(df: DataFrame) -> DataFrame:
     from airexposure.session import storage_root
     storage_root(df.sparkSession)  # makes sure a checkpoint folder is set
     return df.checkpoint(eager=True)
+
+
+def read_stored(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
+    """A stored Parquet table; empty before its first write."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" not in str(err):
+            raise
+        return spark.createDataFrame([], schema)

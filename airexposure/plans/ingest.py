@@ -1,18 +1,15 @@
 """Loading jobs: archive backfill planning, report table loads and upserts.
 
 The report table is Parquet partitioned by ``archive_day`` (the day an
-archive file is named after).  Every load replaces whole day partitions
-with dynamic partition overwrite, so a rerun, or a run resumed after a
-stop, leaves exactly one complete copy of each day: nothing is appended.
-Stored tables live under the session's shared checkpoint folder unless a
-location is given.
+archive file is named after) and ``delivery``.  Typed reports replace their
+own delivery's days; raw lines are added once per position.  So deliveries
+never erase each other, and a load repeated or resumed after a stop leaves
+one complete copy.  Stored tables live under the session's shared
+checkpoint folder unless a location is given.
 """
 
 from __future__ import annotations
 
-import hashlib
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -20,20 +17,21 @@ from pyspark.sql import types as T
 from airexposure.functions.grid import CELL_KEYS, centres
 from airexposure.operators import positions as pos
 from airexposure.operators import traffic as tr
+from airexposure.operators.common import materialize, read_stored
 from airexposure.schemas import POSITION_REPORT_SCHEMA, REPORT_COLUMNS
-from airexposure.session import apply_runtime_conf, storage_root
+from airexposure.session import apply_runtime_conf, default_location
 from airexposure.sources import report_lines as rl
 from airexposure.sources.tables import archive_listing, position_reports, report_lines
 
 PERIOD = ("2025-01-01", "2025-12-31")
+# Deliveries of the report table: typed reports (unless named otherwise) and raw lines.
+TYPED, LINES = "reports", "lines"
+POSITION = ["archive", "member", "line_no"]
 REPORT_TABLE_SCHEMA = T.StructType(
-    POSITION_REPORT_SCHEMA.fields + [T.StructField("archive_day", T.DateType())])
-
-
-def default_location(spark: SparkSession, data_dir: str, name: str) -> str:
-    """A stored table's folder for one input folder, under the shared storage root."""
-    tag = hashlib.sha1(data_dir.rstrip('/').encode()).hexdigest()[:12]
-    return storage_root(spark, tag, name)
+    POSITION_REPORT_SCHEMA.fields + [T.StructField("line_no", T.LongType()), T.StructField("archive_day", T.DateType()),
+                                     T.StructField("delivery", T.StringType())])
+QUARANTINE_SCHEMA = "member string, line_no bigint, line string, archive string"
+DAILY_COUNTS_SCHEMA = "lat_idx bigint, lon_idx bigint, op string, n bigint, archive_day date"
 
 
 def missing_days(listing: DataFrame, start: str, end: str) -> DataFrame:
@@ -63,38 +61,69 @@ def with_archive_day(reports: DataFrame) -> DataFrame:
     return reports.withColumn("archive_day", pos.archive_day(F.col("archive")))
 
 
-def write_report_days(reports: DataFrame, table: str) -> None:
-    """Replace the archive-day partitions present in ``reports``; others stay."""
+def of_days(rows: DataFrame, days: DataFrame) -> DataFrame:
+    """The rows of the archive days in ``days``."""
+    same = F.col("r.archive_day").eqNullSafe(F.col("d.archive_day"))
+    return rows.alias("r").join(days.select("archive_day").alias("d"), same, "left_semi")
+
+
+def write_report_days(reports: DataFrame, table: str, delivery: str = TYPED) -> None:
+    """Store one delivery of typed reports.
+
+    The same delivery loaded again replaces its days; days and deliveries
+    that aren't among ``reports`` stay.
+    """
     apply_runtime_conf(reports.sparkSession)
-    (with_archive_day(reports).select(*REPORT_COLUMNS, "archive_day")
-     .write.mode("overwrite").partitionBy("archive_day").parquet(table))
+    rows = with_archive_day(reports).select(
+        *REPORT_COLUMNS, F.lit(None).cast("bigint").alias("line_no"), "archive_day",
+        F.lit(delivery).alias("delivery"))
+    _by_day(rows).write.mode("overwrite").partitionBy("archive_day", "delivery").parquet(table)
 
 
-def read_report_table(spark: SparkSession, table: str) -> DataFrame:
-    return spark.read.schema(REPORT_TABLE_SCHEMA).parquet(table)
+def _by_day(rows: DataFrame) -> DataFrame:
+    """Rows brought together by day in partitions of an even size, so that a day
+    gets as many files as it needs, not one from every task."""
+    return rows.hint("rebalance", F.col("archive_day"))
 
 
-def ingest_position_reports(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
-    """Load typed reports into the day-partitioned report table; reports per day loaded."""
+def read_report_table(spark: SparkSession, table: str, delivery: str | None = None) -> DataFrame:
+    rows = read_stored(spark, table, REPORT_TABLE_SCHEMA)
+    return rows.where(F.col("delivery") == delivery) if delivery else rows
+
+
+def ingest_position_reports(spark: SparkSession, data_dir: str, table: str | None = None,
+                            delivery: str = TYPED) -> DataFrame:
+    """Load typed reports into the day-partitioned report table; reports per day loaded.
+
+    When a day arrives in several deliveries, each needs its own name.
+    """
     table = table or default_location(spark, data_dir, "report_table")
     source = position_reports(spark, data_dir)
-    write_report_days(source, table)
-    days = with_archive_day(source).select("archive_day").distinct()
-    stored = read_report_table(spark, table).join(days, "archive_day", "left_semi")
+    write_report_days(source, table, delivery)
+    stored = of_days(read_report_table(spark, table, delivery), with_archive_day(source).select("archive_day").distinct())
     return stored.groupBy("archive_day").agg(F.count(F.lit(1)).alias("reports"))
 
 
 def load_report_lines(lines: DataFrame, table: str, quarantine: str) -> None:
-    """Merge valid lines into the report table and invalid ones into quarantine.
+    """Add valid lines to the report table and invalid ones to quarantine.
 
-    Each archive's lines are its complete content, so the archive-day
-    partitions they touch are replaced; positions are deduplicated first,
-    making every (archive, member, line_no) land at most once however often
-    the load runs.
+    Only positions (archive, member, line_no) that aren't stored yet are
+    written.  So a day may arrive in any number of deliveries, and a load
+    that is repeated, or resumed after a stop, adds what is missing.
     """
+    spark = lines.sparkSession
     parsed = rl.parse_report_lines(lines)
-    write_report_days(rl.valid_reports(parsed).drop("line_no"), table)
-    (rl.invalid_lines(parsed).write.mode("overwrite").partitionBy("archive").parquet(quarantine))
+    known = read_report_table(spark, table, LINES).select(*POSITION)
+    valid = with_archive_day(rl.valid_reports(parsed).join(known, POSITION, "left_anti"))
+    rows = valid.select(*REPORT_COLUMNS, "line_no", "archive_day", F.lit(LINES).alias("delivery"))
+    _by_day(rows).write.mode("append").partitionBy("archive_day", "delivery").parquet(table)
+    known = read_stored(spark, quarantine, QUARANTINE_SCHEMA).select(*POSITION)
+    (rl.invalid_lines(parsed).join(known, POSITION, "left_anti")
+     .write.mode("append").partitionBy("archive").parquet(quarantine))
+
+
+def lines_per_archive(lines: DataFrame) -> DataFrame:
+    return lines.groupBy("archive").agg(F.count(F.lit(1)).alias("lines"))
 
 
 def ingest_report_lines(spark: SparkSession, data_dir: str, table: str | None = None,
@@ -104,22 +133,40 @@ def ingest_report_lines(spark: SparkSession, data_dir: str, table: str | None =
     quarantine = quarantine or default_location(spark, data_dir, "quarantine")
     lines = report_lines(spark, data_dir)
     load_report_lines(lines, table, quarantine)
-    return line_load_summary(spark, lines, table, quarantine)
+    return line_load_summary(spark, lines_per_archive(lines), table, quarantine)
 
 
-def line_load_summary(spark: SparkSession, lines: DataFrame, table: str, quarantine: str) -> DataFrame:
-    """Per archive of ``lines``: its rows, the stored reports and quarantined lines."""
-    per_archive = lines.groupBy("archive").agg(F.count(F.lit(1)).alias("lines"))
-    loaded = (read_report_table(spark, table).groupBy("archive")
+def line_load_summary(spark: SparkSession, per_archive: DataFrame, table: str, quarantine: str) -> DataFrame:
+    """``per_archive`` (archive, lines) with the stored and the quarantined lines of each archive."""
+    loaded = (read_report_table(spark, table, LINES).groupBy("archive")
               .agg(F.count(F.lit(1)).alias("loaded")))
-    quarantined = (spark.read.schema("member string, line_no bigint, line string, archive string")
-                   .parquet(quarantine).groupBy("archive").agg(F.count(F.lit(1)).alias("quarantined")))
+    quarantined = (read_stored(spark, quarantine, QUARANTINE_SCHEMA).groupBy("archive")
+                   .agg(F.count(F.lit(1)).alias("quarantined")))
     return (per_archive.join(loaded, "archive", "left").join(quarantined, "archive", "left")
             .select("archive", "lines",
                     F.coalesce("loaded", F.lit(0)).alias("loaded"),
                     F.coalesce("quarantined", F.lit(0)).alias("quarantined")))
 
 
+def day_marks(reports: DataFrame) -> DataFrame:
+    """(archive_day, mark): a sum over the hashed reports of each day, which tells
+    whether a day has changed since it was last processed."""
+    return (reports.groupBy("archive_day")
+            .agg(F.xxhash64(F.count(F.lit(1)), F.sum(F.hash(*REPORT_COLUMNS).cast("bigint"))).alias("mark")))
+
+
+def merge_reports(spark: SparkSession, data_dir: str, table: str, quarantine: str) -> None:
+    """Bring a report table up to date with a folder's typed reports and raw lines.
+
+    Only days that are new or have changed are written.
+    """
+    source = with_archive_day(position_reports(spark, data_dir))
+    stored = day_marks(read_report_table(spark, table, TYPED))
+    changed = materialize(day_marks(source).join(stored, ["archive_day", "mark"], "left_anti"))
+    write_report_days(of_days(source, changed), table)
+    load_report_lines(report_lines(spark, data_dir), table, quarantine)
+
+
 def daily_cell_airline_counts(reports: DataFrame) -> DataFrame:
     """(archive_day, cell, op, n) of clean, airline-named reports."""
     clean = with_archive_day(pos.clean_reports_with_operator(reports))
@@ -127,31 +174,47 @@ def daily_cell_airline_counts(reports: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("n")))
 
 
-def upsert_daily_counts(reports: DataFrame, table: str) -> None:
-    """Replace the stored counts of every archive day present in ``reports``."""
-    apply_runtime_conf(reports.sparkSession)
-    (daily_cell_airline_counts(reports).write.mode("overwrite")
-     .partitionBy("archive_day").parquet(table))
+def changed_days(marks: DataFrame, counts_table: str) -> DataFrame:
+    """The days of ``marks`` whose stored counts are missing or come from other rows."""
+    counted = (read_stored(marks.sparkSession, counts_table, DAILY_COUNTS_SCHEMA)
+               .where(F.col("lat_idx").isNull()).select("archive_day", F.col("n").alias("mark")))
+    return materialize(marks.join(counted, ["archive_day", "mark"], "left_anti"))
+
+
+def replace_day_counts(counts: DataFrame, days: DataFrame, counts_table: str) -> None:
+    """Replace the stored counts of ``days`` (archive_day, mark).
+
+    Each day also gets one row without a cell that holds its mark.  With it,
+    a day for which nothing is left to count loses its old counts too.
+    """
+    apply_runtime_conf(counts.sparkSession)
+    marks = days.select("archive_day", F.lit(None).cast("bigint").alias("lat_idx"),
+                        F.lit(None).cast("bigint").alias("lon_idx"),
+                        F.lit(None).cast("string").alias("op"), F.col("mark").alias("n"))
+    (_by_day(counts.unionByName(marks)).write.mode("overwrite")
+     .partitionBy("archive_day").parquet(counts_table))
+
+
+def upsert_daily_counts(spark: SparkSession, report_table: str, counts_table: str) -> None:
+    """Recount the archive days of the report table that are new or have changed."""
+    reports = read_report_table(spark, report_table)
+    days = changed_days(day_marks(reports), counts_table)
+    replace_day_counts(daily_cell_airline_counts(of_days(reports, days)), days, counts_table)
 
 
-def read_daily_counts(spark: SparkSession, table: str) -> DataFrame:
-    return spark.read.schema(
-        "lat_idx bigint, lon_idx bigint, op string, n bigint, archive_day date").parquet(table)
+def read_daily_counts(spark: SparkSession, counts_table: str) -> DataFrame:
+    return read_stored(spark, counts_table, DAILY_COUNTS_SCHEMA).where(F.col("lat_idx").isNotNull())
 
 
 def upsert_daily_cell_airline_counts(spark: SparkSession, data_dir: str, table: str | None = None,
                                      report_table: str | None = None) -> DataFrame:
     """Stored clean-report counts per archive day, cell and airline.
 
-    Typed archives and raw lines are merged into the report table, and each
-    archive day's counts are upserted from it; reloading a day replaces its
-    rows.
+    Typed archives and raw lines are merged into the report table, and the
+    days that this changes are counted anew.
     """
     table = table or default_location(spark, data_dir, "daily_cell_airline_counts")
     report_table = report_table or default_location(spark, data_dir, "report_table")
-    quarantine = default_location(spark, data_dir, "quarantine")
-    write_report_days(position_reports(spark, data_dir), report_table)
-    load_report_lines(report_lines(spark, data_dir), report_table, quarantine)
-    upsert_daily_counts(read_report_table(spark, report_table).drop("archive_day"), table)
-    stored = read_daily_counts(spark, table)
-    return stored.select("archive_day", *centres(), "op", "n")
+    merge_reports(spark, data_dir, report_table, default_location(spark, data_dir, "quarantine"))
+    upsert_daily_counts(spark, report_table, table)
+    return read_daily_counts(spark, table).select("archive_day", *centres(), "op", "n")

@@ -1,17 +1,10 @@
-"""Incremental refresh of the stored exposure results after new archive days.
+"""Refreshing stored exposure results after new days of reports or advisories arrive.
 
-Exposure is a function of sums over days: clean-report counts and
-encounter counts per (cell, airline) add up across archive days, and
-weather frequency depends on the advisories alone.  The refresh therefore
-stores per-day count tables and only recomputes the days that arrived:
-
-1. merge the new raw lines into the report table (replacing their days);
-2. upsert the per-day traffic and encounter counts of those days;
-3. recombine the stored tables into factors and exposure and store them.
-
-Every step replaces whole partitions or whole results, so rerunning the
-refresh, or restarting it after a stop, leaves the stored results as they
-were; the result equals a full recomputation over all stored days.
+Traffic and encounters are stored as counts per archive day.  A refresh
+counts only days whose reports changed and, for encounters, days whose
+reports meet changed advisories, then recombines the factors.  A rerun, or a
+restart after a stop, leaves the stored results as they were; the result
+equals a full recomputation over all stored days.
 """
 
 from __future__ import annotations
@@ -19,15 +12,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airexposure.functions.grid import CELL_KEYS
+from airexposure.functions.grid import CELL_KEYS, utc_day
 from airexposure.operators import advisories as adv
 from airexposure.operators import encounters as enc
 from airexposure.operators import exposure as ex
 from airexposure.operators import positions as pos
 from airexposure.plans import ingest
 from airexposure.plans.stages import prepared_advisories, weather_frequency
-from airexposure.session import apply_runtime_conf
-from airexposure.sources.tables import position_reports, report_lines, sigmet_features
+from airexposure.session import default_location
+from airexposure.sources.tables import sigmet_features
 
 
 def daily_encounter_counts(reports: DataFrame, advisories: DataFrame) -> DataFrame:
@@ -37,9 +30,19 @@ def daily_encounter_counts(reports: DataFrame, advisories: DataFrame) -> DataFra
             .groupBy("archive_day", *CELL_KEYS, "op").agg(F.count(F.lit(1)).alias("n")))
 
 
-def _upsert(df: DataFrame, path: str) -> None:
-    apply_runtime_conf(df.sparkSession)
-    df.write.mode("overwrite").partitionBy("archive_day").parquet(path)
+def weather_marks(reports: DataFrame, advisories: DataFrame) -> DataFrame:
+    """(archive_day, mark): like :func:`ingest.day_marks`, but the mark also changes
+    with the advisories valid on the UTC days of a day's reports."""
+    live = advisories.where(F.col("to_ms") > F.col("from_ms"))
+    content = F.hash("file_name", "feature_no", "from_ms", "to_ms", "coordinates", "base", "top")
+    weather = (live.select(F.explode(F.sequence(utc_day(F.col("from_ms")), utc_day(F.col("to_ms")))).alias("day"),
+                           content.cast("bigint").alias("content"))
+               .groupBy("day").agg(F.sum("content").alias("weather")))
+    timed = pos.clean_reports_timed(reports)
+    flown = timed.select("archive_day", utc_day(F.col("PosTime")).alias("day")).distinct()
+    met = flown.join(weather, "day").groupBy("archive_day").agg(F.sum("weather").alias("weather"))
+    return (ingest.day_marks(reports).join(met, "archive_day", "left")
+            .select("archive_day", F.xxhash64("mark", "weather").alias("mark")))
 
 
 def _counts(spark: SparkSession, path: str) -> DataFrame:
@@ -55,18 +58,13 @@ def combine_stored(spark: SparkSession, store: str) -> DataFrame:
     return ex.cell_exposure(factors)
 
 
-def refresh_stored_exposure(spark: SparkSession, store: str, features: DataFrame,
-                            new_reports: DataFrame | None, report_table: str) -> None:
-    """Bring the stored results up to date with the report table.
-
-    ``new_reports`` are the rows of the days that changed (None rebuilds
-    every day from the report table).
-    """
-    changed = new_reports if new_reports is not None else (
-        ingest.read_report_table(spark, report_table).drop("archive_day"))
-    _upsert(ingest.daily_cell_airline_counts(changed), f"{store}/traffic_counts")
-    prepared = prepared_advisories(features)
-    _upsert(daily_encounter_counts(changed, prepared), f"{store}/encounter_counts")
+def refresh_stored_exposure(spark: SparkSession, store: str, features: DataFrame, report_table: str) -> None:
+    """Bring the stored results up to date with the report table and the advisories."""
+    ingest.upsert_daily_counts(spark, report_table, f"{store}/traffic_counts")
+    prepared, reports = prepared_advisories(features), ingest.read_report_table(spark, report_table)
+    days = ingest.changed_days(weather_marks(reports, prepared), f"{store}/encounter_counts")
+    met = daily_encounter_counts(ingest.of_days(reports, days), prepared)
+    ingest.replace_day_counts(met, days, f"{store}/encounter_counts")
     weather_frequency(prepared).write.mode("overwrite").parquet(f"{store}/weather")
     cell = combine_stored(spark, store)
     cell.write.mode("overwrite").parquet(f"{store}/cell_exposure")
@@ -74,21 +72,9 @@ def refresh_stored_exposure(spark: SparkSession, store: str, features: DataFrame
 
 
 def refresh_exposure_after_new_days(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
-    """Stored per-airline exposure after merging the newly arrived raw days.
-
-    The typed archives form the stored baseline; the raw lines are the new
-    days.  Only their days are recounted before the factors are recombined.
-    """
-    store = store or ingest.default_location(spark, data_dir, "exposure_store")
+    """Stored per-airline exposure after merging newly arrived typed reports and raw lines."""
+    store = store or default_location(spark, data_dir, "exposure_store")
     report_table = f"{store}/report_table"
-    features = sigmet_features(spark, data_dir)
-    ingest.write_report_days(position_reports(spark, data_dir), report_table)
-    refresh_stored_exposure(spark, store, features, None, report_table)
-
-    lines = report_lines(spark, data_dir)
-    ingest.load_report_lines(lines, report_table, f"{store}/quarantine")
-    new_days = lines.select(pos.archive_day(F.col("archive")).alias("archive_day")).distinct()
-    new_reports = (ingest.read_report_table(spark, report_table)
-                   .join(new_days, "archive_day", "left_semi").drop("archive_day"))
-    refresh_stored_exposure(spark, store, features, new_reports, report_table)
+    ingest.merge_reports(spark, data_dir, report_table, f"{store}/quarantine")
+    refresh_stored_exposure(spark, store, sigmet_features(spark, data_dir), report_table)
     return spark.read.schema("op string, p double").parquet(f"{store}/airline_exposure")

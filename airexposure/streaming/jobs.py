@@ -9,9 +9,8 @@ last committed micro-batch.  Two sink patterns keep restarts exact:
   overwrites its own output instead of adding to it.  Readers take the
   newest batch.  No watermark is set: reports may arrive in any order and
   late ones must still count.
-* Loads that merge into stored tables use ``foreachBatch``: the batch is
-  staged under its batch id, then the affected partitions of the target
-  are rebuilt from everything staged so far.
+* Loads that merge into stored tables use ``foreachBatch`` and add only
+  rows that the tables don't hold yet.
 
 The streams read ``<source_dir>/<glob>``; by default the glob names the
 input table.  A table may be one file or a folder of part files; new files
@@ -21,8 +20,8 @@ that match or land in the folder are picked up.
 from __future__ import annotations
 
 import threading
+import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -34,12 +33,12 @@ from airexposure.operators import exposure as ex
 from airexposure.operators import positions as pos
 from airexposure.operators import traffic as tr
 from airexposure.operators import weather as wx
-from airexposure.operators.common import materialize
+from airexposure.operators.common import materialize, read_stored
 from airexposure.operators.cover import cell_cover
 from airexposure.plans import ingest
 from airexposure.plans.stages import traffic_counts
 from airexposure.schemas import POSITION_REPORT_SCHEMA, REPORT_LINE_SCHEMA, SIGMET_FEATURE_SCHEMA
-from airexposure.session import apply_runtime_conf
+from airexposure.session import apply_runtime_conf, default_location
 from airexposure.sources import report_lines as rl
 from airexposure.sources.tables import sigmet_features
 
@@ -55,7 +54,7 @@ def stream_files(spark: SparkSession, source_dir: str, glob: str, schema: T.Stru
 
 
 def _location(spark, data_dir, name, store):
-    return store or ingest.default_location(spark, data_dir, name)
+    return store or default_location(spark, data_dir, name)
 
 
 def run_until_caught_up(writer) -> None:
@@ -79,7 +78,7 @@ def keep_complete(result: DataFrame, store: str) -> None:
 
 def latest_result(spark: SparkSession, store: str, schema: str) -> DataFrame:
     """The newest complete result written by :func:`keep_complete`."""
-    all_batches = spark.read.schema(f"{schema}, batch string").parquet(f"{store}/result")
+    all_batches = read_stored(spark, f"{store}/result", f"{schema}, batch string")
     newest = all_batches.agg(F.max("batch")).scalar()
     return all_batches.where(F.col("batch") == newest).drop("batch")
 
@@ -102,12 +101,7 @@ def keep_updates(result: DataFrame, store: str) -> None:
 
 def all_updates(spark: SparkSession, store: str, schema: str) -> DataFrame:
     """Every row written by :func:`keep_updates`, batches unioned (none before the first batch)."""
-    try:
-        return spark.read.schema(f"{schema}, batch string").parquet(f"{store}/updates").drop("batch")
-    except AnalysisException as err:
-        if "PATH_NOT_FOUND" not in str(err):
-            raise
-        return spark.createDataFrame([], schema)
+    return read_stored(spark, f"{store}/updates", f"{schema}, batch string").drop("batch")
 
 
 def _reports(spark, source_dir, glob, max_files):
@@ -180,100 +174,88 @@ def stream_weather_frequency_by_cell(spark: SparkSession, data_dir: str, glob: s
 
 def stream_report_lines_ingest(spark: SparkSession, data_dir: str, glob: str = "report_lines.parquet",
                                store: str | None = None, max_files: int | None = None) -> DataFrame:
-    """Ingest raw lines as files land: stage, quarantine invalid lines, merge valid ones once."""
+    """Ingest raw lines as files land: quarantine invalid lines, add valid ones once."""
     store = _location(spark, data_dir, "stream_report_lines_ingest", store)
-    staged, table, quarantine = f"{store}/staged_lines", f"{store}/report_table", f"{store}/quarantine"
+    counted, table, quarantine = f"{store}/lines", f"{store}/report_table", f"{store}/quarantine"
     lines = stream_files(spark, data_dir, glob, REPORT_LINE_SCHEMA, max_files)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         apply_runtime_conf(batch.sparkSession)
-        batch.write.mode("overwrite").parquet(f"{staged}/batch={batch_id:012d}")
-        everything = batch.sparkSession.read.schema(REPORT_LINE_SCHEMA).parquet(staged)
-        days = batch.select(pos.archive_day(F.col("archive")).alias("archive_day")).distinct()
-        touched = (everything.withColumn("archive_day", pos.archive_day(F.col("archive")))
-                   .join(days, "archive_day", "left_semi").drop("archive_day"))
-        ingest.load_report_lines(touched, table, quarantine)
+        ingest.load_report_lines(batch, table, quarantine)
+        ingest.lines_per_archive(batch).write.mode("overwrite").parquet(f"{counted}/batch={batch_id:012d}")
 
     run_until_caught_up(lines.writeStream.option("checkpointLocation", f"{store}/checkpoint")
                         .foreachBatch(merge))
-    delivered = spark.read.schema(REPORT_LINE_SCHEMA).parquet(staged)
+    delivered = (read_stored(spark, counted, "archive string, lines bigint, batch string")
+                 .groupBy("archive").agg(F.sum("lines").alias("lines")))
     return ingest.line_load_summary(spark, delivered, table, quarantine)
 
 
-_SEQUENCE_LOCK = threading.Lock()
+_ONE_BATCH = threading.Lock()
 
 
 class DeltaExposure:
-    """Exposure maintained from two streams with sequenced delta joins.
-
-    Each micro-batch of either stream gets a sequence number (kept when the
-    batch is re-run) and is stored with it.  A report batch joins the
-    advisories of earlier sequence numbers and an advisory batch joins the
-    reports of earlier ones, so every (report, advisory) pair is counted
-    exactly once, by the later of its two batches.  Per-batch counts are
-    written under the batch's own name; exposure is recombined from their
-    sums.  Batch functions run one at a time in the driver.
+    """Exposure maintained from two streams with delta joins.
+
+    A report batch joins the advisories of all finished batches, and an
+    advisory batch the reports of all finished ones, so every (report,
+    advisory) pair is counted exactly once, by the later of its two batches.
+    A batch stores its parts under a name of its own and is listed as
+    finished only after the last of them.  Parts of an unfinished batch are
+    never read: after a restart it runs again under a new name and meets
+    whatever has been finished meanwhile.  Batches run one at a time.
     """
 
     def __init__(self, spark: SparkSession, store: str):
         self.spark, self.store = spark, store
 
-    def _path(self, *parts):
-        return "/".join([self.store, *parts])
-
-    def _sequence(self, stream: str, batch_id: int) -> int:
-        seqs = self._path("sequence")
-        try:
-            known = self.spark.read.schema("stream string, batch_id bigint, seq bigint").json(seqs)
-            mine = known.where((F.col("stream") == stream) & (F.col("batch_id") == batch_id)).first()
-            if mine is not None:
-                return int(mine["seq"])
-            top = known.agg(F.max("seq")).first()[0]
-        except Exception as err:  # the folder does not exist before the first batch
-            if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
-                raise
-            top = None
-        seq = 0 if top is None else int(top) + 1
-        self.spark.createDataFrame([(stream, batch_id, seq)], "stream string, batch_id bigint, seq bigint") \
-            .write.mode("append").json(seqs)
-        return seq
-
-    def _stored(self, name: str, schema: str, before: int) -> DataFrame:
-        try:
-            rows = self.spark.read.schema(f"{schema}, seq bigint").parquet(self._path(name))
-            return rows.where(F.col("seq") < before).drop("seq")
-        except Exception as err:
-            if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
-                raise
-            return self.spark.createDataFrame([], schema)
+    def _finished(self) -> DataFrame:
+        return read_stored(self.spark, f"{self.store}/finished", "stream string, batch_id bigint, run string")
+
+    def _stored(self, part: str, schema: str) -> DataFrame:
+        rows = read_stored(self.spark, f"{self.store}/{part}", f"{schema}, run string")
+        return rows.join(self._finished().select("run"), "run", "left_semi").drop("run")
+
+    def _write(self, rows: DataFrame, part: str, run: str) -> None:
+        rows.write.mode("overwrite").parquet(f"{self.store}/{part}/run={run}")
+
+    def _finish(self, stream: str, batch_id: int, run: str) -> None:
+        done = self.spark.createDataFrame([(stream, batch_id, run)], "stream string, batch_id bigint, run string")
+        done.coalesce(1).write.mode("append").parquet(f"{self.store}/finished")
+
+    def _is_finished(self, stream: str, batch_id: int) -> bool:
+        same = (F.col("stream") == stream) & (F.col("batch_id") == batch_id)
+        return not self._finished().where(same).isEmpty()
 
     def report_batch(self, batch: DataFrame, batch_id: int) -> None:
-        with _SEQUENCE_LOCK:
+        with _ONE_BATCH:
             apply_runtime_conf(self.spark)
-            seq = self._sequence("reports", batch_id)
-            batch.write.mode("overwrite").parquet(self._path("reports", f"seq={seq}"))
-            traffic_counts(batch).write.mode("overwrite").parquet(self._path("traffic", f"seq={seq}"))
-            features = self._stored("features", _FEATURE_DDL, seq)
-            self._encounters(batch, features, seq)
+            if self._is_finished("reports", batch_id):
+                return
+            run = f"reports-{batch_id}-{uuid.uuid4().hex}"
+            self._write(batch, "reports", run)
+            self._write(traffic_counts(batch), "traffic", run)
+            self._write(self._encounters(batch, self._stored("features", _FEATURE_DDL)), "encounters", run)
+            self._finish("reports", batch_id, run)
 
     def advisory_batch(self, batch: DataFrame, batch_id: int) -> None:
-        with _SEQUENCE_LOCK:
+        with _ONE_BATCH:
             apply_runtime_conf(self.spark)
-            seq = self._sequence("features", batch_id)
-            batch.write.mode("overwrite").parquet(self._path("features", f"seq={seq}"))
-            wx.cell_advisory_time(cell_cover(adv.weather_advisories(batch))) \
-                .write.mode("overwrite").parquet(self._path("weather", f"seq={seq}"))
-            reports = self._stored("reports", _REPORT_DDL, seq)
-            self._encounters(reports, batch, seq)
-
-    def _encounters(self, reports: DataFrame, features: DataFrame, seq: int) -> None:
+            if self._is_finished("features", batch_id):
+                return
+            run = f"features-{batch_id}-{uuid.uuid4().hex}"
+            self._write(batch, "features", run)
+            self._write(wx.cell_advisory_time(cell_cover(adv.weather_advisories(batch))), "weather", run)
+            self._write(self._encounters(self._stored("reports", _REPORT_DDL), batch), "encounters", run)
+            self._finish("features", batch_id, run)
+
+    def _encounters(self, reports: DataFrame, features: DataFrame) -> DataFrame:
         prepared = adv.weather_advisories(features)
         pairs = enc.encounter_pairs(pos.clean_reports_timed(reports), adv.encounter_advisories(prepared))
-        enc.encounter_counts(pairs).write.mode("overwrite").parquet(self._path("encounters", f"seq={seq}"))
+        return enc.encounter_counts(pairs)
 
-    def _sum(self, name: str, schema: str, keys: list[str], value: str) -> DataFrame:
-        rows = self._stored(name, schema, 1 << 62)
-        return rows.groupBy(*keys).agg(F.sum(value).alias(value))
+    def _sum(self, part: str, schema: str, keys: list[str], value: str) -> DataFrame:
+        return self._stored(part, schema).groupBy(*keys).agg(F.sum(value).alias(value))
 
     def exposure(self) -> DataFrame:
         counts = self._sum("traffic", "lat_idx bigint, lon_idx bigint, op string, n bigint",

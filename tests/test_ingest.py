@@ -86,3 +86,44 @@ def test_coordinates_are_exactly_one_array(spark, text, size):
     from airexposure.functions.geometry import first_ring_candidate
     ring = spark.createDataFrame([(text,)], "c string").select(first_ring_candidate(F.col("c")).alias("r")).first()["r"]
     assert (ring and len(ring)) == size
+
+
+def _table_rows(spark, table):
+    return sorted(map(repr, ingest.read_report_table(spark, table).drop("delivery").collect()))
+
+
+def test_deliveries_of_one_day_add_up(spark, odd, scratch):
+    from pyspark.sql import functions as F
+    from airexposure.sources.tables import position_reports, report_lines
+    lines = report_lines(spark, odd)
+    day = lines.agg(F.min("archive")).first()[0]
+    lines = lines.where(F.col("archive") == day)
+    typed = position_reports(spark, odd).limit(20).withColumn("archive", F.lit(day))
+    whole, parts = f"{scratch}/whole", f"{scratch}/parts"
+    for table, deliveries in ((whole, [lines]), (parts, [lines.where("line_no % 2 = 0"), lines.where("line_no % 2 = 1"), lines])):
+        ingest.write_report_days(typed, table)
+        for delivery in deliveries:
+            ingest.load_report_lines(delivery, table, f"{table}-quarantine")
+        ingest.write_report_days(typed, table)
+    assert _table_rows(spark, parts) == _table_rows(spark, whole)
+    assert ingest.read_report_table(spark, whole, ingest.TYPED).count() == 20
+    assert spark.read.parquet(f"{parts}-quarantine").count() == spark.read.parquet(f"{whole}-quarantine").count()
+
+
+def test_a_day_reloaded_with_nothing_clean_loses_its_counts(spark, odd, scratch):
+    from pyspark.sql import functions as F
+    from airexposure.sources.tables import position_reports
+    table, counts = f"{scratch}/reports", f"{scratch}/counts"
+    reports = position_reports(spark, odd)
+    ingest.write_report_days(reports, table)
+    ingest.upsert_daily_counts(spark, table, counts)
+    before = ingest.read_daily_counts(spark, counts)
+    day = before.agg(F.min("archive_day")).first()[0]
+    kept = sorted(map(repr, before.where(F.col("archive_day") != day).collect()))
+    files = {f for f in before.inputFiles() if f"archive_day={day}" not in f}
+    grounded = reports.where(F.col("archive").startswith(str(day))).withColumn("GAlt", F.lit(0).cast("bigint"))
+    ingest.write_report_days(grounded, table)
+    ingest.upsert_daily_counts(spark, table, counts)
+    after = ingest.read_daily_counts(spark, counts)
+    assert sorted(map(repr, after.collect())) == kept
+    assert files <= set(after.inputFiles()), "folders of other days are not rewritten"

@@ -115,3 +115,30 @@ def test_stream_exposure_equals_batch(spark, odd, scratch):
         store=os.path.join(scratch, "store")))
     want = rows_of_spark(exposure.exposure_by_airline(spark, odd))
     assert_same_rows(got, want)
+
+
+@pytest.mark.parametrize("writes", [0, 1, 2, 3])
+def test_exposure_survives_a_stop_after_any_write(spark, odd, scratch, monkeypatch, writes):
+    from airexposure.sources.tables import position_reports, sigmet_features
+    reports, features = position_reports(spark, odd), sigmet_features(spark, odd)
+    state, done = streams.DeltaExposure(spark, scratch), []
+    write = streams.DeltaExposure._write
+
+    def stop(*args):
+        raise InterruptedError
+
+    def write_or_stop(self, *args):
+        if len(done) == writes:
+            stop()
+        write(self, *args)
+        done.append(args)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(streams.DeltaExposure, "_write", write_or_stop)
+        patch.setattr(streams.DeltaExposure, "_finish", stop)
+        with pytest.raises(InterruptedError):
+            state.report_batch(reports, 0)
+    state.advisory_batch(features, 0)
+    for _ in range(2):
+        state.report_batch(reports, 0)
+    assert_same_rows(rows_of_spark(state.exposure()), rows_of_spark(exposure.exposure_by_airline(spark, odd)))
