@@ -136,7 +136,7 @@ def weather_advisories(features: DataFrame) -> DataFrame:
     """The population of weather frequency: timed advisories with an area ring.
 
     Columns: file_name, feature_no, file_date, from_ms, to_ms, coordinates,
-    ring, hazard ('' for null), base, top and ceiling.  The rows are spread
+    ring, bulletin (a digest of its text), hazard ('' for null), base, top and ceiling.  The rows are spread
     over all cores first, since each one is later exploded into its covered
     cells and time buckets.
     """
@@ -145,7 +145,7 @@ def weather_advisories(features: DataFrame) -> DataFrame:
     prepared = with_ring(timed(dated), "coordinates")
     return prepared.select(
         "file_name", "feature_no", "file_date", "from_ms", "to_ms", "coordinates", "ring",
-        F.coalesce(F.col("hazard_text"), F.lit("")).alias("hazard"), "base", "top",
+        F.md5("raw_text").alias("bulletin"), F.coalesce(F.col("hazard_text"), F.lit("")).alias("hazard"), "base", "top",
         ceiling_column("top", "base").alias("ceiling"))
 
 

@@ -68,7 +68,7 @@ def _buckets(bucket_ms: int):
 
 def advisory_index(advisories: DataFrame, mode: str = "cover", inclusive: bool = False,
                    bucket_ms: int = DEFAULT_BUCKET_MS, size: float = CELL_SIZE,
-                   extra_keys: tuple[str, ...] = ()) -> DataFrame:
+                   extra_keys: tuple[str, ...] = (), carry: tuple[str, ...] = ()) -> DataFrame:
     """Advisory rows keyed by (cell, time bucket), without their rings.
 
     ``cover``/``coarse`` index the covered cells; ``exact`` indexes every cell
@@ -82,7 +82,7 @@ def advisory_index(advisories: DataFrame, mode: str = "cover", inclusive: bool =
     cells = bbox_cells(live, size) if mode == "exact" else cell_cover(live, size, inclusive)
     first, last = _buckets(bucket_ms)
     keep = [*RING_KEY, "hazard", "from_ms", "to_ms", "base", "ceiling",
-            *CELL_KEYS, "bucket", *extra_keys]
+            *CELL_KEYS, "bucket", *extra_keys, *carry]
     return cells.withColumn("bucket", F.explode(F.sequence(first, last))).select(*keep)
 
 
@@ -114,14 +114,16 @@ def encounter_pairs(reports: DataFrame, advisories: DataFrame, mode: str = "cove
                     inclusive: bool = False, bucket_ms: int = DEFAULT_BUCKET_MS,
                     broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
                     broadcast_rings: int = DEFAULT_BROADCAST_RINGS, salt: int = 1,
-                    size: float = CELL_SIZE, extra_keys: tuple[str, ...] = ()) -> DataFrame:
+                    size: float = CELL_SIZE, extra_keys: tuple[str, ...] = (),
+                    carry_report: tuple[str, ...] = (), carry_advisory: tuple[str, ...] = ()) -> DataFrame:
     """Pairs of clean timed reports and encounter advisories.
 
     Returns the report's ``Id, PosTime, Lat, Long, GAlt, op``, its cell
     (indices and centre), ``archive``, and the advisory's ``file_name,
     feature_no, hazard``.  All bounds are strict.  Repeated rows on either
     side give repeated pairs.  ``extra_keys`` are columns of both inputs
-    that must also be equal (such as a month), kept in the output.
+    that must also be equal (such as a month), kept in the output;
+    ``carry_report`` and ``carry_advisory`` are further columns to keep.
 
     Plan: (1) reports join the (cell, bucket) index with the time and
     altitude residual; (2) the surviving pairs join the ring edges of their
@@ -130,8 +132,8 @@ def encounter_pairs(reports: DataFrame, advisories: DataFrame, mode: str = "cove
     shuffled; otherwise the join shuffles on its keys, optionally salted.
     """
     adv = with_ring_key(advisories)
-    index = advisory_index(adv, mode, inclusive, bucket_ms, size, extra_keys)
-    left = keyed_reports(reports, bucket_ms, size, extra_keys)
+    index = advisory_index(adv, mode, inclusive, bucket_ms, size, extra_keys, carry_advisory)
+    left = keyed_reports(reports, bucket_ms, size, (*extra_keys, *carry_report))
     keys = [*CELL_KEYS, "bucket", *extra_keys]
     index_rows, ring_rows = index_bounds(adv, bucket_ms, size)
     small = index_rows <= broadcast_rows
@@ -150,7 +152,8 @@ def encounter_pairs(reports: DataFrame, advisories: DataFrame, mode: str = "cove
     pairs = r.join(a, on=cond, how="inner").select(
         "r.Id", "r.PosTime", "r.Lat", "r.Long", "r.GAlt", F.col("r.Op").alias("op"),
         "r.lat_idx", "r.lon_idx", *centres(size, "r."), "r.archive",
-        "a.file_name", "a.feature_no", "a.ring_key", "a.hazard", *[f"r.{k}" for k in extra_keys])
+        "a.file_name", "a.feature_no", "a.ring_key", "a.hazard", *[f"r.{k}" for k in (*extra_keys, *carry_report)],
+        *[f"a.{k}" for k in carry_advisory])
     if mode != "coarse":
         rings = (with_bounds(_live(adv), size).select(*RING_KEY, "edges")
                  .dropDuplicates(RING_KEY))

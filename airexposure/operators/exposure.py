@@ -19,7 +19,8 @@ from airexposure.functions.grid import CELL_KEYS
 
 def exposure_factors(counts: DataFrame, weather: DataFrame, wx_counts: DataFrame,
                      by: tuple[str, ...] = (), hazard: bool = False) -> DataFrame:
-    """(*by, cell, op[, hazard], share, weather, share_wx, cell_given) for pairs in all four.
+    """(*by, cell, op[, hazard], share, weather, share_wx, cell_given) for pairs in all four,
+    with the airline's encounters in the cell and its reports everywhere.
 
     ``counts``: (*by, cell, op, n) clean reports; ``weather``: (*by, cell[, hazard], p);
     ``wx_counts``: (*by, cell, op[, hazard], n) encounters.
@@ -29,14 +30,17 @@ def exposure_factors(counts: DataFrame, weather: DataFrame, wx_counts: DataFrame
     traffic = counts.select(
         *by, *CELL_KEYS, "op",
         (F.col("n") / F.sum("n").over(Window.partitionBy(*by, *CELL_KEYS))).alias("share"),
-        (F.col("n") / F.sum("n").over(Window.partitionBy(*by, "op"))).alias("cell_given"))
+        (F.col("n") / F.sum("n").over(Window.partitionBy(*by, "op"))).alias("cell_given"),
+        F.sum("n").over(Window.partitionBy(*by, "op")).alias("reports"))
     under_wx = wx_counts.select(
         *by, *CELL_KEYS, "op", *hz,
-        (F.col("n") / F.sum("n").over(Window.partitionBy(*by, *CELL_KEYS, *hz))).alias("share_wx"))
+        (F.col("n") / F.sum("n").over(Window.partitionBy(*by, *CELL_KEYS, *hz))).alias("share_wx"),
+        F.col("n").alias("encounters"))
     freq = weather.select(*by, *CELL_KEYS, *hz, F.col("p").alias("weather"))
     return (traffic.join(under_wx, [*by, *CELL_KEYS, "op"])
             .join(freq, [*by, *CELL_KEYS, *hz])
-            .select(*by, *CELL_KEYS, "op", *hz, "share", "weather", "share_wx", "cell_given"))
+            .select(*by, *CELL_KEYS, "op", *hz, "share", "weather", "share_wx", "cell_given",
+                    "encounters", "reports"))
 
 
 def cell_exposure(factors: DataFrame) -> DataFrame:
@@ -53,3 +57,16 @@ def exposure_share_by_cell(exposure: DataFrame) -> DataFrame:
     """Per-cell exposure rescaled to sum to 1 over the airlines of a cell (null for a zero sum)."""
     total = F.sum("p").over(Window.partitionBy(*CELL_KEYS))
     return exposure.withColumn("share", F.try_divide(F.col("p"), total))
+
+
+def rank_in_cell(exposure: DataFrame) -> DataFrame:
+    """Adds ``rank``: the airline's place in its cell by exposure, ties by name.
+
+    Within a cell, exposure is proportional to encounters / reports.  That
+    ratio is compared as a decimal, so equal exposures tie whatever rounding
+    did to ``p``.
+    """
+    ratio = F.col("encounters").cast("decimal(24,12)") / F.col("reports").cast("decimal(13,0)")
+    order = F.when(F.col("weather") > 0, ratio).when(F.col("weather") < 0, -ratio).otherwise(F.lit(0))
+    return exposure.withColumn("rank", F.row_number().over(
+        Window.partitionBy(*CELL_KEYS).orderBy(order.desc(), "op")))

@@ -40,6 +40,18 @@ def clean_reports_timed(reports: DataFrame) -> DataFrame:
     return reports.where(plausible_fix() & F.col("Op").isNotNull() & (F.col("PosTime") > 0))
 
 
+def cleaning_outcome() -> Column:
+    """The first cleaning rule that removes a report, or 'kept'."""
+    return (F.when(~F.coalesce(F.col("GAlt") > 0, F.lit(False)), "altitude")
+            .when(F.col("Lat").isNull() | F.col("Long").isNull(), "position")
+            .when(F.coalesce(F.col("Reg"), F.lit("")) == "", "registration")
+            .when(F.coalesce(F.col("Call") == F.col("Reg"), F.lit(True)), "call_sign")
+            .when(F.col("PosStale").isNotNull(), "stale")
+            .when(F.coalesce(F.col("CallSus"), F.lit(True)), "suspect")
+            .when(F.col("Op").isNull(), "no_airline")
+            .otherwise("kept"))
+
+
 def reports_in_month(reports: DataFrame, month: str = "2025-12") -> DataFrame:
     """Reports delivered in the archives of one month (by archive name, not report time)."""
     return reports.where(F.col("archive").startswith(F.lit(f"{month}-")))

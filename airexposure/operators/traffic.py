@@ -8,8 +8,12 @@ airlines per cell or cells per airline), never a global sort.
 
 from __future__ import annotations
 
+import unicodedata
+
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from airexposure.functions.grid import CELL_KEYS, CELL_SIZE, centres, with_cell
 
@@ -71,6 +75,21 @@ def dominant(shares: DataFrame, value: str = "n") -> DataFrame:
             .select(*CELL_KEYS, F.col("best.op").alias("op"), F.col("best.p").alias("p")))
 
 
+def airline_spellings(reports: DataFrame) -> DataFrame:
+    """(op, airline, reports): every spelling with the most frequent one of the same airline.
+
+    Case, outer white space and the encoding of accents make no difference.
+    Names are compared after counting, so Python sees each spelling once.
+    """
+    @F.pandas_udf(T.StringType())
+    def airline_key(names: pd.Series) -> pd.Series:
+        return names.map(lambda name: unicodedata.normalize("NFC", name).strip().lower())
+
+    counts = reports.where(F.col("Op").isNotNull()).groupBy(F.col("Op").alias("op")).agg(F.count(F.lit(1)).alias("reports"))
+    best = F.min(F.struct(-F.col("reports"), "op")).over(Window.partitionBy("key"))
+    return counts.withColumn("key", airline_key("op")).select("op", best["op"].alias("airline"), "reports")
+
+
 def approx_distinct_aircraft(clean: DataFrame, size: float = CELL_SIZE,
                              rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of distinct aircraft per cell (1% relative error)."""
@@ -79,7 +98,7 @@ def approx_distinct_aircraft(clean: DataFrame, size: float = CELL_SIZE,
             .select(*centres(size), "aircraft"))
 
 
-def cell_report_lists(clean: DataFrame, partitions: int | None = None) -> DataFrame:
+def cell_report_lists(clean: DataFrame, partitions: int | None = None, longest: int = 10_000) -> DataFrame:
     """The reports of each 1-degree cell as sorted lists, in ordered chunks.
 
     One row per (cell, chunk): ``n`` reports of that chunk and their list of
@@ -90,8 +109,9 @@ def cell_report_lists(clean: DataFrame, partitions: int | None = None) -> DataFr
     A busy cell can hold a large share of all traffic, so its list is never
     gathered in one task or one row: the reports are range-sorted by (cell,
     list fields, a row tag that tells exact repeats apart), which splits a
-    hot cell over many partitions, and each partition's part of a cell
-    becomes one chunk, numbered by the partition's place in the sort.
+    hot cell over many partitions, and each partition's part of a cell is cut
+    into chunks of at most ``longest`` reports.  Chunk numbers ascend in list
+    order, with gaps.
     """
     fields = ["PosTime", "Lat", "Long", "GAlt", "Reg", "Call", "Op"]
     n = partitions or int(clean.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -99,7 +119,11 @@ def cell_report_lists(clean: DataFrame, partitions: int | None = None) -> DataFr
         (F.floor("Lat") + F.lit(0.5)).alias("cell_lat"), (F.floor("Long") + F.lit(0.5)).alias("cell_lon"),
         *fields, F.monotonically_increasing_id().alias("_tag"))
     ranged = (gridded_1deg.repartitionByRange(n, "cell_lat", "cell_lon", *fields, "_tag")
-              .withColumn("chunk", F.spark_partition_id()))
-    return (ranged.groupBy("cell_lat", "cell_lon", "chunk")
+              .withColumn("part", F.spark_partition_id().cast("bigint")))
+    place = F.row_number().over(Window.partitionBy("cell_lat", "cell_lon", "part").orderBy(*fields, "_tag"))
+    cut = ranged.withColumn("piece", F.floor((place - 1) / F.lit(longest)))
+    return (cut.groupBy("cell_lat", "cell_lon", "part", "piece")
             .agg(F.count(F.lit(1)).alias("n"),
-                 F.sort_array(F.collect_list(F.struct(*fields))).alias("reports")))
\ No newline at end of file
+                 F.sort_array(F.collect_list(F.struct(*fields))).alias("reports"))
+            .select("cell_lat", "cell_lon", (F.col("part") * F.lit(1 << 32) + F.col("piece")).alias("chunk"),
+                    "n", "reports"))

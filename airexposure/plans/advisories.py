@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from airexposure.functions.geometry import first_ring_candidate, well_formed_ring
 from airexposure.operators import advisories as adv
 from airexposure.operators import cover as cv
-from airexposure.sources.advisory_files import write_advisory_days
+from airexposure.session import default_location, fresh_storage
+from airexposure.sources.advisory_files import scan_advisory_files, write_advisory_days
 from airexposure.sources.tables import sigmet_features
 
 
@@ -20,22 +22,27 @@ def enrich_advisory_validity(spark: SparkSession, data_dir: str, output: str | N
                              rejects_output: str | None = None) -> DataFrame:
     """Validity instants of every advisory row.
 
-    With ``output``, the advisories are written back as one feature
-    collection per file date with ``v_from``/``v_to`` added (rejected ones
-    included); with ``rejects_output``, the rejected bulletins are listed
-    there with their reason.
+    The advisories are written back as one feature collection per day file
+    with ``v_from``/``v_to`` added, and the rejected bulletins are listed
+    with their reason; both go to the default storage unless a folder is given.
     """
     enriched = adv.with_validity(sigmet_features(spark, data_dir))
-    if output:
-        write_advisory_days(enriched, output)
-    if rejects_output:
-        (enriched.where(F.col("from_ms").isNull() | F.col("to_ms").isNull())
-         .select("file_name", "feature_no", F.col("reject_reason").alias("reason"),
-                 F.col("properties.rawSigmet").alias("raw_text"))
-         .write.mode("overwrite").json(rejects_output))
+    write_advisory_days(enriched, output or default_location(spark, data_dir, "advisory_days"))
+    (adv.validity_rejects(sigmet_features(spark, data_dir)).write.mode("overwrite")
+     .json(rejects_output or default_location(spark, data_dir, "advisory_rejects")))
     return enriched.select("file_name", "feature_no", "from_ms", "to_ms")
 
 
+def advisory_day_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """The advisories as the weather jobs find them in the day files that :func:`enrich_advisory_validity` writes."""
+    output = output or fresh_storage(spark, "advisory_days")
+    write_advisory_days(adv.with_validity(sigmet_features(spark, data_dir)), output)
+    ring = well_formed_ring(first_ring_candidate(F.col("geometry.coordinates")))
+    return scan_advisory_files(spark, output).select(
+        "file_name", "properties.hazard", "properties.base", "properties.top", F.col("properties.v_from").alias("from_ms"),
+        F.col("properties.v_to").alias("to_ms"), F.col("properties.rawSigmet").alias("raw_text"), ring.alias("ring"))
+
+
 def advisories_timed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Advisories with both validity instants."""
     return adv.advisories_timed(sigmet_features(spark, data_dir))

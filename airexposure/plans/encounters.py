@@ -11,8 +11,7 @@ from airexposure.operators import encounters as enc
 from airexposure.operators import positions as pos
 from airexposure.operators import traffic as tr
 from airexposure.plans.stages import encounter_shares, encounters as encounter_stage, prepared_advisories
-from airexposure.plans.stages import with_centres
-from airexposure.sources import results
+from airexposure.plans.stages import keep_result, with_centres
 from airexposure.sources.tables import position_reports, sigmet_features
 
 PAIR_COLUMNS = enc.PAIR_COLUMNS
@@ -56,11 +55,9 @@ def encounter_counts_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def airline_share_under_weather(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """P(op|wx,cell); with ``output``, also written as nested-pair JSON lines."""
+    """P(op|wx,cell); also stored as nested-pair JSON lines."""
     shares = with_centres(encounter_shares(_pairs(spark, data_dir)), "op", "p")
-    if output:
-        results.write_result(shares, output, "cell_op_value")
-    return shares
+    return keep_result(shares, data_dir, "airline_share_under_weather", "cell_op_value", output)
 
 
 def dominant_airline_under_weather(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,3 +78,25 @@ def reports_in_advisory_polygons(spark: SparkSession, data_dir: str) -> DataFram
     rings = adv.with_ring(sigmet_features(spark, data_dir)).select(
         "file_name", "feature_no", F.col("geometry.coordinates").alias("coordinates"), "ring")
     return enc.reports_in_rings(reports, rings)
+
+
+def encounter_counts_by_airline_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encounters per airline and UTC month of the report."""
+    month = F.date_format(utc_date(F.col("PosTime")), "yyyy-MM").alias("month")
+    return _pairs(spark, data_dir).groupBy(month, "op").agg(F.count(F.lit(1)).alias("n"))
+
+
+def flights_through_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flights (registration, call sign and UTC day) that met advisories: how often, when and which hazards."""
+    reports = (pos.clean_reports_timed(position_reports(spark, data_dir))
+               .withColumns({"day": utc_date(F.col("PosTime")), "reg": F.col("Reg"), "callsign": F.col("Call")}))
+    advisories = adv.encounter_advisories(prepared_advisories(sigmet_features(spark, data_dir)))
+    flight = ["day", "reg", "callsign"]
+    met = (enc.encounter_pairs(reports, advisories, carry_report=tuple(flight), carry_advisory=("bulletin",))
+           .groupBy(*flight).agg(
+               F.countDistinct("PosTime").alias("weather_positions"), F.countDistinct("bulletin").alias("bulletins"),
+               F.array_sort(F.collect_set("hazard")).alias("hazards"),
+               F.min("PosTime").alias("first_ms"), F.max("PosTime").alias("last_ms")))
+    flown = reports.groupBy(*flight).agg(F.countDistinct("PosTime").alias("positions"))
+    return met.join(flown, flight).select(*flight, "positions", "weather_positions", "bulletins", "hazards",
+                                          "first_ms", "last_ms")

@@ -14,7 +14,10 @@ from airexposure.operators import traffic as tr
 from airexposure.operators import weather as wx
 from airexposure.operators.cover import cell_cover
 from airexposure.plans.stages import ExposureOptions, cell_exposure, exposure_factors as factors_stage
-from airexposure.plans.stages import prepared_advisories, with_centres
+from airexposure.plans.stages import encounter_shares, encounters, keep_result, prepared_advisories, traffic_counts
+from airexposure.plans.stages import weather_frequency, with_centres
+from airexposure.operators.common import materialize
+from airexposure.session import default_location
 from airexposure.sources import results
 from airexposure.sources.tables import position_reports, sigmet_features
 
@@ -30,20 +33,39 @@ def exposure_factors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def exposure_by_cell_airline(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Exposure of each airline in each cell; with ``output``, written as nested pairs."""
+    """Exposure of each airline in each cell; also stored as nested pairs."""
     e = with_centres(cell_exposure(*_inputs(spark, data_dir)), "op", "p")
-    if output:
-        results.write_result(e, output, "cell_op_value")
-    return e
+    return keep_result(e, data_dir, "exposure_by_cell_airline", "cell_op_value", output)
 
 
 def _by_airline(spark: SparkSession, data_dir: str, opts: ExposureOptions) -> DataFrame:
     return ex.airline_exposure(cell_exposure(*_inputs(spark, data_dir), opts))
 
 
-def exposure_by_airline(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per-airline exposure, an estimate of P(wx|op)."""
-    return _by_airline(spark, data_dir, ExposureOptions())
+def exposure_by_airline(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Per-airline exposure, an estimate of P(wx|op), with every stage stored.
+
+    The folder ``store`` gets the four factors and the exposure per cell as
+    nested pairs, and the totals as one JSON-lines file.  Each stage is
+    computed once, and later stages read what was written.
+    """
+    store = store or default_location(spark, data_dir, "exposure_stages")
+    reports, features = _inputs(spark, data_dir)
+    counts, prepared = materialize(traffic_counts(reports)), prepared_advisories(features)
+
+    def stage(name: str, rows: DataFrame, layout: str, value: str) -> DataFrame:
+        results.write_result(rows, f"{store}/{name}", layout)
+        return results.read_result(spark, f"{store}/{name}", layout).withColumnRenamed("p", value)
+
+    share = stage("airline_share_by_cell", with_centres(tr.airline_share(counts), "op", "p"), "cell_op_value", "share")
+    given = stage("cell_given_airline", with_centres(tr.cell_given_airline(counts), "op", "p"), "cell_op_value", "cell_given")
+    weather = stage("weather_frequency_by_cell", with_centres(weather_frequency(prepared), "p"), "cell_value", "weather")
+    share_wx = stage("airline_share_under_weather", with_centres(encounter_shares(encounters(reports, prepared)), "op", "p"),
+                     "cell_op_value", "share_wx")
+    cell = ["cell_lat", "cell_lon"]
+    factors = share.join(given, [*cell, "op"]).join(share_wx, [*cell, "op"]).join(weather, cell)
+    exposure = stage("exposure_by_cell_airline", ex.cell_exposure(factors).select(*cell, "op", "p"), "cell_op_value", "p")
+    return keep_result(ex.airline_exposure(exposure), data_dir, "", "op_value", f"{store}/exposure_by_airline", single_file=True)
 
 
 def exposure_exact_by_airline(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,3 +130,23 @@ def exposure_by_airline_per_month(spark: SparkSession, data_dir: str) -> DataFra
     pairs = enc.encounter_pairs(pos.clean_reports_timed(dated), enc_adv, extra_keys=by)
     f = ex.exposure_factors(counts, freq, enc.encounter_counts(pairs, by), by=by)
     return ex.airline_exposure(ex.cell_exposure(f), by=by).select("month", "op", "p")
+
+
+def exposure_rank_by_cell(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The airlines of each cell ranked by exposure, for map legends."""
+    return with_centres(ex.rank_in_cell(cell_exposure(*_inputs(spark, data_dir))), "op", "rank", "p")
+
+
+def exposure_check_by_airline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each airline's estimated exposure beside the share of its reports that lie in an advisory."""
+    reports, features = _inputs(spark, data_dir)
+    tagged = reports.withColumn("row", F.monotonically_increasing_id())
+    advisories = adv.encounter_advisories(prepared_advisories(features))
+    met = (enc.encounter_pairs(pos.clean_reports_timed(tagged), advisories, carry_report=("row",))
+           .groupBy("op").agg(F.countDistinct("row").alias("met")))
+    total = pos.clean_reports_timed(reports).groupBy(F.col("Op").alias("op")).agg(F.count(F.lit(1)).alias("reports"))
+    estimate = ex.airline_exposure(cell_exposure(reports, features)).withColumnRenamed("p", "estimate")
+    weather_reports = F.coalesce("met", F.lit(0))
+    return (total.join(met, "op", "left").join(estimate, "op", "left")
+            .select("op", "reports", weather_reports.alias("weather_reports"),
+                    (weather_reports / F.col("reports")).alias("direct"), "estimate"))

@@ -515,7 +515,99 @@ REFRESH_EXPOSURE_AFTER_NEW_DAYS = f"""WITH {LINE_CTES},{encounter_ctes(source='a
 SELECT op, sum(p) AS p FROM cell_exposure GROUP BY op"""
 
 # Job name -> reference SQL, for the tests.  Streams end equal to the batch jobs.
+REPORT_CLEANING_LOSSES = """SELECT archive, CASE
+    WHEN GAlt IS NULL OR GAlt <= 0 THEN 'altitude' WHEN Lat IS NULL OR "Long" IS NULL THEN 'position'
+    WHEN Reg IS NULL OR Reg = '' THEN 'registration' WHEN Call IS NULL OR Call = Reg THEN 'call_sign'
+    WHEN PosStale IS NOT NULL THEN 'stale' WHEN CallSus IS NULL OR CallSus THEN 'suspect'
+    WHEN Op IS NULL THEN 'no_airline' ELSE 'kept' END AS reason, count(*) AS n
+FROM position_reports GROUP BY ALL"""
+
+AIRLINE_SPELLINGS = """WITH
+spellings AS (SELECT Op AS op, lower(trim(nfc_normalize(Op), E' \\t\\n\\r')) AS name, count(*) AS reports
+              FROM position_reports WHERE Op IS NOT NULL GROUP BY ALL)
+SELECT op, first_value(op) OVER (PARTITION BY name ORDER BY reports DESC, op) AS airline, reports FROM spellings"""
+
+EXPOSURE_RANK_BY_CELL = f"""WITH {ENCOUNTER_CTES},
+flown AS (SELECT op, sum(n) AS reports FROM counts GROUP BY op)
+SELECT {CENTRES}, op, row_number() OVER (PARTITION BY lat_idx, lon_idx
+         ORDER BY sign(weather) * e.n::DOUBLE / f.reports::DOUBLE DESC, op) AS rank, p
+FROM cell_exposure JOIN enc_counts e USING (lat_idx, lon_idx, op) JOIN flown f USING (op)"""
+
+ENCOUNTER_COUNTS_BY_AIRLINE_MONTH = f"""WITH {ENCOUNTER_CTES}
+SELECT strftime(DATE '1970-01-01' + CAST(PosTime // 86400000 AS INT), '%Y-%m') AS month, op, count(*) AS n
+FROM pairs GROUP BY ALL"""
+
+ADVISORY_HOURS_BY_HAZARD = f"""WITH {ADVISORY_CTES}
+SELECT strftime(d, '%Y-%m') AS month, coalesce(properties.hazard, '') AS hazard, count(*) AS advisories,
+       sum(to_ms - from_ms) / 3600000.0 AS hours
+FROM weather_adv GROUP BY ALL"""
+
+# An episode starts where no other advisory of the cell is still valid, and ends where none goes on.
+EPISODE_CTES = f"""{ADVISORY_CTES},
+spans AS (SELECT DISTINCT lat_idx, lon_idx, from_ms, to_ms, raw_text FROM weather_cover WHERE to_ms > from_ms),
+starts AS (SELECT DISTINCT lat_idx, lon_idx, from_ms AS start_ms FROM spans s WHERE NOT EXISTS (
+  SELECT 1 FROM spans o WHERE o.lat_idx = s.lat_idx AND o.lon_idx = s.lon_idx
+                          AND o.from_ms < s.from_ms AND o.to_ms >= s.from_ms)),
+owned AS (SELECT s.*, b.start_ms FROM spans s ASOF JOIN starts b
+          ON s.lat_idx = b.lat_idx AND s.lon_idx = b.lon_idx AND s.from_ms >= b.start_ms),
+episodes AS (SELECT lat_idx, lon_idx, start_ms, max(to_ms) AS end_ms, count(DISTINCT raw_text) AS bulletins
+             FROM owned GROUP BY ALL)"""
+
+WEATHER_EPISODES_BY_CELL = f"""WITH {EPISODE_CTES}
+SELECT {CENTRES}, start_ms, end_ms, bulletins FROM episodes"""
+
+TRAFFIC_UNDER_WEATHER_BY_CELL = f"""WITH {REPORT_CTES},{EPISODE_CTES},
+flown AS (SELECT * FROM clean_timed WHERE PosTime >= 1735689600000 AND PosTime < 1767225600000),
+total AS (SELECT lat_idx, lon_idx, count(*) AS total FROM flown GROUP BY ALL),
+met AS (SELECT lat_idx, lon_idx, count(*) AS met FROM flown JOIN episodes USING (lat_idx, lon_idx)
+        WHERE start_ms < PosTime AND PosTime < end_ms GROUP BY ALL),
+hours AS (SELECT lat_idx, lon_idx,
+                 sum(least(end_ms, 1767225600000) - greatest(start_ms, 1735689600000)) / 3600000.0 AS weather_hours
+          FROM episodes WHERE end_ms > 1735689600000 AND start_ms < 1767225600000 GROUP BY ALL),
+both_sides AS (SELECT lat_idx, lon_idx, weather_hours, 8760 - weather_hours AS calm_hours,
+                      coalesce(met, 0) AS weather_reports, total - coalesce(met, 0) AS calm_reports
+               FROM total JOIN hours USING (lat_idx, lon_idx) LEFT JOIN met USING (lat_idx, lon_idx))
+SELECT {CENTRES}, weather_hours, calm_hours, weather_reports, calm_reports,
+       (weather_reports / weather_hours) / nullif(calm_reports / nullif(calm_hours, 0), 0) AS ratio FROM both_sides"""
+
+MET_CTES = f"""{ENCOUNTER_CTES},
+flown AS (SELECT *, DATE '1970-01-01' + CAST(PosTime // 86400000 AS INT) AS day, row_number() OVER () AS row_no
+          FROM clean_timed),
+met AS (SELECT r.*, a.raw_text, a.hazard FROM flown r
+        JOIN enc_cover a ON r.lat_idx = a.lat_idx AND r.lon_idx = a.lon_idx AND {BOUNDS_TEST}
+        WHERE {inside('r.Lat', 'r."Long"', 'a.closed')})"""
+
+FLIGHTS_THROUGH_WEATHER = f"""WITH {MET_CTES},
+flights AS (SELECT day, Reg, Call, count(DISTINCT PosTime) AS positions FROM flown GROUP BY ALL)
+SELECT CAST(day AS DATE) AS day, Reg AS reg, Call AS callsign, any_value(positions) AS positions,
+       count(DISTINCT PosTime) AS weather_positions, count(DISTINCT raw_text) AS bulletins,
+       list_sort(list(DISTINCT hazard)) AS hazards, min(PosTime) AS first_ms, max(PosTime) AS last_ms
+FROM met JOIN flights USING (day, Reg, Call) GROUP BY day, Reg, Call"""
+
+EXPOSURE_CHECK_BY_AIRLINE = f"""WITH {MET_CTES},
+total AS (SELECT Op AS op, count(*) AS reports FROM flown GROUP BY ALL),
+hit AS (SELECT Op AS op, count(DISTINCT row_no) AS n FROM met GROUP BY ALL),
+estimate AS (SELECT op, sum(p) AS estimate FROM cell_exposure GROUP BY op)
+SELECT op, reports, coalesce(n, 0) AS weather_reports, coalesce(n, 0) / reports AS direct, estimate
+FROM total LEFT JOIN hit USING (op) LEFT JOIN estimate USING (op)"""
+
+ADVISORY_DAY_FILES = f"""WITH {VALIDITY_CTES},{RING_CTES}
+SELECT file_name, properties.hazard AS hazard, properties.base AS base, properties.top AS top, from_ms, to_ms, raw_text,
+       CASE WHEN len(ring0) > 0 AND list_bool_and(list_transform(ring0,
+         lambda v: coalesce(len(v) = 2 AND v[1] IS NOT NULL AND v[2] IS NOT NULL, false))) THEN ring0 END AS ring
+FROM r0"""
+
 BY_JOB = {
+    "report_cleaning_losses": REPORT_CLEANING_LOSSES,
+    "airline_spellings": AIRLINE_SPELLINGS,
+    "exposure_rank_by_cell": EXPOSURE_RANK_BY_CELL,
+    "exposure_check_by_airline": EXPOSURE_CHECK_BY_AIRLINE,
+    "encounter_counts_by_airline_month": ENCOUNTER_COUNTS_BY_AIRLINE_MONTH,
+    "flights_through_weather": FLIGHTS_THROUGH_WEATHER,
+    "advisory_hours_by_hazard": ADVISORY_HOURS_BY_HAZARD,
+    "weather_episodes_by_cell": WEATHER_EPISODES_BY_CELL,
+    "traffic_under_weather_by_cell": TRAFFIC_UNDER_WEATHER_BY_CELL,
+    "advisory_day_files": ADVISORY_DAY_FILES,
     "airline_share_by_cell": AIRLINE_SHARE_BY_CELL,
     "traffic_density_by_cell": TRAFFIC_DENSITY_BY_CELL,
     "dominant_airline_by_cell": DOMINANT_AIRLINE_BY_CELL,

@@ -22,6 +22,8 @@ from airexposure.operators import traffic as tr
 from airexposure.operators import weather as wx
 from airexposure.operators.common import materialize
 from airexposure.operators.cover import cell_cover, with_geometry
+from airexposure.session import default_location
+from airexposure.sources import results
 
 
 @dataclass(frozen=True)
@@ -96,6 +98,19 @@ def cell_exposure(reports: DataFrame, features: DataFrame,
     return ex.cell_exposure(exposure_factors(reports, features, opts, hazard))
 
 
+def keep_result(result: DataFrame, data_dir: str, name: str, layout: str, output: str | None = None,
+                single_file: bool = False) -> DataFrame:
+    """Store a job's result as JSON lines, replacing earlier output, and return it.
+
+    Without ``output`` it goes to the folder ``name`` of the default storage.
+    Results have at most one row per cell and airline; they are computed once.
+    """
+    done = materialize(result)
+    write = results.write_single_file if single_file else results.write_result
+    write(done, output or default_location(done.sparkSession, data_dir, name), layout)
+    return done
+
+
 def with_centres(df: DataFrame, *cols: str) -> DataFrame:
     """Replace cell indices by cell centres, followed by ``cols``."""
     return df.select(*centres(), *cols)

@@ -10,8 +10,7 @@ from airexposure.operators import positions as pos
 from airexposure.operators import surfaces as sf
 from airexposure.operators import traffic as tr
 from airexposure.operators.common import materialize
-from airexposure.plans.stages import cell_exposure
-from airexposure.sources import results
+from airexposure.plans.stages import cell_exposure, keep_result
 from airexposure.sources.tables import position_reports, sigmet_features
 
 DEFAULT_OPERATOR = "Skyvora Air"
@@ -36,11 +35,9 @@ def _grid_input(surface: DataFrame) -> DataFrame:
 
 def airline_exposure_surface(spark: SparkSession, data_dir: str, op: str = DEFAULT_OPERATOR,
                              output: str | None = None) -> DataFrame:
-    """One airline's per-cell exposure; with ``output``, one JSON-lines file of (cell, value)."""
+    """One airline's per-cell exposure; stored as one JSON-lines file of (cell, value)."""
     surface = _surface(spark, data_dir, op).select(*centres(), "p")
-    if output:
-        results.write_single_file(surface, output, "cell_value")
-    return surface
+    return keep_result(surface, data_dir, "airline_exposure_surface", "cell_value", output, single_file=True)
 
 
 def surface_extent(spark: SparkSession, data_dir: str, op: str = DEFAULT_OPERATOR) -> DataFrame:

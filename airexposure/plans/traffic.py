@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from airexposure.operators import positions as pos
 from airexposure.operators import traffic as tr
-from airexposure.plans.stages import traffic_counts, with_centres
-from airexposure.sources import results
+from airexposure.plans.stages import keep_result, traffic_counts, with_centres
 from airexposure.sources.tables import position_reports
 
 
@@ -64,11 +63,9 @@ def cell_airline_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def airline_share_by_cell(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """P(op|cell); with ``output``, also written as nested-pair JSON lines."""
+    """P(op|cell); also stored as nested-pair JSON lines."""
     shares = with_centres(tr.airline_share(traffic_counts(position_reports(spark, data_dir))), "op", "p")
-    if output:
-        results.write_result(shares, output, "cell_op_value")
-    return shares
+    return keep_result(shares, data_dir, "airline_share_by_cell", "cell_op_value", output)
 
 
 def cell_given_airline(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,21 +74,17 @@ def cell_given_airline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def traffic_density_by_cell(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Reports per cell and P(cell); with ``output``, also written as nested pairs."""
+    """Reports per cell and P(cell); also stored as nested pairs."""
     counts = tr.cell_counts(pos.clean_reports_with_operator(position_reports(spark, data_dir)))
     density = with_centres(tr.traffic_density(counts), "n", "p")
-    if output:
-        results.write_result(density, output, "cell_count_value")
-    return density
+    return keep_result(density, data_dir, "traffic_density_by_cell", "cell_count_value", output)
 
 
 def dominant_airline_by_cell(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The airline with the largest share of each cell (smallest name on a tie)."""
     shares = tr.airline_share(traffic_counts(position_reports(spark, data_dir)))
     best = with_centres(tr.dominant(shares), "op", "p")
-    if output:
-        results.write_result(best, output, "cell_op_pair")
-    return best
+    return keep_result(best, data_dir, "dominant_airline_by_cell", "cell_op_pair", output)
 
 
 def approx_distinct_aircraft_by_cell(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,5 +93,16 @@ def approx_distinct_aircraft_by_cell(spark: SparkSession, data_dir: str) -> Data
 
 
 def cell_report_lists(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean reports of each 1-degree cell gathered into one sorted list."""
+    """Clean reports of each 1-degree cell as sorted lists, in ordered chunks."""
     return tr.cell_report_lists(pos.clean_reports(position_reports(spark, data_dir)))
+
+
+def report_cleaning_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reports of each archive by the first cleaning rule that removes them, to spot bad deliveries."""
+    reports = position_reports(spark, data_dir)
+    return reports.groupBy("archive", pos.cleaning_outcome().alias("reason")).agg(F.count(F.lit(1)).alias("n"))
+
+
+def airline_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every spelling of an airline's name with the most frequent one, to add up totals per airline."""
+    return tr.airline_spellings(position_reports(spark, data_dir))

@@ -61,12 +61,13 @@ SIGMET_FEATURE_SCHEMA = T.StructType([
     T.StructField("geometry", ADVISORY_GEOMETRY),
 ])
 
-# One GeoJSON document per day file, as fetched.
+# One GeoJSON document per day file, as fetched or with validity added.
 ADVISORY_FILE_SCHEMA = T.StructType([
     T.StructField("type", T.StringType()),
     T.StructField("features", T.ArrayType(T.StructType([
         T.StructField("type", T.StringType()),
-        T.StructField("properties", ADVISORY_PROPERTIES),
+        T.StructField("properties", T.StructType(ADVISORY_PROPERTIES.fields + [
+            T.StructField("v_from", T.LongType()), T.StructField("v_to", T.LongType())])),
         T.StructField("geometry", ADVISORY_GEOMETRY),
     ]))),
 ])

@@ -43,6 +43,16 @@ def _field_ok(v: Column, f: T.StructField) -> Column:
     return absent | ok
 
 
+def one_json_value(text: Column) -> Column:
+    """The text as a VARIANT when it is exactly one JSON value, else null.
+
+    The parser stops after the first value; in brackets, whatever follows it is seen as well.
+    """
+    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    alone = F.try_variant_get(listed, "$[1]", "variant").isNull()
+    return F.when(alone, F.try_variant_get(listed, "$[0]", "variant"))
+
+
 def parse_report_lines(lines: DataFrame) -> DataFrame:
     """Classify each line and type its fields.
 
@@ -50,10 +60,7 @@ def parse_report_lines(lines: DataFrame) -> DataFrame:
     the report columns (archive and member come from the line's row).
     """
     blank = F.coalesce(F.col("line"), F.lit("")).rlike(r"^\s*$")
-    # The parser stops after the first value.  In brackets, whatever follows it is seen as well.
-    listed = F.try_parse_json(F.concat(F.lit("["), F.col("line"), F.lit("]")))
-    alone = F.try_variant_get(listed, "$[1]", "variant").isNull()
-    staged = lines.withColumn("_v", F.when(alone, F.try_variant_get(listed, "$[0]", "variant")))
+    staged = lines.withColumn("_v", one_json_value(F.col("line")))
     v = F.col("_v")
     is_object = F.coalesce(F.schema_of_variant(v).startswith("OBJECT<"), F.lit(False))
     id_ok = _kind(v, "Id").isin(*_INTEGER)

@@ -9,6 +9,16 @@ from airexposure.streaming import jobs as streams
 from tests.frames import assert_same_rows, duck, rows_of_duckdb, rows_of_spark
 
 JOBS = {
+    "report_cleaning_losses": traffic.report_cleaning_losses,
+    "airline_spellings": traffic.airline_spellings,
+    "exposure_rank_by_cell": exposure.exposure_rank_by_cell,
+    "exposure_check_by_airline": exposure.exposure_check_by_airline,
+    "encounter_counts_by_airline_month": encounters.encounter_counts_by_airline_month,
+    "flights_through_weather": encounters.flights_through_weather,
+    "advisory_hours_by_hazard": weather.advisory_hours_by_hazard,
+    "weather_episodes_by_cell": weather.weather_episodes_by_cell,
+    "traffic_under_weather_by_cell": weather.traffic_under_weather_by_cell,
+    "advisory_day_files": advisories.advisory_day_files,
     "airline_share_by_cell": traffic.airline_share_by_cell,
     "traffic_density_by_cell": traffic.traffic_density_by_cell,
     "dominant_airline_by_cell": traffic.dominant_airline_by_cell,
