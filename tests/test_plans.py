@@ -21,7 +21,7 @@ def formatted_plan(df) -> str:
 
 def test_report_scans_are_pruned_and_filtered(spark):
     data_dir = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
-    plan = formatted_plan(exposure.exposure_by_airline(spark, data_dir))
+    plan = formatted_plan(exposure.exposure_factors(spark, data_dir))
     schemas = re.findall(r"ReadSchema: struct<([^>]*)>", plan)
     report_scans = [s for s in schemas if "GAlt" in s]
     assert report_scans, plan
