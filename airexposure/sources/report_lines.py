@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from airexposure.operators.common import fence
 from airexposure.schemas import REPORT_COLUMNS, REPORT_FIELDS
 
 # JSON kinds accepted per Spark type of a report field, as VARIANT type names.
@@ -60,7 +61,7 @@ def parse_report_lines(lines: DataFrame) -> DataFrame:
     the report columns (archive and member come from the line's row).
     """
     blank = F.coalesce(F.col("line"), F.lit("")).rlike(r"^\s*$")
-    staged = lines.withColumn("_v", one_json_value(F.col("line")))
+    staged = fence(lines.withColumn("_v", one_json_value(F.col("line"))), ["_v"])
     v = F.col("_v")
     is_object = F.coalesce(F.schema_of_variant(v).startswith("OBJECT<"), F.lit(False))
     id_ok = _kind(v, "Id").isin(*_INTEGER)
@@ -73,7 +74,7 @@ def parse_report_lines(lines: DataFrame) -> DataFrame:
               .otherwise(F.lit("invalid")))
     typed = {f.name: F.when(F.col("status") == "valid", F.variant_get(v, f"$.{f.name}", f.dataType.simpleString()))
              for f in REPORT_FIELDS}
-    return staged.withColumn("status", status).withColumns(typed).drop("_v")
+    return fence(staged.withColumn("status", status), ["status"]).withColumns(typed).drop("_v")
 
 
 def valid_reports(parsed: DataFrame) -> DataFrame:
