@@ -10,8 +10,8 @@ then the exact even-odd ring test (cheap tests first).
 The advisory index is bounded by the advisory table, not by traffic.  It is
 broadcast when its row count is under a limit that is checked before
 planning; beyond it both sides are shuffled on the join key, where adaptive
-execution splits hot (cell, bucket) partitions and an optional salt spreads
-a single hot key over several tasks.  The exact ring test runs only on
+execution splits hot (cell, bucket) partitions and a salt spreads a single
+hot key over several tasks.  The exact ring test runs only on
 pairs that passed the time and altitude bounds, against a per-advisory
 table of ring edges, so the index itself stays narrow.
 """
@@ -22,7 +22,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airexposure.functions.geometry import inside_ring
-from airexposure.functions.grid import CELL_KEYS, CELL_SIZE, centres, with_cell
+from airexposure.functions.grid import CELL_KEYS, CELL_SIZE, cell_centre, centres, with_cell
+from airexposure.operators.common import materialize, spread
 from airexposure.operators.cover import bbox_cells, cell_cover, with_bounds
 
 HOUR_MS = 3_600_000
@@ -33,9 +34,12 @@ DEFAULT_BUCKET_MS = DAY_MS
 # broadcast stays under about 200 MB; the real index is usually well under
 # its bound, which counts whole boxes rather than covered cells.
 DEFAULT_BROADCAST_ROWS = 2_000_000
-# Advisory rows up to which the table of ring edges is broadcast; a row
-# carries its edges (about 600 bytes for a ten-vertex ring), so about 60 MB.
-DEFAULT_BROADCAST_RINGS = 100_000
+# Vertices up to which the table of ring edges is broadcast; an edge takes
+# about 60 bytes, so about 60 MB.
+DEFAULT_BROADCAST_VERTICES = 1_000_000
+# Tasks over which the reports of one hot key are spread when both sides are
+# shuffled; the advisory side is repeated as many times.
+DEFAULT_SALT = 8
 
 REPORT_PAYLOAD = ["Id", "PosTime", "Lat", "Long", "GAlt", "Op", "archive"]
 PAIR_COLUMNS = ["Id", "PosTime", "Lat", "Long", "GAlt", "op", "cell_lat", "cell_lon",
@@ -88,7 +92,7 @@ def advisory_index(advisories: DataFrame, mode: str = "cover", inclusive: bool =
 
 def index_bounds(advisories: DataFrame, bucket_ms: int = DEFAULT_BUCKET_MS,
                  size: float = CELL_SIZE) -> tuple[int, int]:
-    """(upper bound of :func:`advisory_index` rows, number of live advisory rows).
+    """(upper bound of :func:`advisory_index` rows, number of ring vertices).
 
     The bound is box cells times buckets per advisory, computed from the
     rings' bounds with one small aggregate, so the broadcast decision never
@@ -99,8 +103,14 @@ def index_bounds(advisories: DataFrame, bucket_ms: int = DEFAULT_BUCKET_MS,
     cells = ((F.col("max_lat_idx") - F.col("min_lat_idx") + 1)
              * (F.col("max_lon_idx") - F.col("min_lon_idx") + 1))
     row = b.agg(F.sum(cells * (last - first + 1)).alias("bound"),
-                F.count(F.lit(1)).alias("rings")).first()
-    return int(row["bound"] or 0), int(row["rings"] or 0)
+                F.sum("n_vertices").alias("vertices")).first()
+    return int(row["bound"] or 0), int(row["vertices"] or 0)
+
+
+def _salted(reports: DataFrame, index: DataFrame, salt: int) -> tuple[DataFrame, DataFrame]:
+    """Both sides with a ``salt`` to join on: each report has one, each index row all."""
+    return (reports.withColumn("salt", F.pmod(F.xxhash64("Id", "PosTime", "Lat", "Long"), F.lit(salt))),
+            index.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salt - 1)))))
 
 
 def keyed_reports(reports: DataFrame, bucket_ms: int = DEFAULT_BUCKET_MS,
@@ -113,7 +123,7 @@ def keyed_reports(reports: DataFrame, bucket_ms: int = DEFAULT_BUCKET_MS,
 def encounter_pairs(reports: DataFrame, advisories: DataFrame, mode: str = "cover",
                     inclusive: bool = False, bucket_ms: int = DEFAULT_BUCKET_MS,
                     broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
-                    broadcast_rings: int = DEFAULT_BROADCAST_RINGS, salt: int = 1,
+                    broadcast_vertices: int = DEFAULT_BROADCAST_VERTICES, salt: int = DEFAULT_SALT,
                     size: float = CELL_SIZE, extra_keys: tuple[str, ...] = (),
                     carry_report: tuple[str, ...] = (), carry_advisory: tuple[str, ...] = ()) -> DataFrame:
     """Pairs of clean timed reports and encounter advisories.
@@ -129,19 +139,17 @@ def encounter_pairs(reports: DataFrame, advisories: DataFrame, mode: str = "cove
     altitude residual; (2) the surviving pairs join the ring edges of their
     advisory and keep those inside the ring.  Both small sides are
     broadcast when their size bounds allow, so the reports are never
-    shuffled; otherwise the join shuffles on its keys, optionally salted.
+    shuffled; otherwise the join shuffles on its salted keys.
     """
     adv = with_ring_key(advisories)
     index = advisory_index(adv, mode, inclusive, bucket_ms, size, extra_keys, carry_advisory)
     left = keyed_reports(reports, bucket_ms, size, (*extra_keys, *carry_report))
     keys = [*CELL_KEYS, "bucket", *extra_keys]
-    index_rows, ring_rows = index_bounds(adv, bucket_ms, size)
-    small = index_rows <= broadcast_rows
-    if small:
+    index_rows, vertices = index_bounds(adv, bucket_ms, size)
+    if index_rows <= broadcast_rows:
         index = F.broadcast(index)
-    elif salt > 1:
-        index = index.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salt - 1))))
-        left = left.withColumn("salt", F.pmod(F.xxhash64("Id", "PosTime", "Lat", "Long"), F.lit(salt)))
+    else:
+        left, index = _salted(left, index, salt)
         keys.append("salt")
     r, a = left.alias("r"), index.alias("a")
     cond = [F.col(f"r.{k}") == F.col(f"a.{k}") for k in keys]
@@ -157,7 +165,7 @@ def encounter_pairs(reports: DataFrame, advisories: DataFrame, mode: str = "cove
     if mode != "coarse":
         rings = (with_bounds(_live(adv), size).select(*RING_KEY, "edges")
                  .dropDuplicates(RING_KEY))
-        if ring_rows <= broadcast_rings:
+        if vertices <= broadcast_vertices:
             rings = F.broadcast(rings)
         pairs = (pairs.join(rings, RING_KEY)
                  .where(inside_ring(F.col("Lat"), F.col("Long"), F.col("edges")))
@@ -182,21 +190,45 @@ def candidate_pair_counts(reports: DataFrame, advisories: DataFrame,
     return (rep.join(cov, CELL_KEYS).select(*CELL_KEYS, (F.col("nr") * F.col("nc")).alias("pairs")))
 
 
-def reports_in_rings(reports: DataFrame, rings: DataFrame, size: float = CELL_SIZE) -> DataFrame:
+def outline_cells(outlines: DataFrame, size: float = CELL_SIZE) -> DataFrame:
+    """(outline, cell, edges) for the cells in which points can lie inside an outline.
+
+    Where no edge comes near a cell, all its points share one answer: such a
+    cell is kept when it lies inside, without edges.  Other cells carry the
+    edges that can count for one of their points.
+    """
+    near = F.lit(1e-6)  # degrees, more than any rounding
+    south, west = F.col("lat_idx") * F.lit(size) - near, F.col("lon_idx") * F.lit(size) - near
+    north, east = south + F.lit(size) + 2 * near, west + F.lit(size) + 2 * near
+
+    def can_count(e):
+        return (e["lon_lo"] <= east) & (e["lon_hi"] >= west) & (e["lat_hi"] >= south)
+
+    crossed = F.exists("edges", lambda e: can_count(e) & (F.least(e["lat1"], e["lat2"]) <= north))
+    centre = cell_centre(F.col("lat_idx"), size), cell_centre(F.col("lon_idx"), size)
+    return (bbox_cells(outlines, size).withColumn("crossed", crossed)
+            .where(F.col("crossed") | inside_ring(*centre, F.col("edges")))
+            .select("outline", *CELL_KEYS, F.when(F.col("crossed"), F.filter("edges", can_count)).alias("edges")))
+
+
+def reports_in_rings(reports: DataFrame, rings: DataFrame, size: float = CELL_SIZE,
+                     salt: int = DEFAULT_SALT) -> DataFrame:
     """For each ring row, the number of reports inside it (0 when none).
 
-    Rows that are exact repeats have equal counts, so containment is tested
-    once per distinct (file_name, feature_no, coordinates) and joined back
-    to every ring row.
+    Each distinct outline is counted once.  Cells wholly inside it add their
+    report count; single reports are tested only in the cells along its edges.
     """
-    distinct_rings = rings.select("file_name", "feature_no", "coordinates", "ring").dropDuplicates(
-        ["file_name", "feature_no", "coordinates"])
-    index = bbox_cells(distinct_rings, size).select(
-        "file_name", "feature_no", "coordinates", *CELL_KEYS, "edges")
-    pts = with_cell(reports.select("Lat", "Long"), size=size)
-    hits = (pts.alias("r").join(index.alias("a"), [*CELL_KEYS])
-            .where(inside_ring(F.col("r.Lat"), F.col("r.Long"), F.col("a.edges")))
-            .groupBy("file_name", "feature_no", "coordinates").agg(F.count(F.lit(1)).alias("reports")))
-    return (rings.join(hits, ["file_name", "feature_no", "coordinates"], "left")
+    named = rings.withColumn("outline", F.sha2("coordinates", 256))
+    outlines = spread(named.select("outline", "ring"), ["outline"]).dropDuplicates(["outline"])
+    cells = materialize(outline_cells(outlines, size))
+    points = with_cell(reports.select("Id", "PosTime", "Lat", "Long"), size=size)
+    per_cell = points.groupBy(*CELL_KEYS).agg(F.count(F.lit(1)).alias("n"))
+    whole = cells.where(F.col("edges").isNull()).join(per_cell, CELL_KEYS).select("outline", "n")
+    single, along = _salted(points, cells.where(F.col("edges").isNotNull()), salt)
+    tested = (single.join(along, [*CELL_KEYS, "salt"])
+              .where(inside_ring(F.col("Lat"), F.col("Long"), F.col("edges")))
+              .groupBy("outline").agg(F.count(F.lit(1)).alias("n")))
+    hits = whole.unionByName(tested).groupBy("outline").agg(F.sum("n").alias("reports"))
+    return (named.join(hits, "outline", "left")
             .select("file_name", "feature_no",
                     F.coalesce(F.col("reports"), F.lit(0)).cast("bigint").alias("reports")))

@@ -681,4 +681,5 @@ BY_JOB = {
     "upsert_daily_cell_airline_counts": UPSERT_DAILY_CELL_AIRLINE_COUNTS,
     "refresh_exposure_after_new_days": REFRESH_EXPOSURE_AFTER_NEW_DAYS,
     "read_saved_results": AIRLINE_SHARE_BY_CELL,
+    "map_surface_file": AIRLINE_EXPOSURE_SURFACE,
 }

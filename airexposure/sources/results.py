@@ -104,6 +104,16 @@ def write_single_file(df: DataFrame, path: str, layout: str | None = None) -> No
     out.repartition(1).write.mode("overwrite").json(path)
 
 
+def write_array_file(df: DataFrame, path: str, layout: str) -> None:
+    """Write one file that holds a single JSON array of nested-pair records.
+
+    The whole array is one value of one task, so use it only for results
+    bounded by the grid, such as one airline's surface.
+    """
+    records = F.sort_array(F.collect_list(F.struct("_1", "_2")))
+    to_nested(df, layout).agg(F.to_json(records).alias("value")).write.mode("overwrite").text(path)
+
+
 def read_result(spark: SparkSession, path: str, layout: str | None = None,
                 schema: T.StructType | None = None) -> DataFrame:
     """Read JSON lines written by :func:`write_result`, flattened for a layout."""

@@ -79,7 +79,7 @@ def test_shuffled_and_salted_encounter_join_equals_the_broadcast_join(spark):
     reports = pos.clean_reports_timed(position_reports(spark, data_dir))
     advisories = encounter_advisories(weather_advisories(sigmet_features(spark, data_dir)))
     broadcast = enc.encounter_pairs(reports, advisories)
-    shuffled = enc.encounter_pairs(reports, advisories, broadcast_rows=0, broadcast_rings=0, salt=3)
+    shuffled = enc.encounter_pairs(reports, advisories, broadcast_rows=0, broadcast_vertices=0, salt=3)
     assert rows_of_spark(shuffled.select(*enc.PAIR_COLUMNS)) == rows_of_spark(broadcast.select(*enc.PAIR_COLUMNS))
 
 

@@ -92,6 +92,7 @@ JOBS = {
     "upsert_daily_cell_airline_counts": ingest.upsert_daily_cell_airline_counts,
     "refresh_exposure_after_new_days": refresh.refresh_exposure_after_new_days,
     "read_saved_results": saved.read_saved_results,
+    "map_surface_file": saved.map_surface_file,
 }
 
 
