@@ -121,6 +121,23 @@ def test_licenses(spark):
     assert found[3]["notices"] == ["Apache-2.0", "MIT"] and found[4]["notices"] == []
 
 
+def test_ordinary_license_files(spark):
+    folder = "/usr/share/common-licenses"
+    names = {"Apache-2.0": "Apache-2.0", "BSD": "BSD-3-Clause", "CC0-1.0": "CC0-1.0", "GPL-2": "GPL-2.0", "GPL-3": "GPL-3.0",
+             "LGPL-2.1": "LGPL-2.1", "LGPL-3": "LGPL-3.0", "MPL-2.0": "MPL-2.0"}
+    rows = [(name, open(f"{folder}/{file}", encoding="utf-8").read()) for file, name in names.items() if os.path.exists(f"{folder}/{file}")]
+    known = open(license_scan.KNOWN_TEXTS, encoding="utf-8").read().split("=== ")
+    mit, bsd = (next(part for part in known if part.startswith(name)).split("\n", 1)[1] for name in ("MIT", "BSD-3-Clause"))
+    rows += [("MIT", "MIT License\n\nCopyright (c) 2020 Some One\n\n" + mit), ("MIT", "The MIT License (MIT)\n\nCopyright Some One\n\n" + mit),
+             ("BSD-3-Clause", "BSD 3-Clause License\n\n" + bsd.replace("the University", "Some One").replace("THE REGENTS", "THE COPYRIGHT HOLDERS"))]
+    notices = [("Apache-2.0", '# Licensed under the Apache License, Version 2.0 (the "License");\n# you may not use this file except in compliance'),
+               ("GPL-3.0", " * it under the terms of the GNU General Public License as published by\n * the Free Software Foundation, either version 3 of the License, or\n")]
+    texts = [text for _, text in rows + notices]
+    found = by_id(license_scan.scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), license_scan.known_licenses(spark)))
+    assert [found[k]["license"] for k in range(len(rows))] == [name for name, _ in rows]
+    assert [found[len(rows) + k]["notices"] for k in range(2)] == [[name] for name, _ in notices]
+
+
 def test_packing(docs, texts, empty):
     file, window = tokenizer_file("byte_bpe_50k.json"), 64
     tokenizer = Tokenizer.from_file(file)
