@@ -1,31 +1,27 @@
 """Deciding which web pages to keep from their URLs alone.
 
 Rules on host and path decide first.  For all other URLs, names written together ("cheappills") are
-split into words: a unigram model, counted over all URLs, gives the likeliest split by the Viterbi
+split into words: a unigram model, counted over all sites, gives the likeliest split by the Viterbi
 algorithm.  A multinomial naive Bayes over the words of host and path then decides.  It is trained on
 all URLs, taking those with a word of a short list as unwanted, and so learns the words that come
-with them.
+with them.  The counts of all names and words stay in tables, so rare words have their weight too.
 """
 
 from __future__ import annotations
 
-import re
-from dataclasses import dataclass, field
 from math import log
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from airexposure.llm.frames import checkpointed
+
 # (verdict, host, path): a rule holds for its host and subdomains, where the path starts with its path.
 RULES = [("block", "net", "/"), ("allow", "example.net", "/en/"), ("block", "example.com", "/de/"), ("allow", "org", "/fr/")]
 # Words of hosts and paths that mark unwanted pages to learn from.
 UNWANTED = ["adult", "ads", "bets", "betting", "casino", "escort", "pills", "poker", "porn", "spam", "viagra", "xxx"]
-VOCABULARY = 100_000  # most frequent words that a model keeps; rarer ones count as unknown
 LONGEST_WORD = 24
-KEPT_NAMES = 200_000  # split names a worker keeps
-
-names_of = re.compile(r"[^\W\d_]+").findall
 
 
 def address(url: Column) -> tuple[Column, Column]:
@@ -44,77 +40,75 @@ def fitting_rule(rules: list[tuple[str, str, str]]) -> Column:
     return F.coalesce(*found, F.lit(None).cast("struct<rule:string,verdict:string>"))
 
 
-@dataclass
-class Splitter:
-    """The likeliest split of names into words, by their counts."""
-
-    counts: dict[str, int]
-    known: dict[str, list[str]] = field(default_factory=dict)
-
-    def __getstate__(self) -> dict:
-        return {"counts": self.counts, "known": {}}
-
-    def __post_init__(self) -> None:
-        self.total = sum(self.counts.values()) + 1
-
-    def __setstate__(self, state: dict) -> None:
-        self.__dict__.update(state)
-        self.__post_init__()
-
-    def cost(self, word: str) -> float:
-        """Bits of a word; an unknown one costs more with each letter."""
-        count = self.counts.get(word)
-        return log(self.total / count) if count else log(self.total) + 2.5 * len(word)
-
-    def split(self, name: str) -> list[str]:
-        best, last = [0.0], [0]
-        for end in range(1, len(name) + 1):
-            options = ((best[start] + self.cost(name[start:end]), start) for start in range(max(0, end - LONGEST_WORD), end))
-            cost, start = min(options)
-            best.append(cost)
-            last.append(start)
-        words, end = [], len(name)
-        while end:
-            words.append(name[last[end]:end])
-            end = last[end]
-        return words[::-1]
-
-    def words(self, host: str, path: str) -> list[str]:
-        out = []
-        for name in names_of(f"{host} {path}".lower()):
-            if name not in self.known:
-                if len(self.known) >= KEPT_NAMES:
-                    self.known.clear()
-                self.known[name] = self.split(name)
-            out += self.known[name]
-        return out
-
-
-def split_words(pages: DataFrame) -> DataFrame:
-    """``pages`` (with host and path) and ``words``, by a model of the names of all URLs."""
-    names = pages.select(F.explode(F.split(F.lower(F.concat_ws(" ", "host", "path")), r"[^\p{L}]+")).alias("name"))
-    counts = (names.where((F.length("name") > 1) & (F.length("name") <= LONGEST_WORD)).groupBy("name").count()
-              .where("count > 1")  # a name seen once may itself be several words
-              .orderBy(F.desc("count"), "name").limit(VOCABULARY).collect())
-    splitter = pages.sparkSession.sparkContext.broadcast(Splitter({row["name"]: row["count"] for row in counts}))
-
-    @F.pandas_udf("array<string>")
-    def words(host: pd.Series, path: pd.Series) -> pd.Series:
-        return pd.Series([splitter.value.words(h, p) for h, p in zip(host, path)])
-
-    return pages.withColumn("words", words("host", "path"))
+def split(name: str, counts: dict[str, int], total: int) -> list[str]:
+    """The likeliest split of a name into words, by the number of sites that have each.
 
+    One site is the name's own and doesn't count for the name as a whole, else each name would be a word.
+    """
+    def cost(word: str) -> float:
+        count = counts.get(word, 0) - (word == name)
+        return log(total / count) if count > 0 else log(total) + 2.5 * len(word)  # unknown: more with each letter
+
+    best, last = [0.0], [0]
+    for end in range(1, len(name) + 1):
+        least, start = min((best[start] + cost(name[start:end]), start) for start in range(max(0, end - LONGEST_WORD), end))
+        best.append(least)
+        last.append(start)
+    parts, end = [], len(name)
+    while end:
+        parts.append(name[last[end]:end])
+        end = last[end]
+    if len(parts) == 1:
+        return parts
+    return [word for part in reversed(parts) for word in split(part, counts, total)]  # a part may be a joined name itself
+
+
+def split_names(listed: DataFrame) -> DataFrame:
+    """(name, words) of the different names in ``listed`` (host, name)."""
+    # Subdomains of a site named so are one site; a top-level domain is on as many sites as it has hosts.
+    at = F.instr("host", F.col("name"))
+    own = (at > 0) & ~F.endswith("host", F.concat(F.lit("."), "name"))
+    site = F.when(own, F.expr("substring(host, instr(host, name))")).otherwise(F.col("host"))
+    counts = checkpointed(listed.select("name", site.alias("site")).distinct().groupBy("name").agg(F.count("*").alias("sites")))
+    total = (counts.agg(F.sum("sites")).first()[0] or 0) + 1
+    parts = F.expr(f"""array_distinct(flatten(transform(sequence(1, length(name) - 1), i ->
+        transform(sequence(2, least({LONGEST_WORD}, length(name) - i + 1)), n -> substring(name, i, n)))))""")
+    held = (counts.where("length(name) > 1").select("name", F.explode(parts).alias("part"))
+            .join(counts.select(F.col("name").alias("part"), "sites"), "part")
+            .groupBy("name").agg(F.collect_list("part").alias("parts"), F.collect_list("sites").alias("sites")))
 
-def train_bayes(pages: DataFrame) -> tuple[dict[str, float], float]:
-    """Each word's weight for "unwanted", and the weight of an empty URL, from all ``pages``."""
-    marked = pages.select("words", F.arrays_overlap("words", F.array(*map(F.lit, UNWANTED))).cast("long").alias("bad"))
-    total = marked.agg(F.count("*").alias("n"), F.coalesce(F.sum("bad"), F.lit(0)).alias("bad"), F.coalesce(F.sum(F.size("words")), F.lit(0)).alias("words"),
-                       F.coalesce(F.sum(F.size("words") * F.col("bad")), F.lit(0)).alias("bad_words")).first()
-    rows = (marked.select(F.explode("words").alias("word"), "bad").groupBy("word").agg(F.count("*").alias("n"), F.sum("bad").alias("bad"))
-            .orderBy(F.desc("n"), "word").limit(VOCABULARY).collect())
-    bad_size, good_size = total["bad_words"] + len(rows) + 1, total["words"] - total["bad_words"] + len(rows) + 1
-    weights = {row["word"]: log((row["bad"] + 1) / bad_size) - log((row["n"] - row["bad"] + 1) / good_size) for row in rows}
-    return weights, log((total["bad"] + 1) / (total["n"] - total["bad"] + 1))
+    @F.pandas_udf("array<string>")
+    def words(name: pd.Series, parts: pd.Series, sites: pd.Series) -> pd.Series:
+        return pd.Series([split(n, {} if p is None else dict(zip(p, c)), total) for n, p, c in zip(name, parts, sites)])
+
+    return counts.select("name").join(held, "name", "left").select("name", words("name", "parts", "sites").alias("words"))
+
+
+def address_scores(pages: DataFrame) -> DataFrame:
+    """(host, path, score) of the different addresses of ``pages``, by a naive Bayes trained on all pages."""
+    addresses = checkpointed(pages.groupBy("host", "path").agg(F.count("*").alias("n")).withColumn("address", F.monotonically_increasing_id()))
+    names = F.filter(F.split(F.lower(F.concat_ws(" ", "host", "path")), r"[^\p{L}]+"), lambda name: name != "")
+    listed = addresses.select("address", "host", "n", F.explode(names).alias("name"))
+    words = checkpointed(split_names(listed))
+
+    unwanted = words.where(F.arrays_overlap("words", F.array(*map(F.lit, UNWANTED)))).select("name")
+    bad = checkpointed(listed.join(unwanted, "name", "left_semi").select("address").distinct().withColumn("bad", F.lit(1)))
+    flagged = listed.join(bad, "address", "left").select("name", "n", (F.col("n") * F.coalesce("bad", F.lit(0))).alias("bad"))
+    by_name = flagged.groupBy("name").agg(F.sum("n").alias("n"), F.sum("bad").alias("bad"))
+    counts = checkpointed(by_name.join(words, "name").select(F.explode("words").alias("word"), "n", "bad")
+                          .groupBy("word").agg(F.sum("n").alias("n"), F.sum("bad").alias("bad")))
+    size, n_words, bad_words = counts.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0)), F.coalesce(F.sum("bad"), F.lit(0))).first()
+    n_pages = addresses.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    n_bad = addresses.join(bad, "address", "left_semi").agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+
+    weight = F.log((F.col("bad") + 1) / (bad_words + size + 1)) - F.log((F.col("n") - F.col("bad") + 1) / (n_words - bad_words + size + 1))
+    weights = checkpointed(words.select("name", F.explode("words").alias("word")).join(counts.select("word", weight.alias("weight")), "word")
+                           .groupBy("name").agg(F.sum("weight").alias("weight")))
+    sums = listed.select("address", "name").join(weights, "name").groupBy("address").agg(F.sum("weight").alias("weight"))
+    prior = log((n_bad + 1) / (n_pages - n_bad + 1))
+    # Rounded, as the order of summing varies.
+    score = F.round(F.lit(prior) + F.coalesce("weight", F.lit(0.0)), 9)
+    return checkpointed(addresses.join(sums, "address", "left").select("host", "path", score.alias("score")))
 
 
 def judge_urls(pages: DataFrame, rules: list[tuple[str, str, str]] = RULES) -> DataFrame:
@@ -125,16 +119,9 @@ def judge_urls(pages: DataFrame, rules: list[tuple[str, str, str]] = RULES) -> D
     without ``://`` have an empty host and path; they are judged by how common unwanted pages are.
     """
     host, path = address(F.col("url"))
-    found = split_words(pages.select("page_id", F.coalesce(F.col("url").cast("string"), F.lit("")).alias("url"))
-                        .select("page_id", host.alias("host"), path.alias("path")))
-    weights, prior = train_bayes(found)
-    model = pages.sparkSession.sparkContext.broadcast(weights)
-
-    @F.pandas_udf("double")
-    def score(words: pd.Series) -> pd.Series:
-        return words.map(lambda row: prior + sum(model.value.get(word, 0.0) for word in row)).astype(float)
-
-    judged = found.withColumn("found", fitting_rule(rules)).withColumn("score", score("words"))
+    found = (pages.select("page_id", F.coalesce(F.col("url").cast("string"), F.lit("")).alias("url"))
+             .select("page_id", host.alias("host"), path.alias("path")))
+    judged = found.join(address_scores(found), ["host", "path"]).withColumn("found", fitting_rule(rules))
     by_score = F.when(F.col("score") > 0, "block").otherwise("allow")
     return judged.select("page_id", "host", "path", F.col("found.rule").alias("rule"),
                          F.coalesce("found.verdict", by_score).alias("verdict"), "score")

@@ -173,6 +173,16 @@ def test_urls(spark, empty):
     assert url_filter.judge_urls(pages.where("false")).count() == 0
 
 
+def test_joined_host_with_many_pages(spark):
+    urls = [f"http://{sub}cheapcasino.example.com/p/{k}" for k in range(3000) for sub in ("", "www.")]
+    urls += [f"http://{word}-{k % 7}.site{chr(97 + k)}.org/" for k in range(20) for word in ("cheap", "casino", "news", "garden")] * 3
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    listed = pages.select(url_filter.address(F.col("url"))[0].alias("host")).select("host", F.explode(F.split("host", "[^a-z]+")).alias("name")).where("name != ''")
+    words = {row["name"]: row["words"] for row in url_filter.split_names(listed).collect()}
+    assert words["cheapcasino"] == ["cheap", "casino"] and words["garden"] == ["garden"]
+    assert url_filter.judge_urls(pages, []).where("host like '%cheapcasino%' and verdict = 'allow'").count() == 0
+
+
 def test_toxicity_learns_unseen_endings():
     endings = ["ing", "ed", "ly", "ous", "ment", "er"]
     texts = [prose(40) + (f" vile{endings[k % 5]} " if k % 2 else " ") + prose(40) for k in range(200)]
