@@ -183,6 +183,16 @@ def test_joined_host_with_many_pages(spark):
     assert url_filter.judge_urls(pages, []).where("host like '%cheapcasino%' and verdict = 'allow'").count() == 0
 
 
+def test_rare_words_have_weights(spark):
+    # Made-up addresses: 110,000 more frequent words, and a rare one that comes only with an unwanted word.
+    letters = "translate(lpad(cast({} as string), 6, '0'), '0123456789', 'qxzjkvwyhg')"
+    common = spark.range(110_000).selectExpr(f"concat('http://n.org/', {letters.format('id')}) as url").withColumn("url", F.explode(F.array_repeat("url", 4)))
+    rare = spark.createDataFrame([("http://a.org/casino/zebra",), ("http://b.org/casino/zebra",), ("http://c.org/zebra",), ("http://c.org/",)], "url string")
+    pages = common.unionByName(rare).withColumn("page_id", F.monotonically_increasing_id())
+    score = {row["host"] + row["path"]: row["score"] for row in url_filter.judge_urls(pages, []).where("host = 'c.org'").collect()}
+    assert score["c.org/zebra"] > score["c.org/"] + 1
+
+
 def test_toxicity_learns_unseen_endings():
     endings = ["ing", "ed", "ly", "ous", "ment", "er"]
     texts = [prose(40) + (f" vile{endings[k % 5]} " if k % 2 else " ") + prose(40) for k in range(200)]
