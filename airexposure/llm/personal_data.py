@@ -39,10 +39,11 @@ _digit = "(?:" + "|".join(DIGIT_WORDS) + ")"
 DISGUISE = re.compile(
     r"(?P<at>\s?[(\[{<]\s?at\s?[)\]}>]\s?| at (?=[\w-]+ dot \w))"
     r"|(?P<dot>\s?[(\[{<]\s?dot\s?[)\]}>]\s?| dot (?=\w))"
-    rf"|(?P<digits>\b{_digit}(?:[ -]{_digit})+\b)"
+    rf"|(?P<digits>\b{_digit}(?:[ -]{_digit})+\b"
+    # A single one counts next to a digit or a dot, be they spelled or not.
+    rf"|(?<=[0-9.])\b{_digit}\b|(?<=[0-9.)\]}}>][ -])\b{_digit}\b|(?<=\bdot ){_digit}\b"
+    rf"|\b{_digit}\b(?=[ -]?[0-9]|\.[0-9]|\.{_digit}\b|\s?[(\[{{<]?\s?dot\b))"
     r"|(?P<char>[^\x00-\x7f\xc0-ɏ])", re.IGNORECASE)
-HINT = re.compile(r"[(\[{< ](?:at|dot)[)\]}> ]|[(\[{<] (?:at|dot)|" + _digit + "[ -]" + _digit
-                  + r"|[Ͱ-ԯ٠-٩۰-۹！-～]", re.IGNORECASE)
 
 
 def emails(text: str) -> list[Span]:
@@ -110,7 +111,8 @@ class Rewritten:
     @staticmethod
     def _plain(m: re.Match) -> str | None:
         if m.lastgroup == "digits":
-            return "".join(str(DIGIT_WORDS.index(word)) for word in re.split("[ -]", m.group().lower()))
+            words = m.group().casefold().replace("ı", "i").replace("\u0307", "")  # letters that the pattern takes for an s or i
+            return "".join(str(DIGIT_WORDS.index(word)) for word in re.split("[ -]", words))
         if m.lastgroup == "char":
             char = m.group()
             plain = LOOKALIKES.get(char) or unicodedata.normalize("NFKC", char)
@@ -139,16 +141,15 @@ def find(text: str) -> tuple[dict[str, list[Span]], dict[str, list[Span]]]:
     """
     plain = {kind: finder(text) for kind, finder in FINDERS.items()}
     disguised: dict[str, list[Span]] = {kind: [] for kind in KINDS}
-    if HINT.search(text):
-        rewritten = Rewritten(text)
-        if rewritten.changed:
-            taken = sorted(span for spans in plain.values() for span in spans)
-            ends = list(accumulate((end for _, end in taken), max))
-            for kind, finder in FINDERS.items():
-                for span in filter(None, map(rewritten.source, finder(rewritten.text))):
-                    before = bisect_right(taken, (span[1] - 1, len(text) + 1)) - 1
-                    if before < 0 or ends[before] <= span[0]:
-                        disguised[kind].append(span)
+    rewritten = Rewritten(text)
+    if rewritten.changed:
+        taken = sorted(span for spans in plain.values() for span in spans)
+        ends = list(accumulate((end for _, end in taken), max))
+        for kind, finder in FINDERS.items():
+            for span in filter(None, map(rewritten.source, finder(rewritten.text))):
+                before = bisect_right(taken, (span[1] - 1, len(text) + 1)) - 1
+                if before < 0 or ends[before] <= span[0]:
+                    disguised[kind].append(span)
     return plain, disguised
 
 

@@ -98,6 +98,13 @@ def test_personal_data():
     assert personal_data.mask_text("x a@b.cd y") == "x <EMAIL> y"
 
 
+@pytest.mark.parametrize("text, kind", [
+    ("𝐣𝐨@mail.example.com", "EMAIL"), ("jo﹫mail.example.com", "EMAIL"), ("१०.०.०.१", "IP"), ("10.0.zero.1", "IP"),
+    ("one nine two dot one six eight dot one dot one", "IP")])
+def test_each_disguise_counts_alone(text, kind):
+    assert personal_data.mask_text(f"x {text} y") == f"x <{kind}> y"
+
+
 def test_emails_equal_the_plain_pattern():
     pattern = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
     for _ in range(3000):
