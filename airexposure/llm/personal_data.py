@@ -137,7 +137,7 @@ class Rewritten:
 def find(text: str) -> tuple[dict[str, list[Span]], dict[str, list[Span]]]:
     """Spans by kind: the plain ones, and those found only behind disguises.
 
-    A disguised span that overlaps a plain one of any kind is left out: the plain one stays.
+    A disguised span is left out if a plain one of any kind covers it; both stay if they only overlap.
     """
     plain = {kind: finder(text) for kind, finder in FINDERS.items()}
     disguised: dict[str, list[Span]] = {kind: [] for kind in KINDS}
@@ -147,8 +147,8 @@ def find(text: str) -> tuple[dict[str, list[Span]], dict[str, list[Span]]]:
         ends = list(accumulate((end for _, end in taken), max))
         for kind, finder in FINDERS.items():
             for span in filter(None, map(rewritten.source, finder(rewritten.text))):
-                before = bisect_right(taken, (span[1] - 1, len(text) + 1)) - 1
-                if before < 0 or ends[before] <= span[0]:
+                before = bisect_right(taken, (span[0], len(text) + 1)) - 1
+                if before < 0 or ends[before] < span[1]:
                     disguised[kind].append(span)
     return plain, disguised
 

@@ -105,6 +105,11 @@ def test_each_disguise_counts_alone(text, kind):
     assert personal_data.mask_text(f"x {text} y") == f"x <{kind}> y"
 
 
+@pytest.mark.parametrize("text", ["mаria.lopez@example.com", "ana@mail.exаmple.com"])  # a Cyrillic letter in each
+def test_longer_disguised_spans_are_masked_whole(text):
+    assert personal_data.mask_text(f"x {text} y") == "x <EMAIL> y"
+
+
 def test_emails_equal_the_plain_pattern():
     pattern = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
     for _ in range(3000):
