@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airexposure.llm.frames import checkpointed, with_text, without_rows
+from airexposure.llm.frames import checkpointed, with_text, without_texts
 
 BLOCK = 32_768  # bytes
 DOCUMENT = ["doc_id", "text_sha256", "n_bytes"]
@@ -80,8 +80,8 @@ def find_copies(docs: DataFrame) -> DataFrame:
 
 
 def drop_copies(docs: DataFrame) -> DataFrame:
-    """``docs`` with one document of each group of identical texts; all columns stay.
+    """``docs`` with one row of each group of identical texts; all columns stay.
 
-    Rows that share a doc_id stay or go together.
+    Rows that share a doc_id but not the text are decided on separately.
     """
-    return without_rows(docs, checkpointed(find_copies(docs).where(~F.col("kept")).select("doc_id")))
+    return without_texts(docs, checkpointed(find_copies(docs).where(~F.col("kept")).select("doc_id", "text_sha256")))

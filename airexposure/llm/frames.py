@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airexposure.session import storage_root
@@ -21,6 +21,11 @@ def with_text(docs: DataFrame) -> DataFrame:
                        F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
 
 
+def text_digest() -> Column:
+    """SHA-256 of the column text, a null text as the empty one."""
+    return F.sha2(F.coalesce(F.col("text").cast("string"), F.lit("")), 256)
+
+
 def map_texts(docs: DataFrame, schema: str, rows: Callable[[list, list[str]], dict]) -> DataFrame:
     """Run ``rows(doc_ids, texts) -> columns`` over each Arrow batch of (doc_id, text)."""
     arrow = _arrow_schema(docs.sparkSession, schema)
@@ -64,6 +69,11 @@ def chunks(texts: list[str], characters: int) -> Iterator[list[str]]:
 FILTER_BITS = 1 << 26
 
 
+def repeated_ids(docs: DataFrame) -> DataFrame:
+    """Each doc_id that more than one row of ``docs`` has."""
+    return docs.groupBy("doc_id").count().where("count > 1").select("doc_id")
+
+
 def _flagged(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """``docs`` with ``_likely``: whether the doc_id may be among ``ids``; false is certain.
 
@@ -95,3 +105,15 @@ def without_rows(docs: DataFrame, ids: DataFrame) -> DataFrame:
     gone = ids.select(F.col("doc_id").alias("_gone")).distinct()
     unsure = flagged.where("_likely").join(gone, F.col("doc_id") == F.col("_gone"), "left_anti")
     return flagged.where("not _likely").unionByName(unsure).drop("_likely")
+
+
+def without_texts(docs: DataFrame, gone: DataFrame) -> DataFrame:
+    """One row of each pair of doc_id and text in ``docs``, without the pairs in ``gone`` (doc_id, text_sha256).
+
+    Only rows whose doc_id is likely among ``gone`` or repeated are shuffled.
+    """
+    flagged = _flagged(docs, gone.select("doc_id").unionByName(repeated_ids(docs)))
+    pairs = gone.select(F.col("doc_id").alias("_gone"), F.col("text_sha256").alias("_gone_text"))
+    unsure = flagged.where("_likely").withColumn("_text", text_digest())
+    unsure = unsure.join(pairs, F.col("doc_id").eqNullSafe(F.col("_gone")) & (F.col("_text") == F.col("_gone_text")), "left_anti")
+    return flagged.where("not _likely").unionByName(unsure.dropDuplicates(["doc_id", "_text"]).drop("_text")).drop("_likely")

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airexposure.llm.components import components
-from airexposure.llm.frames import checkpointed, likely_rows, map_texts, with_text, without_rows
+from airexposure.llm.frames import checkpointed, likely_rows, map_texts, repeated_ids, text_digest, with_text, without_rows
 from airexposure.llm.shingles import mixed, run_hashes, word_hashes
 
 WORDS = 5
@@ -213,5 +213,17 @@ def find_similar(docs: DataFrame, percent: int = 75) -> DataFrame:
 
 
 def drop_similar(docs: DataFrame, percent: int = 75) -> DataFrame:
-    """``docs`` with one document of each connected group, the one with the smallest doc_id; all columns stay."""
+    """``docs`` with one row of each connected group, one with the smallest doc_id; all columns stay.
+
+    If rows share a doc_id, the different pairs of doc_id and text are numbered in order and compared by number.
+    """
+    if repeated_ids(docs).isEmpty():
+        return without_similar(docs, percent)
+    pairs = docs.withColumn("_text", text_digest()).dropDuplicates(["doc_id", "_text"]).orderBy("doc_id", "_text")
+    numbered = checkpointed(pairs.withColumn("_own_id", F.col("doc_id")).withColumn("doc_id", F.monotonically_increasing_id()))
+    return without_similar(numbered, percent).withColumn("doc_id", F.col("_own_id")).select(docs.columns)
+
+
+def without_similar(docs: DataFrame, percent: int) -> DataFrame:
+    """``drop_similar`` for rows that each have their own doc_id."""
     return without_rows(docs, checkpointed(find_similar(docs, percent).where("component_id != doc_id").select("doc_id")))

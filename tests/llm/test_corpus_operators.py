@@ -84,6 +84,15 @@ def test_copies(monkeypatch, docs, texts, empty, block):
     assert exact_dedup.find_copies(empty).count() == 0
 
 
+@pytest.mark.parametrize("drop", [exact_dedup.drop_copies, jaccard_join.drop_similar])
+def test_rows_that_share_an_id(spark, drop):
+    one, two = prose(80), prose(80)
+    rows = [(1, one), (1, one), (2, two), (2, "another text"), (3, two), (4, None), (4, None)]
+    kept = [tuple(row) for row in drop(spark.createDataFrame(rows, "doc_id long, text string")).collect()]
+    assert sorted((text or "") for _, text in kept) == sorted([one, two, "another text", ""])
+    assert {(1, one), (2, "another text"), (4, None)} <= set(kept)
+
+
 def test_personal_data():
     text = "a.b@mail.example.com 10.0.0.255 10.0.0.256 4111 1111 1111 1111 4111 1111 1111 1112 +1 (203) 555-0100."
     plain, disguised = personal_data.find(text)
