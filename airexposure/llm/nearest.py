@@ -4,7 +4,7 @@ Each table hashes a vector to a bucket by a few random projections, cut into slo
 A neighbour's projections differ from the query's by a normal distance, which gives every bucket
 around the query's own an estimated chance to hold it.  Buckets are visited in that order until their
 chances add up to a set share.  The candidates of all tables are merged and ranked by their exact
-inner products.
+inner products.  A query that has found too few is compared with all vectors.
 
 Vectors of different lengths get one more component that makes them equally long; then the nearest
 vector is also the one with the largest inner product.  Equal vectors are searched for once.
@@ -27,6 +27,7 @@ WIDTH = 1.0  # of a slot, with vectors scaled to length 1
 BUCKET = 2_000  # vectors in a bucket on average
 BLOCK = 16_000  # vectors that one task handles, twice as many at most
 SAMPLE = 4_000  # vectors from which the distance of neighbours is estimated
+ASKED = 500  # queries compared with a bucket at a time
 SPAN = range(-5, 6)  # slots around the query's own
 
 
@@ -151,11 +152,12 @@ def nearest(vectors: DataFrame, is_query: F.Column, k: int = 20) -> DataFrame:
             left, right = np.array(asking["sought"].tolist()), np.array(held["vector"].tolist())
             for bucket, rows in held.groupby("bucket").indices.items():
                 if bucket in visits:
-                    query = np.array(visits[bucket])
-                    rough = left[query] @ right[rows].T
                     few = min(k + 5, len(rows))  # a few more, as rounding may swap close ones
-                    chosen = np.argpartition(-rough, few - 1, axis=1)[:, :few]
-                    found.append(np.stack([np.repeat(query, few), rows[chosen].ravel(), np.take_along_axis(rough, chosen, 1).ravel()]))
+                    for start in range(0, len(visits[bucket]), ASKED):
+                        query = np.array(visits[bucket][start:start + ASKED])
+                        rough = left[query] @ right[rows].T
+                        chosen = np.argpartition(-rough, few - 1, axis=1)[:, :few]
+                        found.append(np.stack([np.repeat(query, few), rows[chosen].ravel(), np.take_along_axis(rough, chosen, 1).ravel()]))
         query, row, score = np.concatenate(found, axis=1)
         near = held["vec_id"].to_numpy()[row.astype(int)]
         same = np.unique(near, return_inverse=True)[1]
@@ -167,15 +169,28 @@ def nearest(vectors: DataFrame, is_query: F.Column, k: int = 20) -> DataFrame:
         exact = np.cumsum(left[query] * right[row], axis=1)[:, -1] if len(query) else np.zeros(0)  # always summed in the same order
         return pd.DataFrame({"first": asking["first"].to_numpy()[query], "near": near, "score": exact})
 
-    keys = ["group", "block"]
-    pairs = (probing.groupBy(*keys).cogroup(indexed.groupBy(*keys)).applyInPandas(best, "first long, near long, score double")
-             .dropDuplicates(["first", "near"]))
-    ranked = Window.partitionBy("first").orderBy(F.desc("score"), "near")
-    top = pairs.withColumn("at", F.row_number().over(ranked)).where(F.col("at") <= k + 1)
-    # With the ids of equal vectors there may be more again; the best k + 1 hold k besides the query.
-    top = (top.join(found.select(F.col("vec_id").alias("near"), "ids"), "near").groupBy("first").agg(F.collect_list(F.struct("score", "ids")).alias("found"))
-           .select("first", F.flatten(F.transform("found", lambda x: F.transform(x["ids"], lambda i: F.struct((-x["score"]).alias("less"), i.alias("vec_id"))))).alias("found"))
-           .select("first", F.slice(F.array_sort("found"), 1, k + 1).alias("found")))
+    def search(asking: DataFrame, held: DataFrame) -> DataFrame:
+        """(first, found): the best k + 1 ids of each query with their scores, stored."""
+        keys = ["group", "block"]
+        pairs = (asking.groupBy(*keys).cogroup(held.groupBy(*keys)).applyInPandas(best, "first long, near long, score double")
+                 .dropDuplicates(["first", "near"]))
+        ranked = Window.partitionBy("first").orderBy(F.desc("score"), "near")
+        top = pairs.withColumn("at", F.row_number().over(ranked)).where(F.col("at") <= k + 1)
+        # With the ids of equal vectors there may be more again; the best k + 1 hold k besides the query.
+        top = (top.join(found.select(F.col("vec_id").alias("near"), "ids"), "near").groupBy("first").agg(F.collect_list(F.struct("score", "ids")).alias("found"))
+               .select("first", F.flatten(F.transform("found", lambda x: F.transform(x["ids"], lambda i: F.struct((-x["score"]).alias("less"), i.alias("vec_id"))))).alias("found"))
+               .select("first", F.slice(F.array_sort("found"), 1, k + 1).alias("found")))
+        return checkpointed(top)
+
+    top = search(probing, indexed).where(F.size("found") > k)
+    short = checkpointed(queries.join(top, "first", "left_anti"))
+    if n_short := short.count():
+        parts, blocks = ceil(n_short / BLOCK), ceil(count / BLOCK)
+        asking = (short.select("first", "sought", F.array(F.lit("all")).alias("probed"), F.pmod(F.xxhash64("first"), F.lit(parts)).alias("group"))
+                  .withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))))
+        held = (found.select("vec_id", "vector", F.lit("all").alias("bucket"), F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int").alias("block"))
+                .withColumn("group", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(parts - 1).cast("long")))))
+        top = top.unionByName(search(asking, held))
     firsts = asked.join(queries, "sought").select("query_id", "first").distinct()
     others = F.slice(F.filter("found", lambda x: x["vec_id"] != F.col("query_id")), 1, k)
     return (firsts.join(top, "first").select("query_id", F.posexplode(others).alias("at", "one"))

@@ -239,6 +239,17 @@ def test_nearest_equals_brute_force(spark):
     assert set(found) == set(range(0, 400, 20)) and hits >= 0.9 * 100
 
 
+@pytest.mark.parametrize("count, longest", [(15, 1), (6000, 1000)])
+def test_nearest_finds_enough(spark, count, longest):
+    vectors = RANDOM.normal(size=(count, 8))
+    vectors[7] *= longest
+    rows = [(k, vector.tolist()) for k, vector in enumerate(vectors)]
+    found: dict = {}
+    for row in nearest.nearest(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("vec_id") % (count // 15) == 0).collect():
+        found.setdefault(row["query_id"], set()).add(row["vec_id"])
+    assert len(found) == 15 and {len(ids) for ids in found.values()} == {min(20, count - 1)}
+
+
 @pytest.mark.parametrize("block", [3, jaccard_join.BLOCK])
 def test_similar(monkeypatch, docs, texts, empty, block):
     monkeypatch.setattr(jaccard_join, "BLOCK", block)
