@@ -4,8 +4,8 @@ A text is normalised as the model asks and cut before each run of word marks, wh
 such a vocabulary crosses.  Each word starts as single characters.  Its agenda holds the adjacent
 pairs that form a piece, ordered by the piece's score and then from left to right; the best pair is
 merged until none is left.  Words repeat, so a worker keeps those it has merged.  Every word merged
-anew is also encoded by the sentencepiece library, many in one call, and the
-library's ids are taken where the two differ (column ``n_corrected`` counts such words).
+anew is also encoded by the sentencepiece library, many in one call; where the two differ, encoding
+fails and names the word.
 """
 
 from __future__ import annotations
@@ -153,18 +153,19 @@ class MergeCodec:
         return [tuple(ids) if text else None
                 for text, ids in zip(asked, self.library.encode(asked, num_threads=1))]
 
-    def encode(self, texts: list[str]) -> tuple[list[list[int]], int]:
-        """Ids of each text, and how many words the library had to correct."""
+    def encode(self, texts: list[str]) -> list[list[int]]:
+        """Ids of each text; an error if the library has others for a word."""
         split = [self.words(self.library.normalize(text)) for text in texts]
-        known, corrected = self.known, 0
+        known = self.known
         if len(known) > KEPT_WORDS:
             known.clear()
         fresh = list({word for words in split for word in words if word not in known})
         if fresh:
             for word, ids, checked in zip(fresh, self.merge(fresh), self._library_ids(fresh)):
-                corrected += checked is not None and ids != checked
-                known[word] = ids if checked is None else checked
-        return [list(chain.from_iterable(map(known.__getitem__, words))) for words in split], corrected
+                if checked is not None and ids != checked:
+                    raise ValueError(f"the library encodes {word!r} as {checked}, not {ids}")
+                known[word] = ids
+        return [list(chain.from_iterable(map(known.__getitem__, words))) for words in split]
 
 
 @lru_cache(maxsize=2)
@@ -176,7 +177,7 @@ def encode_and_decode(docs: DataFrame, model_file: str) -> DataFrame:
     """Token ids and decoded text of every document, as digests.
 
     Returns doc_id, n_tokens, ids_sha256 (decimal ids joined by commas), decoded_sha256 (UTF-8 of
-    the text decoded from the ids) and n_corrected (of the texts encoded together with it).  A null text counts as empty and has no tokens.
+    the text decoded from the ids) and n_corrected (always 0: no id is taken from the library).  A null text counts as empty and has no tokens.
     Repeated rows are encoded each on their own; further columns are ignored.  ``model_file`` must
     be readable on every executor.
     """
@@ -184,12 +185,11 @@ def encode_and_decode(docs: DataFrame, model_file: str) -> DataFrame:
         own = codec(model_file)
         out = {"doc_id": doc_ids, "n_tokens": [], "ids_sha256": [], "decoded_sha256": [], "n_corrected": []}
         for chunk in chunks(texts, CHUNK):
-            encoded, corrected = own.encode(chunk)
-            for ids in encoded:
+            for ids in own.encode(chunk):
                 out["n_tokens"].append(len(ids))
                 out["ids_sha256"].append(hashlib.sha256(",".join(map(own.decimal.__getitem__, ids)).encode()).hexdigest())
                 out["decoded_sha256"].append(hashlib.sha256(own.library.decode(ids).encode()).hexdigest())
-                out["n_corrected"].append(corrected)
+                out["n_corrected"].append(0)
         return out
 
     return map_texts(docs, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string, "

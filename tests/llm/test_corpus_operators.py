@@ -70,6 +70,13 @@ def test_pieces_equal_the_library(docs, texts, empty):
     assert piece_codec.encode_and_decode(empty, file).count() == 0
 
 
+def test_wrong_pieces_fail(monkeypatch):
+    codec = piece_codec.MergeCodec(tokenizer_file("piece_bpe_32k.model"))
+    monkeypatch.setattr(codec, "merge", lambda words: [(5,) for _ in words])
+    with pytest.raises(ValueError, match="weather"):
+        codec.encode(["weather"])
+
+
 @pytest.mark.parametrize("block", [7, exact_dedup.BLOCK])
 def test_copies(monkeypatch, docs, texts, empty, block):
     monkeypatch.setattr(exact_dedup, "BLOCK", block)
