@@ -18,14 +18,18 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from airexposure.functions.json_text import listed_with_hash
 from airexposure.schemas import RING_TYPE
 
 
 def first_ring_candidate(coordinates: Column) -> Column:
-    """The first element of the raw GeoJSON coordinates text, parsed as a list of vertices."""
-    # In brackets, text after the coordinates makes the whole unparsable or a second element.
-    listed = F.concat(F.lit("["), coordinates, F.lit("]"))
-    return F.when(F.get_json_object(listed, "$[1]").isNull(), F.from_json(F.get_json_object(listed, "$[0][0]"), RING_TYPE))
+    """The first element of the raw GeoJSON coordinates text, parsed as a list of vertices.
+
+    Null if the text isn't exactly one JSON value.
+    """
+    listed = listed_with_hash(coordinates)
+    alone = F.get_json_object(listed, "$[1]") == F.xxhash64(coordinates).cast("string")
+    return F.when(alone, F.from_json(F.get_json_object(listed, "$[0][0]"), RING_TYPE))
 
 
 def well_formed_ring(candidate: Column) -> Column:

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from airexposure.functions.json_text import listed_with_hash
 from airexposure.operators.common import fence
 from airexposure.schemas import REPORT_COLUMNS, REPORT_FIELDS
 
@@ -47,10 +48,11 @@ def _field_ok(v: Column, f: T.StructField) -> Column:
 def one_json_value(text: Column) -> Column:
     """The text as a VARIANT when it is exactly one JSON value, else null.
 
-    The parser stops after the first value; in brackets, whatever follows it is seen as well.
+    The parser stops after the first value.  So the text is put into a list, with its own hash behind
+    it: only behind exactly one value is the hash the second element.
     """
-    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-    alone = F.try_variant_get(listed, "$[1]", "variant").isNull()
+    listed = F.try_parse_json(listed_with_hash(text))
+    alone = F.try_variant_get(listed, "$[1]", "bigint") == F.xxhash64(text)
     return F.when(alone, F.try_variant_get(listed, "$[0]", "variant"))
 
 

@@ -48,9 +48,13 @@ MAX_BATCH = 4 << 30  # bytes
 
 def stream_files(spark: SparkSession, source_dir: str, glob: str, schema: T.StructType,
                  max_files: int | None = None) -> DataFrame:
-    """New files of a table; a micro-batch takes MAX_BATCH of them, or ``max_files`` if given."""
+    """New files of a table; a micro-batch takes MAX_BATCH of them, or ``max_files`` if given.
+
+    A stream takes a plain path for a folder and fails on a single file.  In braces the name is a
+    pattern, which may match either.
+    """
     limit = ("maxFilesPerTrigger", max_files) if max_files else ("maxBytesPerTrigger", MAX_BATCH)
-    return spark.readStream.schema(schema).option(*limit).parquet(f"{source_dir.rstrip('/')}/{glob}")
+    return spark.readStream.schema(schema).option(*limit).parquet(f"{source_dir.rstrip('/')}/{{{glob}}}")
 
 
 def _location(spark, data_dir, name, store):

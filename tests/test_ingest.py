@@ -73,14 +73,16 @@ def test_line_counts_match_a_plain_reading(spark, scratch, tables):
 
 @pytest.mark.parametrize("line, status", [
     ('{"Id":1}', "valid"), (' {"Id":1}\t', "valid"), ("\t\r", "blank"), ("", "blank"), (None, "blank"),
-    ('{"Id":1} x', "invalid"), ('{"Id":1}{"Id":2}', "invalid"), ('{"Id":1},{"Id":2}', "invalid"), ('{"Id":1},', "invalid"), ("[1]", "invalid")])
+    ('{"Id":1} x', "invalid"), ('{"Id":1}{"Id":2}', "invalid"), ('{"Id":1},{"Id":2}', "invalid"), ('{"Id":1},', "invalid"), ("[1]", "invalid"),
+    ('{"Id":1}]', "invalid"), ('{"Id":1}] x', "invalid"), ('{"Id":1},1]', "invalid"), ('{"Id":1}}', "invalid")])
 def test_a_line_is_exactly_one_object(spark, line, status):
     from airexposure.sources.report_lines import parse_report_lines
     lines = spark.createDataFrame([("2025-12-26.tar.gz", "m", 1, line)], "archive string, member string, line_no long, line string")
     assert parse_report_lines(lines).first()["status"] == status
 
 
-@pytest.mark.parametrize("text, size", [("[[[1,2],[3,4],[5,6]]]", 3), ("[[[1,2],[3,4],[5,6]]] x", None), ("[[[1,2]]],[[[1,2]]]", None), ("[]", None)])
+@pytest.mark.parametrize("text, size", [("[[[1,2],[3,4],[5,6]]]", 3), ("[[[1,2],[3,4],[5,6]]] x", None), ("[[[1,2]]],[[[1,2]]]", None), ("[]", None),
+    ("[[[1,2],[3,4],[5,6]]]]", None), ("[[[1,2],[3,4],[5,6]]]] x", None), (None, None)])
 def test_coordinates_are_exactly_one_array(spark, text, size):
     from pyspark.sql import functions as F
     from airexposure.functions.geometry import first_ring_candidate
