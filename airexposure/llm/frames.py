@@ -99,6 +99,12 @@ def likely_rows(docs: DataFrame, ids: DataFrame) -> DataFrame:
     return _flagged(docs, ids).where("_likely").drop("_likely")
 
 
+def flagged_rows(docs: DataFrame, ids: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows of ``docs`` whose doc_id isn't among ``ids``, as far as that is certain, and all others."""
+    flagged = _flagged(docs, ids)
+    return flagged.where("not _likely").drop("_likely"), flagged.where("_likely").drop("_likely")
+
+
 def without_rows(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose doc_id isn't among ``ids``; only likely ones are shuffled."""
     flagged = _flagged(docs, ids)

@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airexposure.llm import (exact_dedup, jaccard_join, license_scan, nearest, packing, personal_data, piece_codec,
-                             repeated_passages, toxicity, url_filter)
+from airexposure.llm import (exact_dedup, jaccard_join, license_scan, line_dedup, nearest, packing, personal_data, phrases,
+                             piece_codec, repeated_passages, resampling, toxicity, url_filter)
 from airexposure.llm.frames import read_table
 
 
@@ -66,3 +66,19 @@ def judge_urls(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth vector."""
     return nearest.nearest(read_table(spark, data_dir, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def drop_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without long lines that five or more documents hold."""
+    found = line_dedup.drop_repeated_lines(read_table(spark, data_dir, "documents"))
+    return found.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def resample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's weight towards the benchmark's language, and a draw of a twentieth of them."""
+    return resampling.resample(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2000 phrases of each language whose words stand together most unexpectedly."""
+    return phrases.collocations(read_table(spark, data_dir, "documents"))
