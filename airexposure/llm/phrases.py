@@ -5,10 +5,10 @@ behind it, in five columns, padded where its piece of text ends.  The different
 and Spark's ROLLUP adds them up to the counts of all shorter phrases that begin them, down to single
 words and to all words of a language.
 
-Most windows of a large corpus are unique.  A phrase that is frequent has only frequent words and
-frequent pairs of neighbours, so windows are padded from the first rare pair on as well, which makes
-most of them alike and leaves the counts of frequent phrases as they are.  Which words and pairs are
-frequent is counted first.  Each task gets that as a bitmap of a fixed size, in which a rare pair may
+Most windows of a large corpus are unique.  A frequent phrase has only frequent words, pairs and
+triples of neighbours, so windows are padded from the first rare one on as well.  That makes most of
+them alike and leaves the counts of frequent phrases as they are.  Which words, pairs and triples are
+frequent is counted first.  Each task gets that as a bitmap of a fixed size, in which a rare one may
 pass for a frequent one.  Such windows are only longer than need be.
 """
 
@@ -51,9 +51,9 @@ class Words:
         self.numbers = mixed(run_hashes(BYTE_VALUES[self.data], self.starts, self.lengths) + of_lang) | np.uint64(1)
         self.piece = np.cumsum(kinds == PIECE_END, dtype=np.int32)[self.starts]
 
-    def pairs(self) -> tuple[np.ndarray, np.ndarray]:
-        """A number for each word and the next one, and whether both lie in one piece."""
-        return mixed(self.numbers[:-1] * FIRST + self.numbers[1:] * NEXT), self.piece[:-1] == self.piece[1:]
+    def longer(self, runs: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+        """Numbers of all runs of ``size`` + 1 words, from those of ``size``, and whether each lies in one piece."""
+        return mixed(runs[:-1] * FIRST + self.numbers[size:] * NEXT), self.piece[:-size] == self.piece[size:]
 
     def text(self, k: int) -> str:
         start = self.starts[k]
@@ -93,29 +93,48 @@ def is_set(bits: np.ndarray, numbers: np.ndarray) -> np.ndarray:
     return (bits[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8)) & 1 == 1
 
 
-def frequent_runs(docs: DataFrame, least: int) -> np.ndarray:
-    """A bitmap of the numbers of all words and pairs of neighbours that occur so often."""
+def occurring(docs: DataFrame, least: int, runs) -> np.ndarray:
+    """A bitmap of the numbers that ``runs(words)`` gives so often in all texts."""
     def count(lang: str, words: Words) -> dict:
-        pairs, joined = words.pairs()
-        runs, n = np.unique(np.concatenate([words.numbers, pairs[joined]]), return_counts=True)
-        return {"run": runs.view(np.int64), "n": n}
+        run, n = np.unique(runs(words), return_counts=True)
+        return {"run": run.view(np.int64), "n": n}
 
     return bitmap(map_words(docs, "run long, n long", count).groupBy("run").agg(F.sum("n").alias("n")).where(F.col("n") >= least).select("run"))
 
 
+def frequent_runs(docs: DataFrame, least: int) -> np.ndarray:
+    """A bitmap of the words, pairs and triples of neighbours that occur so often."""
+    def short(words: Words) -> np.ndarray:
+        pairs, joined = words.longer(words.numbers, 1)
+        return np.concatenate([words.numbers, pairs[joined]])
+
+    frequent = occurring(docs, least, short)
+    shared = docs.sparkSession.sparkContext.broadcast(frequent)
+
+    def triples(words: Words) -> np.ndarray:
+        pairs, _ = words.longer(words.numbers, 1)
+        able = is_set(shared.value, pairs)
+        found, joined = words.longer(pairs, 2)
+        return found[joined & able[:-1] & able[1:]]
+
+    return frequent | occurring(docs, least, triples)
+
+
 def lead_windows(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
     """(lang, w1 to w5, n): how often each window occurs; padding is 0."""
     shared = docs.sparkSession.sparkContext.broadcast(frequent)
 
     def count(lang: str, words: Words) -> dict:
-        pairs, joined = words.pairs()
-        goes_on = np.append(joined & is_set(shared.value, pairs), np.zeros(LONGEST, np.bool_))
         numbers, size = words.numbers, len(words.numbers)
         inside = is_set(shared.value, numbers)
+        pairs, in_pair = words.longer(numbers, 1)
+        triples, in_triple = words.longer(pairs, 2)
+        pair, triple = (np.append(joined & is_set(shared.value, runs), np.zeros(LONGEST, np.bool_))
+                        for runs, joined in ((pairs, in_pair), (triples, in_triple)))
         leads = [np.where(inside, numbers, np.uint64(0))]
         window = leads[0].copy()
-        for k in range(1, LONGEST):
-            inside = inside & goes_on[k - 1:k - 1 + size]
+        for k in range(1, LONGEST):  # the first pair, then the triple that ends with each further word
+            inside = inside & (pair[:size] if k == 1 else triple[k - 2:k - 2 + size])
             lead = np.where(inside, np.append(numbers[k:], np.zeros(min(k, size), np.uint64)), np.uint64(0))
             window = mixed(window * FIRST + lead)
             leads.append(lead)
@@ -143,7 +162,9 @@ def scored(counts: DataFrame, totals: DataFrame) -> DataFrame:
     # Products of two counts have up to 36 digits, and the score never exceeds 1000 n / a.
     exact = F.expr("(1000bd * cast(a as decimal(17, 0)) * cast(n as decimal(17, 0))) div (cast(l as decimal(18, 0)) * cast(r as decimal(18, 0)))")
     weakest = F.min(F.struct("score", "k", "l", "r")).alias("cut")
-    return (cuts.join(first, ["lang", "first"]).join(rest, ["lang", "rest"]).join(totals, "lang").withColumn("score", exact)
+    slices = totals.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(SLICES - 1))))  # so that a large language is no single key
+    cuts = cuts.withColumn("part", F.pmod(F.hash("words"), F.lit(SLICES)))
+    return (cuts.join(first, ["lang", "first"]).join(rest, ["lang", "rest"]).join(slices, ["lang", "part"]).withColumn("score", exact)
             .groupBy("lang", "words", "a", "n").agg(weakest).select("lang", "words", "a", "cut.l", "cut.r", "n", "cut.score"))
 
 
@@ -164,10 +185,14 @@ def spelled(phrases: DataFrame, docs: DataFrame) -> DataFrame:
     words = phrases.select("lang", "words", F.posexplode("words").alias("at", "word"))
     shared = docs.sparkSession.sparkContext.broadcast(bitmap(words.select("word")))
 
+    told: set = set()  # what a task has returned; at most the words of all phrases
+
     def look_up(lang: str, found: Words) -> dict:
         numbers, one = np.unique(found.numbers, return_index=True)
         wanted = is_set(shared.value, numbers)
-        return {"word": numbers[wanted].view(np.int64), "text": pa.array([found.text(k) for k in one[wanted].tolist()], pa.string())}
+        new = [(word, k) for word, k in zip(numbers[wanted].view(np.int64).tolist(), one[wanted].tolist()) if word not in told]
+        told.update(word for word, _ in new)
+        return {"word": pa.array([word for word, _ in new], pa.int64()), "text": pa.array([found.text(k) for _, k in new], pa.string())}
 
     texts = map_words(docs, "word long, text string", look_up).dropDuplicates(["word"])
     in_order = F.array_sort(F.collect_list(F.struct("at", "text")))["text"]

@@ -82,8 +82,9 @@ def bucket_counts(docs: DataFrame) -> np.ndarray:
         used = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], names=["bucket", "n"])
 
+    texts = docs.select(F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
     out = np.zeros(BUCKETS, np.int64)
-    for bucket, n in with_text(docs).select("text").mapInArrow(run, "bucket long, n long").groupBy("bucket").agg(F.sum("n")).collect():
+    for bucket, n in texts.mapInArrow(run, "bucket long, n long").groupBy("bucket").agg(F.sum("n")).collect():
         out[bucket] = n
     return out
 

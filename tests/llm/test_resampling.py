@@ -42,7 +42,7 @@ def rows() -> list[tuple]:
 def test_weights_and_draw(spark, rows):
     target = ["The weather report", None, "weather in weather"]
     docs = spark.createDataFrame([(*row, 1, "w") for row in rows], "doc_id long, text string, rank int, weight string")
-    items = spark.createDataFrame([(text,) for text in target], "text string").selectExpr("1 as doc_id", "text")
+    items = spark.createDataFrame([(text,) for text in target], "text string")
     found = {row[0]: list(row[1:]) for row in resampling.resample(docs, items).collect()}
     assert found == plain(rows, target)
     assert sum(row[3] is not None for row in found.values()) > 3
