@@ -5,11 +5,12 @@ behind it, in five columns, padded where its piece of text ends.  The different
 and Spark's ROLLUP adds them up to the counts of all shorter phrases that begin them, down to single
 words and to all words of a language.
 
-Most windows of a large corpus are unique.  A frequent phrase has only frequent words, pairs and
-triples of neighbours, so windows are padded from the first rare one on as well.  That makes most of
-them alike and leaves the counts of frequent phrases as they are.  Which words, pairs and triples are
-frequent is counted first.  Each task gets that as a bitmap of a fixed size, in which a rare one may
-pass for a frequent one.  Such windows are only longer than need be.
+Most windows of a large corpus are unique.  A frequent phrase has only frequent pairs and triples of
+neighbours, so windows are padded from the first rare one on as well, and wholly if their first word
+is in no frequent pair.  That makes most of them alike and leaves the counts of frequent phrases and
+their parts as they are.  Which pairs and triples are frequent is counted first.  Each task gets that
+as a bitmap of a fixed size, in which a rare one may pass for a frequent one.  Such windows are only
+longer than need be.
 """
 
 from __future__ import annotations
@@ -103,21 +104,21 @@ def occurring(docs: DataFrame, least: int, runs) -> np.ndarray:
 
 
 def frequent_runs(docs: DataFrame, least: int) -> np.ndarray:
-    """A bitmap of the words, pairs and triples of neighbours that occur so often."""
-    def short(words: Words) -> np.ndarray:
+    """A bitmap of the pairs and triples of neighbours that occur so often, and of the words in such pairs."""
+    def all_pairs(words: Words) -> np.ndarray:
         pairs, joined = words.longer(words.numbers, 1)
-        return np.concatenate([words.numbers, pairs[joined]])
+        return pairs[joined]
 
-    frequent = occurring(docs, least, short)
+    frequent = occurring(docs, least, all_pairs)
     shared = docs.sparkSession.sparkContext.broadcast(frequent)
 
-    def triples(words: Words) -> np.ndarray:
-        pairs, _ = words.longer(words.numbers, 1)
-        able = is_set(shared.value, pairs)
-        found, joined = words.longer(pairs, 2)
-        return found[joined & able[:-1] & able[1:]]
+    def triples_and_words(words: Words) -> np.ndarray:
+        pairs, joined = words.longer(words.numbers, 1)
+        able = joined & is_set(shared.value, pairs)
+        triples, _ = words.longer(pairs, 2)
+        return np.concatenate([triples[able[:-1] & able[1:]], words.numbers[:-1][able], words.numbers[1:][able]])
 
-    return frequent | occurring(docs, least, triples)
+    return frequent | occurring(docs, least, triples_and_words)
 
 
 def lead_windows(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
@@ -147,7 +148,8 @@ def lead_windows(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
 def phrase_counts(windows: DataFrame, least: int) -> tuple[DataFrame, DataFrame]:
     """(lang, words, f) of all phrases that occur so often, and (lang, n) with all words of each language."""
     words = F.filter(F.array(*LEADS), lambda w: w.isNotNull())
-    sums = windows.rollup("lang", *LEADS).agg(F.sum("n").alias("f")).where("lang is not null").select("lang", words.alias("words"), "f")
+    different = windows.groupBy("lang", *LEADS).agg(F.sum("n").alias("n"))
+    sums = different.rollup("lang", *LEADS).agg(F.sum("n").alias("f")).where("lang is not null").select("lang", words.alias("words"), "f")
     sums = checkpointed(sums.where((F.size("words") == 0) | ((F.col("f") >= least) & ~F.array_contains("words", F.lit(0).cast("long")))))
     return sums.where(F.size("words") > 0), sums.where(F.size("words") == 0).select("lang", F.col("f").alias("n"))
 
