@@ -61,18 +61,20 @@ class Words:
         return LOWER[self.data[start:start + self.lengths[k]]].tobytes().decode("utf-8", "replace")
 
 
-def map_words(docs: DataFrame, schema: str, columns) -> DataFrame:
-    """``columns(lang, words)`` of all texts, a few millions of characters at a time."""
+def map_words(docs: DataFrame, schema: str, columns, combine=lambda parts: parts) -> DataFrame:
+    """``columns(lang, words)`` of all texts, a few millions of characters at a time.
+
+    ``combine`` may bring together what the texts of one language and Arrow batch gave.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             by_lang: dict = {}
             for lang, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 by_lang.setdefault(lang, []).append(text)
             for lang, texts in by_lang.items():
-                for part in chunks(texts, CHARACTERS):
-                    words = Words(part, lang)
-                    if len(words.numbers):
-                        yield pa.RecordBatch.from_pydict(columns(lang, words))
+                parts = (Words(part, lang) for part in chunks(texts, CHARACTERS))
+                for found in combine(columns(lang, words) for words in parts if len(words.numbers)):
+                    yield pa.RecordBatch.from_pydict(found)
 
     return docs.select(F.coalesce(F.col("lang").cast("string"), F.lit(UNKNOWN)).alias("lang"),
                        F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")).mapInArrow(run, schema)
@@ -121,6 +123,16 @@ def frequent_runs(docs: DataFrame, least: int) -> np.ndarray:
     return frequent | occurring(docs, least, triples_and_words)
 
 
+def different(windows: dict) -> dict:
+    """Each window of the columns w1 to w5 once, with the sum of its n."""
+    number = windows[LEADS[0]]
+    for lead in LEADS[1:]:
+        number = mixed(number * FIRST + windows[lead])
+    order = np.argsort(number)
+    begins = np.flatnonzero(np.append(True, np.diff(number[order]) != 0))
+    return {**{lead: windows[lead][order[begins]] for lead in LEADS}, "n": np.add.reduceat(windows["n"][order], begins)}
+
+
 def lead_windows(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
     """(lang, w1 to w5, n): how often each window occurs; padding is 0."""
     shared = docs.sparkSession.sparkContext.broadcast(frequent)
@@ -133,23 +145,23 @@ def lead_windows(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
         pair, triple = (np.append(joined & is_set(shared.value, runs), np.zeros(LONGEST, np.bool_))
                         for runs, joined in ((pairs, in_pair), (triples, in_triple)))
         leads = [np.where(inside, numbers, np.uint64(0))]
-        window = leads[0].copy()
         for k in range(1, LONGEST):  # the first pair, then the triple that ends with each further word
             inside = inside & (pair[:size] if k == 1 else triple[k - 2:k - 2 + size])
-            lead = np.where(inside, np.append(numbers[k:], np.zeros(min(k, size), np.uint64)), np.uint64(0))
-            window = mixed(window * FIRST + lead)
-            leads.append(lead)
-        _, one, n = np.unique(window, return_index=True, return_counts=True)
-        return {"lang": [lang] * len(one), **{name: lead[one].view(np.int64) for name, lead in zip(LEADS, leads)}, "n": n}
+            leads.append(np.where(inside, np.append(numbers[k:], np.zeros(min(k, size), np.uint64)), np.uint64(0)))
+        return {"lang": lang, **different({**dict(zip(LEADS, leads)), "n": np.ones(size, np.int64)})}
+
+    def combine(parts: Iterator[dict]) -> Iterator[dict]:
+        if parts := list(parts):
+            found = different({name: np.concatenate([part[name] for part in parts]) for name in [*LEADS, "n"]})
+            yield {"lang": [parts[0]["lang"]] * len(found["n"]), **{name: found[name].view(np.int64) for name in found}}
 
-    return map_words(docs, f"lang string, {', '.join(f'{w} long' for w in LEADS)}, n long", count)
+    return map_words(docs, f"lang string, {', '.join(f'{w} long' for w in LEADS)}, n long", count, combine)
 
 
 def phrase_counts(windows: DataFrame, least: int) -> tuple[DataFrame, DataFrame]:
     """(lang, words, f) of all phrases that occur so often, and (lang, n) with all words of each language."""
     words = F.filter(F.array(*LEADS), lambda w: w.isNotNull())
-    different = windows.groupBy("lang", *LEADS).agg(F.sum("n").alias("n"))
-    sums = different.rollup("lang", *LEADS).agg(F.sum("n").alias("f")).where("lang is not null").select("lang", words.alias("words"), "f")
+    sums = windows.groupBy("lang", *LEADS).agg(F.sum("n").alias("n")).rollup("lang", *LEADS).agg(F.sum("n").alias("f")).where("lang is not null").select("lang", words.alias("words"), "f")
     sums = checkpointed(sums.where((F.size("words") == 0) | ((F.col("f") >= least) & ~F.array_contains("words", F.lit(0).cast("long")))))
     return sums.where(F.size("words") > 0), sums.where(F.size("words") == 0).select("lang", F.col("f").alias("n"))
 
