@@ -6,11 +6,10 @@ and Spark's ROLLUP adds them up to the counts of all shorter phrases that begin
 words and to all words of a language.
 
 Most windows of a large corpus are unique.  A frequent phrase has only frequent pairs and triples of
-neighbours, so windows are padded from the first rare one on as well, and wholly if their first word
-is in no frequent pair.  That makes most of them alike and leaves the counts of frequent phrases and
-their parts as they are.  Which pairs and triples are frequent is counted first.  Each task gets that
-as a bitmap of a fixed size, in which a rare one may pass for a frequent one.  Such windows are only
-longer than need be.
+neighbours, so windows are padded from the first rare one on as well.  That makes most of them alike
+and leaves the counts of frequent phrases and of single words as they are.  Which pairs and triples are
+frequent is counted first.  Each task gets that as a bitmap of a fixed size, in which a rare one may
+pass for a frequent one.  Such windows are only longer than need be.
 """
 
 from __future__ import annotations
@@ -106,7 +105,7 @@ def occurring(docs: DataFrame, least: int, runs) -> np.ndarray:
 
 
 def frequent_runs(docs: DataFrame, least: int) -> np.ndarray:
-    """A bitmap of the pairs and triples of neighbours that occur so often, and of the words in such pairs."""
+    """A bitmap of the pairs and triples of neighbours that occur so often."""
     def all_pairs(words: Words) -> np.ndarray:
         pairs, joined = words.longer(words.numbers, 1)
         return pairs[joined]
@@ -114,13 +113,13 @@ def frequent_runs(docs: DataFrame, least: int) -> np.ndarray:
     frequent = occurring(docs, least, all_pairs)
     shared = docs.sparkSession.sparkContext.broadcast(frequent)
 
-    def triples_and_words(words: Words) -> np.ndarray:
+    def all_triples(words: Words) -> np.ndarray:
         pairs, joined = words.longer(words.numbers, 1)
         able = joined & is_set(shared.value, pairs)
         triples, _ = words.longer(pairs, 2)
-        return np.concatenate([triples[able[:-1] & able[1:]], words.numbers[:-1][able], words.numbers[1:][able]])
+        return triples[able[:-1] & able[1:]]
 
-    return frequent | occurring(docs, least, triples_and_words)
+    return frequent | occurring(docs, least, all_triples)
 
 
 def different(windows: dict) -> dict:
@@ -139,12 +138,11 @@ def lead_windows(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
 
     def count(lang: str, words: Words) -> dict:
         numbers, size = words.numbers, len(words.numbers)
-        inside = is_set(shared.value, numbers)
         pairs, in_pair = words.longer(numbers, 1)
         triples, in_triple = words.longer(pairs, 2)
         pair, triple = (np.append(joined & is_set(shared.value, runs), np.zeros(LONGEST, np.bool_))
                         for runs, joined in ((pairs, in_pair), (triples, in_triple)))
-        leads = [np.where(inside, numbers, np.uint64(0))]
+        leads, inside = [numbers], np.ones(size, np.bool_)
         for k in range(1, LONGEST):  # the first pair, then the triple that ends with each further word
             inside = inside & (pair[:size] if k == 1 else triple[k - 2:k - 2 + size])
             leads.append(np.where(inside, np.append(numbers[k:], np.zeros(min(k, size), np.uint64)), np.uint64(0)))
