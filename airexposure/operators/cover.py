@@ -93,6 +93,31 @@ def cell_cover(rings: DataFrame, size: float = CELL_SIZE, inclusive: bool = Fals
     return b.select("*", F.inline(cells))
 
 
+def cover_changes(rings: DataFrame, size: float = CELL_SIZE, inclusive: bool = False) -> DataFrame:
+    """Where the cover (:func:`cell_cover`) begins and ends: the input columns, a cell and ``sign``.
+
+    Going north along a column of cells, a run of covered ones begins at a cell with the sign 1 and
+    ends before one with -1.  A column has a few runs at most, whatever its height.
+    """
+    b = with_bounds(rings, size)
+    south, behind = F.col("min_lat_idx"), F.col("max_lat_idx") + F.lit(1 if inclusive else 0)
+
+    def next_row(t):
+        """The first row whose centre lies north of a threshold."""
+        near = F.floor(t / F.lit(size) - F.lit(0.5))
+        row = (F.when(cell_centre(near + 1, size) <= t, near + 2).when(cell_centre(near, size) <= t, near + 1).otherwise(near))
+        return F.greatest(south, F.least(behind, row))
+
+    def runs(j):
+        # A closed ring crosses a column an even number of times, so every second threshold ends a run.
+        rows = F.array_sort(F.transform(column_thresholds(cell_centre(j, size), F.col("edges")), next_row))
+        return F.transform(rows, lambda i, k: F.struct(
+            i.alias("lat_idx"), j.alias("lon_idx"), F.when(k % 2 == 0, 1).otherwise(-1).alias("sign")))
+
+    changes = F.flatten(F.transform(_index_range("min_lon_idx", "max_lon_idx", inclusive), runs))
+    return b.select("*", F.inline(changes))
+
+
 def bbox_cells(rings: DataFrame, size: float = CELL_SIZE) -> DataFrame:
     """Every cell the ring's bounding box touches, last row and column included.
 

@@ -1,16 +1,18 @@
 """Encounters: (report, advisory) pairs in one time window, altitude band and area.
 
 The join is a spatial and temporal index join, not a cartesian product.
-Each advisory is indexed under the grid cells it covers and under every
-time bucket its validity touches; each report has exactly one cell and one
-bucket.  An equi-join on (cell, bucket) thus yields each candidate pair once,
-and the residual condition applies the strict time and altitude bounds and
-then the exact even-odd ring test (cheap tests first).
+Two sizes of cells index an advisory: it has one row for every block of 8 x 8
+grid cells that it touches and every time bucket of its validity, and the row
+holds the covered cells of the block as the bits of one number.  Each report
+has exactly one block and one bucket.  An equi-join on (block, bucket) thus
+yields each candidate pair once, and the residual condition tests the report's
+cell bit, the strict time and altitude bounds and then the exact even-odd ring
+(cheap tests first).
 
 The advisory index is bounded by the advisory table, not by traffic.  It is
 broadcast when its row count is under a limit that is checked before
 planning; beyond it both sides are shuffled on the join key, where adaptive
-execution splits hot (cell, bucket) partitions and a salt spreads a single
+execution splits hot (block, bucket) partitions and a salt spreads a single
 hot key over several tasks.  The exact ring test runs only on
 pairs that passed the time and altitude bounds, against a per-advisory
 table of ring edges, so the index itself stays narrow.
@@ -32,14 +34,17 @@ DEFAULT_BUCKET_MS = DAY_MS
 # Upper bound of index rows up to which the advisory index is broadcast
 # instead of shuffling both sides.  A row takes about 100 bytes, so the
 # broadcast stays under about 200 MB; the real index is usually well under
-# its bound, which counts whole boxes rather than covered cells.
+# its bound, which counts whole boxes rather than covered blocks.
 DEFAULT_BROADCAST_ROWS = 2_000_000
 # Vertices up to which the table of ring edges is broadcast; an edge takes
 # about 60 bytes, so about 60 MB.
 DEFAULT_BROADCAST_VERTICES = 1_000_000
 # Tasks over which the reports of one hot key are spread when both sides are
 # shuffled; the advisory side is repeated as many times.
-DEFAULT_SALT = 8
+DEFAULT_SALT = 32
+BLOCK_KEYS = ["block_lat", "block_lon"]
+BLOCK_BITS = 3  # a block has 2^3 cells a side, one bit each of a 64-bit number
+ALL_CELLS = -1
 
 REPORT_PAYLOAD = ["Id", "PosTime", "Lat", "Long", "GAlt", "Op", "archive"]
 PAIR_COLUMNS = ["Id", "PosTime", "Lat", "Long", "GAlt", "op", "cell_lat", "cell_lon",
@@ -70,39 +75,61 @@ def _buckets(bucket_ms: int):
     return first, last
 
 
+def _block(cell: str):
+    return F.shiftright(cell, BLOCK_BITS)
+
+
+def _bit_in_block():
+    """The place of the cell (lat_idx, lon_idx) among the bits of its block."""
+    def within(cell):
+        return F.col(cell).bitwiseAND(F.lit((1 << BLOCK_BITS) - 1))
+
+    return (within("lat_idx") * F.lit(1 << BLOCK_BITS) + within("lon_idx")).cast("int")
+
+
 def advisory_index(advisories: DataFrame, mode: str = "cover", inclusive: bool = False,
                    bucket_ms: int = DEFAULT_BUCKET_MS, size: float = CELL_SIZE,
                    extra_keys: tuple[str, ...] = (), carry: tuple[str, ...] = ()) -> DataFrame:
-    """Advisory rows keyed by (cell, time bucket), without their rings.
+    """Advisory rows keyed by (block, time bucket), with the block's ``cells``, without their rings.
 
-    ``cover``/``coarse`` index the covered cells; ``exact`` indexes every cell
-    of the bounding box, since any point inside the ring lies in one of them.
+    ``cover``/``coarse`` set the bits of covered cells; ``exact`` sets all bits in every block of
+    the bounding box, since any point inside the ring lies in one of them.
     Rows whose validity is empty or reversed can match no report and are
     left out here (they still count in weather frequency).
     """
     if mode not in MODES:
         raise ValueError(f"mode must be one of {MODES}")
     live = _live(advisories)
-    cells = bbox_cells(live, size) if mode == "exact" else cell_cover(live, size, inclusive)
+    keep = [*RING_KEY, "hazard", "from_ms", "to_ms", "base", "ceiling", *extra_keys, *carry]
+    if mode == "exact":
+        def blocks(lo: str, hi: str):
+            return F.explode(F.sequence(_block(lo), _block(hi)))
+        indexed = (with_bounds(live, size).withColumn("block_lat", blocks("min_lat_idx", "max_lat_idx"))
+                   .withColumn("block_lon", blocks("min_lon_idx", "max_lon_idx"))
+                   .select(*keep, *BLOCK_KEYS, F.lit(ALL_CELLS).cast("bigint").alias("cells")))
+    else:
+        # Repeated advisory rows cover the same cells, so a group has a whole number of rows for each bit.
+        bit = F.expr("shiftleft(1L, bit)")
+        covered = cell_cover(live, size, inclusive).select(
+            *keep, _block("lat_idx").alias("block_lat"), _block("lon_idx").alias("block_lon"), _bit_in_block().alias("bit"))
+        indexed = (covered.groupBy(*keep, *BLOCK_KEYS).agg(F.bit_or(bit).alias("cells"), F.count(F.lit(1)).alias("rows"))
+                   .withColumn("copy", F.explode(F.sequence(F.lit(1), F.expr("rows div bit_count(cells)")))))
     first, last = _buckets(bucket_ms)
-    keep = [*RING_KEY, "hazard", "from_ms", "to_ms", "base", "ceiling",
-            *CELL_KEYS, "bucket", *extra_keys, *carry]
-    return cells.withColumn("bucket", F.explode(F.sequence(first, last))).select(*keep)
+    return indexed.withColumn("bucket", F.explode(F.sequence(first, last))).select(*keep, *BLOCK_KEYS, "cells", "bucket")
 
 
 def index_bounds(advisories: DataFrame, bucket_ms: int = DEFAULT_BUCKET_MS,
                  size: float = CELL_SIZE) -> tuple[int, int]:
     """(upper bound of :func:`advisory_index` rows, number of ring vertices).
 
-    The bound is box cells times buckets per advisory, computed from the
+    The bound is the box's blocks times buckets per advisory, computed from the
     rings' bounds with one small aggregate, so the broadcast decision never
     has to build the index first.
     """
     b = with_bounds(_live(advisories), size)
     first, last = _buckets(bucket_ms)
-    cells = ((F.col("max_lat_idx") - F.col("min_lat_idx") + 1)
-             * (F.col("max_lon_idx") - F.col("min_lon_idx") + 1))
-    row = b.agg(F.sum(cells * (last - first + 1)).alias("bound"),
+    blocks = (_block("max_lat_idx") - _block("min_lat_idx") + 1) * (_block("max_lon_idx") - _block("min_lon_idx") + 1)
+    row = b.agg(F.sum(blocks * (last - first + 1)).alias("bound"),
                 F.sum("n_vertices").alias("vertices")).first()
     return int(row["bound"] or 0), int(row["vertices"] or 0)
 
@@ -116,8 +143,9 @@ def _salted(reports: DataFrame, index: DataFrame, salt: int) -> tuple[DataFrame,
 def keyed_reports(reports: DataFrame, bucket_ms: int = DEFAULT_BUCKET_MS,
                   size: float = CELL_SIZE, extra_keys: tuple[str, ...] = ()) -> DataFrame:
     cols = [c for c in REPORT_PAYLOAD if c in reports.columns] + list(extra_keys)
-    return (with_cell(reports.select(*cols), size=size)
-            .withColumn("bucket", F.floor(F.col("PosTime") / F.lit(bucket_ms))))
+    return with_cell(reports.select(*cols), size=size).withColumns({
+        "block_lat": _block("lat_idx"), "block_lon": _block("lon_idx"), "bit": _bit_in_block(),
+        "bucket": F.floor(F.col("PosTime") / F.lit(bucket_ms))})
 
 
 def encounter_pairs(reports: DataFrame, advisories: DataFrame, mode: str = "cover",
@@ -135,7 +163,7 @@ def encounter_pairs(reports: DataFrame, advisories: DataFrame, mode: str = "cove
     that must also be equal (such as a month), kept in the output;
     ``carry_report`` and ``carry_advisory`` are further columns to keep.
 
-    Plan: (1) reports join the (cell, bucket) index with the time and
+    Plan: (1) reports join the (block, bucket) index with the time and
     altitude residual; (2) the surviving pairs join the ring edges of their
     advisory and keep those inside the ring.  Both small sides are
     broadcast when their size bounds allow, so the reports are never
@@ -144,7 +172,7 @@ def encounter_pairs(reports: DataFrame, advisories: DataFrame, mode: str = "cove
     adv = with_ring_key(advisories)
     index = advisory_index(adv, mode, inclusive, bucket_ms, size, extra_keys, carry_advisory)
     left = keyed_reports(reports, bucket_ms, size, (*extra_keys, *carry_report))
-    keys = [*CELL_KEYS, "bucket", *extra_keys]
+    keys = [*BLOCK_KEYS, "bucket", *extra_keys]
     index_rows, vertices = index_bounds(adv, bucket_ms, size)
     if index_rows <= broadcast_rows:
         index = F.broadcast(index)
@@ -154,6 +182,7 @@ def encounter_pairs(reports: DataFrame, advisories: DataFrame, mode: str = "cove
     r, a = left.alias("r"), index.alias("a")
     cond = [F.col(f"r.{k}") == F.col(f"a.{k}") for k in keys]
     cond += [
+        F.expr("shiftright(a.cells, r.bit) & 1 = 1"),
         F.col("a.from_ms") < F.col("r.PosTime"), F.col("r.PosTime") < F.col("a.to_ms"),
         F.col("a.base") < F.col("r.GAlt"), F.col("r.GAlt") < F.col("a.ceiling"),
     ]

@@ -6,25 +6,45 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from airexposure.functions.grid import CELL_KEYS, YEAR_MS, utc_day
+from airexposure.operators.cover import cover_changes
 
 DEFAULT_PERIOD_MS = YEAR_MS
 HOUR_MS = 3_600_000
 
 
-def cell_advisory_time(cover: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
-    """Summed ``to_ms - from_ms`` per cell: overlaps, repeats and negatives all add."""
-    return (cover.groupBy(*CELL_KEYS, *by)
-            .agg(F.sum(F.col("to_ms") - F.col("from_ms")).alias("total_ms")))
+def time_changes(advisories: DataFrame, inclusive: bool = False, by: tuple[str, ...] = ()) -> DataFrame:
+    """(cell, *by, ms, n): by how much advisory time and the number of advisories differ from the cell south of it.
+
+    Advisories add where a covered run of a column begins and subtract behind its end, so none gives a
+    row for each of its cells.  Changes of different advisories simply add up.
+    """
+    sign = F.col("sign")
+    return (cover_changes(advisories, inclusive=inclusive).groupBy(*CELL_KEYS, *by)
+            .agg(F.sum(sign * (F.col("to_ms") - F.col("from_ms"))).alias("ms"), F.sum(sign).alias("n")))
+
+
+def summed_time(changes: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """Advisory time of every covered cell, from :func:`time_changes`, by running sums along each column."""
+    north = Window.partitionBy("lon_idx", *by).orderBy("lat_idx")
+    runs = changes.where("ms != 0 or n != 0").select(
+        "lon_idx", *by, F.col("lat_idx").alias("first"), (F.lead("lat_idx").over(north) - 1).alias("last"),
+        F.sum("ms").over(north).alias("total_ms"), F.sum("n").over(north).alias("covering"))
+    return runs.where("covering > 0").select(F.explode(F.sequence("first", "last")).alias("lat_idx"), "lon_idx", *by, "total_ms")
+
+
+def cell_advisory_time(advisories: DataFrame, inclusive: bool = False, by: tuple[str, ...] = ()) -> DataFrame:
+    """Summed ``to_ms - from_ms`` per covered cell: overlaps, repeats and negatives all add."""
+    return summed_time(time_changes(advisories, inclusive, by), by)
 
 
-def weather_frequency(cover: DataFrame, period_ms: int = DEFAULT_PERIOD_MS,
+def weather_frequency(advisories: DataFrame, inclusive: bool = False, period_ms: int = DEFAULT_PERIOD_MS,
                       by: tuple[str, ...] = ()) -> DataFrame:
     """P(wx|cell): advisory time over the period, not clamped, so it may exceed 1.
 
     Milliseconds are summed as integers and divided once, which is exact and
     does not depend on the order partial sums are combined in.
     """
-    return (cell_advisory_time(cover, by)
+    return (cell_advisory_time(advisories, inclusive, by)
             .withColumn("p", F.col("total_ms") / F.lit(float(period_ms)))
             .drop("total_ms"))
 

@@ -12,7 +12,6 @@ from airexposure.operators import exposure as ex
 from airexposure.operators import positions as pos
 from airexposure.operators import traffic as tr
 from airexposure.operators import weather as wx
-from airexposure.operators.cover import cell_cover
 from airexposure.plans.stages import ExposureOptions, cell_exposure, exposure_factors as factors_stage
 from airexposure.plans.stages import encounter_shares, encounters, keep_result, prepared_advisories, traffic_counts
 from airexposure.plans.stages import weather_frequency, with_centres
@@ -122,7 +121,7 @@ def exposure_by_airline_per_month(spark: SparkSession, data_dir: str) -> DataFra
     weather_adv = prepared_advisories(features).withColumn("month", _month(F.col("file_date")))
     days_in_month = F.dayofmonth(F.last_day(F.col("file_date"))).cast("double")
     freq = (wx.cell_advisory_time(
-                cell_cover(weather_adv).withColumn("period_ms", days_in_month * F.lit(float(DAY_MS))),
+                weather_adv.withColumn("period_ms", days_in_month * F.lit(float(DAY_MS))),
                 by=("month", "period_ms"))
             .select("month", *CELL_KEYS, (F.col("total_ms") / F.col("period_ms")).alias("p")))
 

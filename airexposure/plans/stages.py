@@ -65,7 +65,7 @@ def weather_cover(advisories: DataFrame, inclusive: bool = False) -> DataFrame:
 
 def weather_frequency(advisories: DataFrame, inclusive: bool = False, period_ms: int = YEAR_MS,
                       by: tuple[str, ...] = ()) -> DataFrame:
-    return wx.weather_frequency(weather_cover(advisories, inclusive), period_ms, by)
+    return wx.weather_frequency(advisories, inclusive, period_ms, by)
 
 
 def encounters(reports: DataFrame, advisories: DataFrame, mode: str = "cover",

@@ -34,7 +34,7 @@ def weather_frequency_by_hazard(spark: SparkSession, data_dir: str) -> DataFrame
 
 def cell_advisory_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summed advisory milliseconds over each covered cell."""
-    return with_centres(wx.cell_advisory_time(weather_cover(_advisories(spark, data_dir))), "total_ms")
+    return with_centres(wx.cell_advisory_time(_advisories(spark, data_dir)), "total_ms")
 
 
 def cell_advisory_lists(spark: SparkSession, data_dir: str) -> DataFrame:

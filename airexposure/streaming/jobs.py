@@ -34,7 +34,6 @@ from airexposure.operators import positions as pos
 from airexposure.operators import traffic as tr
 from airexposure.operators import weather as wx
 from airexposure.operators.common import materialize, read_stored
-from airexposure.operators.cover import cell_cover
 from airexposure.plans import ingest
 from airexposure.plans.stages import traffic_counts
 from airexposure.schemas import POSITION_REPORT_SCHEMA, REPORT_LINE_SCHEMA, SIGMET_FEATURE_SCHEMA
@@ -44,6 +43,9 @@ from airexposure.sources.tables import sigmet_features
 
 
 MAX_BATCH = 4 << 30  # bytes
+# Weather is stored as changes between neighbouring cells, apart from any older store of totals per cell.
+CHANGES = "changes"
+TIME_CHANGES = "lat_idx bigint, lon_idx bigint, ms bigint, n bigint"
 
 
 def stream_files(spark: SparkSession, source_dir: str, glob: str, schema: T.StructType,
@@ -169,10 +171,10 @@ def stream_encounter_counts(spark: SparkSession, data_dir: str, glob: str = "pos
 def stream_weather_frequency_by_cell(spark: SparkSession, data_dir: str, glob: str = "sigmet_features.parquet",
                                      store: str | None = None, max_files: int | None = None) -> DataFrame:
     """Weather frequency per cell as advisory files arrive; repeated deliveries all count."""
-    store = _location(spark, data_dir, "stream_weather_frequency_by_cell", store)
+    store = f"{_location(spark, data_dir, 'stream_weather_frequency_by_cell', store)}/{CHANGES}"
     features = stream_files(spark, data_dir, glob, SIGMET_FEATURE_SCHEMA, max_files)
-    keep_complete(wx.cell_advisory_time(cell_cover(adv.weather_advisories(features))), store)
-    total = latest_result(spark, store, "lat_idx bigint, lon_idx bigint, total_ms bigint")
+    keep_complete(wx.time_changes(adv.weather_advisories(features)), store)
+    total = wx.summed_time(latest_result(spark, store, TIME_CHANGES))
     return total.select(*centres(), (F.col("total_ms") / F.lit(float(wx.DEFAULT_PERIOD_MS))).alias("p"))
 
 
@@ -249,7 +251,7 @@ class DeltaExposure:
                 return
             run = f"features-{batch_id}-{uuid.uuid4().hex}"
             self._write(batch, "features", run)
-            self._write(wx.cell_advisory_time(cell_cover(adv.weather_advisories(batch))), "weather", run)
+            self._write(wx.time_changes(adv.weather_advisories(batch)), "weather", run)
             self._write(self._encounters(self._stored("reports", _REPORT_DDL), batch), "encounters", run)
             self._finish("features", batch_id, run)
 
@@ -266,7 +268,7 @@ class DeltaExposure:
                            [*CELL_KEYS, "op"], "n")
         wx_counts = self._sum("encounters", "lat_idx bigint, lon_idx bigint, op string, n bigint",
                               [*CELL_KEYS, "op"], "n")
-        total = self._sum("weather", "lat_idx bigint, lon_idx bigint, total_ms bigint", CELL_KEYS, "total_ms")
+        total = wx.summed_time(self._stored("weather", TIME_CHANGES).groupBy(*CELL_KEYS).agg(F.sum("ms").alias("ms"), F.sum("n").alias("n")))
         weather = total.select(*CELL_KEYS, (F.col("total_ms") / F.lit(float(wx.DEFAULT_PERIOD_MS))).alias("p"))
         return ex.airline_exposure(ex.cell_exposure(ex.exposure_factors(counts, weather, wx_counts)))
 
@@ -280,7 +282,7 @@ def stream_exposure_by_airline(spark: SparkSession, data_dir: str,
                                feature_glob: str = "sigmet_features.parquet",
                                store: str | None = None, max_files: int | None = None) -> DataFrame:
     """Per-airline exposure kept current while reports and advisory files both stream in."""
-    store = _location(spark, data_dir, "stream_exposure_by_airline", store)
+    store = f"{_location(spark, data_dir, 'stream_exposure_by_airline', store)}/{CHANGES}"
     state = DeltaExposure(spark, store)
     features = stream_files(spark, data_dir, feature_glob, SIGMET_FEATURE_SCHEMA, max_files)
     reports = _reports(spark, data_dir, report_glob, max_files)

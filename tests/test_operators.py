@@ -11,7 +11,9 @@ from airexposure.operators import encounters as enc
 from airexposure.operators import positions as pos
 from airexposure.operators import surfaces as sf
 from airexposure.operators import traffic as tr
+from airexposure.operators import weather as wx
 from airexposure.operators.advisories import encounter_advisories, weather_advisories
+from airexposure.operators.cover import cell_cover
 from airexposure.sources.tables import position_reports, sigmet_features
 from tests.frames import rows_of_spark
 
@@ -105,3 +107,29 @@ def test_approx_distinct_aircraft_is_within_five_percent_of_exact(spark):
     assert set(got) == set(exact)
     for cell, n in exact.items():
         assert abs(got[cell] - n) <= 0.05 * n
+
+
+def _prepared(spark):
+    return encounter_advisories(weather_advisories(sigmet_features(spark, os.path.join(os.environ["TEST_DATA_DIR"], "odd"))))
+
+
+@pytest.mark.parametrize("inclusive", [False, True])
+def test_advisory_index_has_few_rows_and_every_covered_cell(spark, inclusive):
+    live = enc.with_ring_key(_prepared(spark)).where("to_ms > from_ms").persist()
+    cells = cell_cover(live, inclusive=inclusive).withColumn(
+        "bucket", F.explode(F.sequence(F.floor(F.col("from_ms") / enc.DAY_MS), F.floor(F.col("to_ms") / enc.DAY_MS))))
+    index = enc.advisory_index(live, inclusive=inclusive).persist()
+    assert index.agg(F.sum(F.expr("bit_count(cells)"))).first()[0] == cells.count() > 6 * index.count()
+    assert index.count() <= enc.index_bounds(live)[0]
+
+
+@pytest.mark.parametrize("inclusive", [False, True])
+def test_running_sums_equal_the_sum_over_all_covered_cells(spark, inclusive):
+    # Made-up rings: a box within one column, one on cell centres, a crossing one and one wound twice.
+    rings = [[[0.1, 0.1], [0.3, 0.1], [0.3, 9.0], [0.1, 9.0]], [[-2.25, -2.25], [4.25, -2.25], [4.25, 4.25], [-2.25, 4.25]],
+             [[0.0, 0.0], [7.0, 7.0], [7.0, 0.0], [0.0, 7.0]], [[0.0, 0.0], [6.0, 0.0], [3.0, 6.0]] * 2]
+    made_up = spark.createDataFrame([(ring, 0, 1000 + k * 7 if k else -5) for k, ring in enumerate(rings)],
+                                    "ring array<array<double>>, from_ms bigint, to_ms bigint")
+    for advisories in (made_up, _prepared(spark).select("ring", "from_ms", "to_ms")):
+        want = cell_cover(advisories, inclusive=inclusive).groupBy("lat_idx", "lon_idx").agg(F.sum(F.col("to_ms") - F.col("from_ms")))
+        assert rows_of_spark(wx.cell_advisory_time(advisories, inclusive)) == rows_of_spark(want)
