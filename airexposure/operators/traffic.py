@@ -98,7 +98,7 @@ def approx_distinct_aircraft(clean: DataFrame, size: float = CELL_SIZE,
             .select(*centres(size), "aircraft"))
 
 
-def cell_report_lists(clean: DataFrame, partitions: int | None = None, longest: int = 10_000) -> DataFrame:
+def cell_report_chunks(clean: DataFrame, partitions: int | None = None, longest: int = 10_000) -> DataFrame:
     """The reports of each 1-degree cell as sorted lists, in ordered chunks.
 
     One row per (cell, chunk): ``n`` reports of that chunk and their list of

@@ -21,7 +21,7 @@ from airexposure.operators.common import materialize, read_stored
 from airexposure.schemas import POSITION_REPORT_SCHEMA, REPORT_COLUMNS
 from airexposure.session import apply_runtime_conf, default_location
 from airexposure.sources import report_lines as rl
-from airexposure.sources.tables import archive_listing, position_reports, report_lines
+from airexposure.sources.tables import POSITION_REPORTS, archive_listing, position_reports, report_lines, table_path
 
 PERIOD = ("2025-01-01", "2025-12-31")
 # Deliveries of the report table: typed reports (unless named otherwise) and raw lines.
@@ -31,6 +31,7 @@ REPORT_TABLE_SCHEMA = T.StructType(
     POSITION_REPORT_SCHEMA.fields + [T.StructField("line_no", T.LongType()), T.StructField("archive_day", T.DateType()),
                                      T.StructField("delivery", T.StringType())])
 QUARANTINE_SCHEMA = "member string, line_no bigint, line string, archive string"
+SOURCES_SCHEMA = "path string, size bigint, modified timestamp, archive_day date"
 DAILY_COUNTS_SCHEMA = "lat_idx bigint, lon_idx bigint, op string, n bigint, archive_day date"
 
 
@@ -62,9 +63,13 @@ def with_archive_day(reports: DataFrame) -> DataFrame:
 
 
 def of_days(rows: DataFrame, days: DataFrame) -> DataFrame:
-    """The rows of the archive days in ``days``."""
-    same = F.col("r.archive_day").eqNullSafe(F.col("d.archive_day"))
-    return rows.alias("r").join(days.select("archive_day").alias("d"), same, "left_semi")
+    """The rows of the archive days in ``days``.
+
+    The days, at most those of the calendar, become a literal filter, so only their folders are read.
+    """
+    wanted = [row["archive_day"] for row in days.select("archive_day").distinct().collect()]
+    day = F.col("archive_day")
+    return rows.where(day.isin([d for d in wanted if d is not None]) | (day.isNull() if None in wanted else F.lit(False)))
 
 
 def write_report_days(reports: DataFrame, table: str, delivery: str = TYPED) -> None:
@@ -77,10 +82,10 @@ def write_report_days(reports: DataFrame, table: str, delivery: str = TYPED) ->
     rows = with_archive_day(reports).select(
         *REPORT_COLUMNS, F.lit(None).cast("bigint").alias("line_no"), "archive_day",
         F.lit(delivery).alias("delivery"))
-    _by_day(rows).write.mode("overwrite").partitionBy("archive_day", "delivery").parquet(table)
+    by_day(rows).write.mode("overwrite").partitionBy("archive_day", "delivery").parquet(table)
 
 
-def _by_day(rows: DataFrame) -> DataFrame:
+def by_day(rows: DataFrame) -> DataFrame:
     """Rows brought together by day in partitions of an even size, so that a day
     gets as many files as it needs, not one from every task."""
     return rows.hint("rebalance", F.col("archive_day"))
@@ -91,6 +96,11 @@ def read_report_table(spark: SparkSession, table: str, delivery: str | None = No
     return rows.where(F.col("delivery") == delivery) if delivery else rows
 
 
+def read_report_period(spark: SparkSession, table: str, first: str, last: str) -> DataFrame:
+    """Stored reports of the archive days from ``first`` to ``last``, such as one month; only their folders are read."""
+    return read_report_table(spark, table).where(F.col("archive_day").between(F.lit(first).cast("date"), F.lit(last).cast("date")))
+
+
 def ingest_position_reports(spark: SparkSession, data_dir: str, table: str | None = None,
                             delivery: str = TYPED) -> DataFrame:
     """Load typed reports into the day-partitioned report table; reports per day loaded.
@@ -113,10 +123,11 @@ def load_report_lines(lines: DataFrame, table: str, quarantine: str) -> None:
     """
     spark = lines.sparkSession
     parsed = rl.parse_report_lines(lines)
-    known = read_report_table(spark, table, LINES).select(*POSITION)
+    days = materialize(with_archive_day(lines).select("archive_day").distinct())
+    known = of_days(read_report_table(spark, table, LINES), days).select(*POSITION)
     valid = with_archive_day(rl.valid_reports(parsed).join(known, POSITION, "left_anti"))
     rows = valid.select(*REPORT_COLUMNS, "line_no", "archive_day", F.lit(LINES).alias("delivery"))
-    _by_day(rows).write.mode("append").partitionBy("archive_day", "delivery").parquet(table)
+    by_day(rows).write.mode("append").partitionBy("archive_day", "delivery").parquet(table)
     known = read_stored(spark, quarantine, QUARANTINE_SCHEMA).select(*POSITION)
     (rl.invalid_lines(parsed).join(known, POSITION, "left_anti")
      .write.mode("append").partitionBy("archive").parquet(quarantine))
@@ -148,23 +159,51 @@ def line_load_summary(spark: SparkSession, per_archive: DataFrame, table: str, q
                     F.coalesce("quarantined", F.lit(0)).alias("quarantined")))
 
 
-def day_marks(reports: DataFrame) -> DataFrame:
-    """(archive_day, mark): a sum over the hashed reports of each day, which tells
-    whether a day has changed since it was last processed."""
-    return (reports.groupBy("archive_day")
-            .agg(F.xxhash64(F.count(F.lit(1)), F.sum(F.hash(*REPORT_COLUMNS).cast("bigint"))).alias("mark")))
+def listed_files(spark: SparkSession, path: str) -> DataFrame:
+    """(path, size, modified) of a table's data files; none is opened."""
+    return (spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+            .select(F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_size").alias("size"),
+                    F.col("_metadata.file_modification_time").alias("modified")))
+
+
+def day_marks(spark: SparkSession, table: str) -> DataFrame:
+    """(archive_day, mark): a number that changes whenever files of a day are written to the report table."""
+    day = F.try_to_date(F.regexp_extract("path", "/archive_day=([^/]*)/", 1), "yyyy-MM-dd")
+    return (listed_files(spark, table).groupBy(day.alias("archive_day"))
+            .agg(F.bit_xor(F.xxhash64("path", "size", "modified")).alias("mark")))
 
 
 def merge_reports(spark: SparkSession, data_dir: str, table: str, quarantine: str) -> None:
-    """Bring a report table up to date with a folder's typed reports and raw lines.
+    """Bring a report table up to date with a folder's typed reports and raw lines."""
+    merge_typed_reports(spark, table_path(data_dir, POSITION_REPORTS), table, f"{table}_sources")
+    load_report_lines(report_lines(spark, data_dir), table, quarantine)
+
 
-    Only days that are new or have changed are written.
+def merge_typed_reports(spark: SparkSession, source: str, table: str, sources: str) -> None:
+    """Load typed reports from files that are new or have changed since the last time.
+
+    ``sources`` keeps the files already read, with the archive days in each.  The days of new, changed
+    and removed files are written again from just those files that hold them; a day that no file holds
+    any more stays as it was.  The list is replaced last, so a load that is stopped starts over.
     """
-    source = with_archive_day(position_reports(spark, data_dir))
-    stored = day_marks(read_report_table(spark, table, TYPED))
-    changed = materialize(day_marks(source).join(stored, ["archive_day", "mark"], "left_anti"))
-    write_report_days(of_days(source, changed), table)
-    load_report_lines(report_lines(spark, data_dir), table, quarantine)
+    file = ["path", "size", "modified"]
+    listed = listed_files(spark, source)
+    known = read_stored(spark, sources, SOURCES_SCHEMA)
+    new = [row["path"] for row in listed.join(known, file, "left_anti").collect()]
+    gone = materialize(known.join(listed, file, "left_anti"))
+    if not new and gone.isEmpty():
+        return
+    reports = spark.read.schema(POSITION_REPORT_SCHEMA)
+    kept = known.join(listed, file, "left_semi")
+    if new:
+        found = with_archive_day(reports.parquet(*new).select("archive", F.col("_metadata.file_path").alias("path")))
+        kept = kept.unionByName(listed.where(F.col("path").isin(new)).join(found.select("path", "archive_day").distinct(), "path", "left"))
+    kept = materialize(kept)
+    days = materialize(kept.where(F.col("path").isin(new)).select("archive_day").unionByName(gone.select("archive_day")).distinct())
+    holders = [row["path"] for row in of_days(kept, days).select("path").distinct().collect()]
+    if holders:
+        write_report_days(of_days(with_archive_day(reports.parquet(*holders)), days), table)
+    kept.write.mode("overwrite").parquet(sources)
 
 
 def daily_cell_airline_counts(reports: DataFrame) -> DataFrame:
@@ -191,15 +230,15 @@ def replace_day_counts(counts: DataFrame, days: DataFrame, counts_table: str) ->
     marks = days.select("archive_day", F.lit(None).cast("bigint").alias("lat_idx"),
                         F.lit(None).cast("bigint").alias("lon_idx"),
                         F.lit(None).cast("string").alias("op"), F.col("mark").alias("n"))
-    (_by_day(counts.unionByName(marks)).write.mode("overwrite")
+    (by_day(counts.unionByName(marks)).write.mode("overwrite")
      .partitionBy("archive_day").parquet(counts_table))
 
 
 def upsert_daily_counts(spark: SparkSession, report_table: str, counts_table: str) -> None:
     """Recount the archive days of the report table that are new or have changed."""
-    reports = read_report_table(spark, report_table)
-    days = changed_days(day_marks(reports), counts_table)
-    replace_day_counts(daily_cell_airline_counts(of_days(reports, days)), days, counts_table)
+    days = changed_days(day_marks(spark, report_table), counts_table)
+    changed = of_days(read_report_table(spark, report_table), days)
+    replace_day_counts(daily_cell_airline_counts(changed), days, counts_table)
 
 
 def read_daily_counts(spark: SparkSession, counts_table: str) -> DataFrame:

@@ -17,12 +17,16 @@ from airexposure.operators import advisories as adv
 from airexposure.operators import encounters as enc
 from airexposure.operators import exposure as ex
 from airexposure.operators import positions as pos
+from airexposure.operators.common import materialize, read_stored
 from airexposure.plans import ingest
 from airexposure.plans.stages import prepared_advisories, weather_frequency
 from airexposure.session import default_location
 from airexposure.sources.tables import sigmet_features
 
 
+FLOWN_SCHEMA = "day bigint, mark bigint, archive_day date"
+
+
 def daily_encounter_counts(reports: DataFrame, advisories: DataFrame) -> DataFrame:
     """Encounters per archive day, cell and airline, from prepared advisories."""
     pairs = enc.encounter_pairs(pos.clean_reports_timed(reports), adv.encounter_advisories(advisories))
@@ -30,18 +34,27 @@ def daily_encounter_counts(reports: DataFrame, advisories: DataFrame) -> DataFra
             .groupBy("archive_day", *CELL_KEYS, "op").agg(F.count(F.lit(1)).alias("n")))
 
 
-def weather_marks(reports: DataFrame, advisories: DataFrame) -> DataFrame:
-    """(archive_day, mark): like :func:`ingest.day_marks`, but the mark also changes
-    with the advisories valid on the UTC days of a day's reports."""
+def keep_flown_days(spark: SparkSession, report_table: str, flown: str) -> None:
+    """Store the UTC days of each archive day's reports, as (archive_day, day, mark), for days that changed."""
+    marks = ingest.day_marks(spark, report_table)
+    done = read_stored(spark, flown, FLOWN_SCHEMA).where("day is null").select("archive_day", "mark")
+    changed = materialize(marks.join(done, ["archive_day", "mark"], "left_anti"))
+    timed = pos.clean_reports_timed(ingest.of_days(ingest.read_report_table(spark, report_table), changed))
+    days = timed.select(utc_day(F.col("PosTime")).alias("day"), F.lit(None).cast("bigint").alias("mark"), "archive_day").distinct()
+    marked = changed.select(F.lit(None).cast("bigint").alias("day"), "mark", "archive_day")
+    ingest.by_day(days.unionByName(marked)).write.mode("overwrite").partitionBy("archive_day").parquet(flown)
+
+
+def weather_marks(marks: DataFrame, flown: DataFrame, advisories: DataFrame) -> DataFrame:
+    """``marks`` of archive days, changed to differ also with the advisories valid on the UTC days of their reports."""
     live = advisories.where(F.col("to_ms") > F.col("from_ms"))
-    content = F.hash("file_name", "feature_no", "from_ms", "to_ms", "coordinates", "base", "top")
+    fields = ["file_name", "feature_no", "from_ms", "to_ms", "coordinates", "base", "top"]
+    content = F.hash(*fields, *[F.col(c).isNull() for c in fields])  # a hash alone passes over nulls
     weather = (live.select(F.explode(F.sequence(utc_day(F.col("from_ms")), utc_day(F.col("to_ms")))).alias("day"),
                            content.cast("bigint").alias("content"))
                .groupBy("day").agg(F.sum("content").alias("weather")))
-    timed = pos.clean_reports_timed(reports)
-    flown = timed.select("archive_day", utc_day(F.col("PosTime")).alias("day")).distinct()
     met = flown.join(weather, "day").groupBy("archive_day").agg(F.sum("weather").alias("weather"))
-    return (ingest.day_marks(reports).join(met, "archive_day", "left")
+    return (marks.join(met, "archive_day", "left")
             .select("archive_day", F.xxhash64("mark", "weather").alias("mark")))
 
 
@@ -62,7 +75,10 @@ def refresh_stored_exposure(spark: SparkSession, store: str, features: DataFrame
     """Bring the stored results up to date with the report table and the advisories."""
     ingest.upsert_daily_counts(spark, report_table, f"{store}/traffic_counts")
     prepared, reports = prepared_advisories(features), ingest.read_report_table(spark, report_table)
-    days = ingest.changed_days(weather_marks(reports, prepared), f"{store}/encounter_counts")
+    keep_flown_days(spark, report_table, f"{store}/flown_days")
+    flown = read_stored(spark, f"{store}/flown_days", FLOWN_SCHEMA).where("day is not null")
+    marks = weather_marks(ingest.day_marks(spark, report_table), flown, prepared)
+    days = ingest.changed_days(marks, f"{store}/encounter_counts")
     met = daily_encounter_counts(ingest.of_days(reports, days), prepared)
     ingest.replace_day_counts(met, days, f"{store}/encounter_counts")
     weather_frequency(prepared).write.mode("overwrite").parquet(f"{store}/weather")

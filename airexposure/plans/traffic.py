@@ -92,9 +92,9 @@ def approx_distinct_aircraft_by_cell(spark: SparkSession, data_dir: str) -> Data
     return tr.approx_distinct_aircraft(pos.clean_reports_with_operator(position_reports(spark, data_dir)))
 
 
-def cell_report_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+def cell_report_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean reports of each 1-degree cell as sorted lists, in ordered chunks."""
-    return tr.cell_report_lists(pos.clean_reports(position_reports(spark, data_dir)))
+    return tr.cell_report_chunks(pos.clean_reports(position_reports(spark, data_dir)))
 
 
 def report_cleaning_losses(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,7 +22,7 @@ from __future__ import annotations
 import threading
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -89,6 +89,47 @@ def latest_result(spark: SparkSession, store: str, schema: str) -> DataFrame:
     return all_batches.where(F.col("batch") == newest).drop("batch")
 
 
+class ThinnedReports:
+    """Reports thinned to one per registration and minute, without any state in the stream.
+
+    Each micro-batch is thinned on its own and stored under its id.  As the first report
+    of a minute wins whatever came in between, thinning what is stored once more gives the result.
+    After every ``merge_every`` batches that is done for good: the result so far is written as one
+    table, and the batches in it aren't read again.  A merge counts once it is listed, so after a stop
+    in the middle the single batches still do.
+    """
+
+    def __init__(self, spark: SparkSession, store: str, merge_every: int):
+        self.spark, self.store, self.merge_every = spark, store, merge_every
+
+    def _merged_up_to(self) -> int:
+        merges = read_stored(self.spark, f"{self.store}/merges", "batch bigint")
+        newest = merges.agg(F.max("batch")).first()[0]
+        return -1 if newest is None else newest
+
+    def _rows(self, part: str, batches: Column) -> DataFrame:
+        rows = read_stored(self.spark, f"{self.store}/{part}", f"{_REPORT_DDL}, batch bigint")
+        return rows.where(batches).drop("batch")
+
+    def _write(self, rows: DataFrame, part: str, batch_id: int) -> None:
+        rows.write.mode("overwrite").parquet(f"{self.store}/{part}/batch={batch_id}")
+
+    def add(self, batch: DataFrame, batch_id: int) -> None:
+        apply_runtime_conf(self.spark)
+        merged = self._merged_up_to()
+        if batch_id <= merged:
+            return
+        self._write(pos.dedupe_per_minute(batch), "batches", batch_id)
+        if batch_id - merged >= self.merge_every:
+            self._write(self.result(), "merged", batch_id)
+            self.spark.createDataFrame([(batch_id,)], "batch bigint").coalesce(1).write.mode("append").parquet(f"{self.store}/merges")
+
+    def result(self) -> DataFrame:
+        merged = self._merged_up_to()
+        return pos.dedupe_per_minute(self._rows("merged", F.col("batch") == merged).unionByName(
+            self._rows("batches", F.col("batch") > merged)))
+
+
 def keep_updates(result: DataFrame, store: str) -> None:
     """Run a streaming aggregation in update mode, writing each batch's changed
     groups under its batch id.
@@ -142,18 +183,14 @@ def stream_daily_traffic_by_cell(spark: SparkSession, data_dir: str, glob: str =
 
 
 def stream_dedupe_reports_per_minute(spark: SparkSession, data_dir: str, glob: str = "position_reports.parquet",
-                                     store: str | None = None, max_files: int | None = None) -> DataFrame:
-    """One report per registration and minute; a later-arriving earlier report replaces the kept one.
-
-    The state keeps the smallest row of every (registration, minute) group;
-    each batch writes only the groups it changed.  Reading takes the
-    smallest row per group again over all batches, a map-side combined
-    aggregation, so the final table is exact however the input was batched.
-    """
-    store = _location(spark, data_dir, "stream_dedupe_reports_per_minute", store)
-    clean = pos.clean_reports(_reports(spark, data_dir, glob, max_files))
-    keep_updates(pos.dedupe_per_minute(clean), store)
-    return pos.dedupe_per_minute(all_updates(spark, store, _REPORT_DDL))
+                                     store: str | None = None, max_files: int | None = None,
+                                     merge_every: int = 50) -> DataFrame:
+    """One report per registration and minute; a later-arriving earlier report replaces the kept one."""
+    store = f"{_location(spark, data_dir, 'stream_dedupe_reports_per_minute', store)}/thinned"
+    thinned = ThinnedReports(spark, store, merge_every)
+    run_until_caught_up(pos.clean_reports(_reports(spark, data_dir, glob, max_files)).writeStream
+                        .option("checkpointLocation", f"{store}/checkpoint").foreachBatch(thinned.add))
+    return thinned.result()
 
 
 def stream_encounter_counts(spark: SparkSession, data_dir: str, glob: str = "position_reports.parquet",

@@ -3,11 +3,13 @@ reading of the same lines."""
 
 import json
 import os
+import re
 
 import pyarrow.parquet as pq
 import pytest
 
 from airexposure.plans import ingest
+from tests.test_plans import formatted_plan
 
 INTEGER = {"GAlt", "Alt", "PosTime"}
 NUMBER = {"Lat", "Long", "Spd", "Trak"}
@@ -129,3 +131,57 @@ def test_a_day_reloaded_with_nothing_clean_loses_its_counts(spark, odd, scratch)
     after = ingest.read_daily_counts(spark, counts)
     assert sorted(map(repr, after.collect())) == kept
     assert files <= set(after.inputFiles()), "folders of other days are not rewritten"
+
+
+def test_a_refresh_reads_new_files_only(spark, odd, scratch):
+    """Reports are split into files by archive, as deliveries arrive; then one report is corrected by
+    moving a value to the next column, which changes nothing but which field is null."""
+    import shutil
+    from pyspark.sql import functions as F
+    from airexposure.plans import refresh
+    from airexposure.sources.tables import position_reports
+
+    data, store, source = f"{scratch}/data", f"{scratch}/store", f"{scratch}/data/position_reports.parquet"
+    os.makedirs(source)
+    for name in ("sigmet_features", "report_lines"):
+        shutil.copyfile(f"{odd}/{name}.parquet", f"{data}/{name}.parquet")
+    reports = position_reports(spark, odd)
+    archives = [row[0] for row in reports.groupBy("archive").count().orderBy(F.desc("count")).limit(3).collect()]
+
+    def deliver(number, rows):
+        pq.write_table(rows.toArrow(), f"{source}/{number}.parquet")
+
+    def spoilt(rows):  # PosStale false and CallSus null: not clean
+        return rows.withColumns({"PosStale": F.lit(False), "CallSus": F.lit(None).cast("boolean")})
+
+    def run():
+        found = sorted(map(repr, refresh.refresh_exposure_after_new_days(spark, data, store).collect()))
+        return found, {f for f in ingest.read_report_table(spark, f"{store}/report_table", ingest.TYPED).inputFiles()}
+
+    for number, archive in enumerate(archives[:2]):
+        deliver(number, reports.where(F.col("archive") == archive) if number else spoilt(reports.where(F.col("archive") == archive)))
+    _, first = run()
+    read = []
+    with pytest.MonkeyPatch.context() as patch:
+        write = ingest.write_report_days
+        patch.setattr(ingest, "write_report_days", lambda rows, *args: (read.append(rows.inputFiles()), write(rows, *args)))
+        assert run()[1] == first and not read, "nothing new, so no report file is read or written"
+        deliver(2, reports.where(F.col("archive") == archives[2]))
+        _, third = run()
+        assert first < third and [[os.path.basename(f) for f in files] for files in read] == [["2.parquet"]]
+        deliver(0, reports.where(F.col("archive") == archives[0]))
+        again, last = run()
+        assert len(last & third) == len(third) - 1 and os.path.basename(read[-1][0]) == "0.parquet"
+    fresh = refresh.refresh_exposure_after_new_days(spark, data, f"{scratch}/fresh")
+    from tests.frames import assert_same_rows, rows_of_spark
+    assert_same_rows(rows_of_spark(refresh.refresh_exposure_after_new_days(spark, data, store)), rows_of_spark(fresh))
+
+
+def test_one_month_of_stored_reports_reads_its_folders_only(spark, odd, scratch):
+    from airexposure.sources.tables import position_reports
+    ingest.write_report_days(position_reports(spark, odd), scratch)
+    march = ingest.read_report_period(spark, scratch, "2025-03-01", "2025-03-31")
+    assert march.count() == position_reports(spark, odd).where("archive like '2025-03-%'").count() > 0
+    plan = formatted_plan(march)
+    filters = re.search(r"PartitionFilters: \[(.*)\]", plan)[1]
+    assert "archive_day" in filters and ">= 2025-03-01" in filters and "<= 2025-03-31" in filters

@@ -34,9 +34,9 @@ def _sort_key(row):
     return tuple((v is not None, v) for v in row)
 
 
-def test_cell_report_lists_chunks_concatenate_to_each_cells_sorted_list(spark):
+def test_cell_report_chunks_chunks_concatenate_to_each_cells_sorted_list(spark):
     df = spark.createDataFrame(_report_rows(), LIST_FIELDS)
-    chunks = tr.cell_report_lists(df, partitions=6, longest=25).collect()
+    chunks = tr.cell_report_chunks(df, partitions=6, longest=25).collect()
     got = {}
     for r in sorted(chunks, key=lambda r: (r.cell_lat, r.cell_lon, r.chunk)):
         assert r.n == len(r.reports) <= 25

@@ -142,3 +142,27 @@ def test_exposure_survives_a_stop_after_any_write(spark, odd, scratch, monkeypat
     for _ in range(2):
         state.report_batch(reports, 0)
     assert_same_rows(rows_of_spark(state.exposure()), rows_of_spark(exposure.exposure_by_airline(spark, odd)))
+
+
+@pytest.mark.parametrize("merge_every", [2, 50])
+def test_thinning_keeps_no_state_and_survives_a_stopped_merge(spark, odd, scratch, monkeypatch, merge_every):
+    src, paths = _staged_input(odd, scratch, "position_reports", parts=5)
+    job = {"glob": "position_reports-*.parquet", "store": os.path.join(scratch, "store"), "max_files": 1, "merge_every": merge_every}
+    _land(src, paths[:3])
+    write = streams.ThinnedReports._write
+
+    def stop_in_merge(self, rows, part, batch_id):
+        write(self, rows, part, batch_id)
+        if part == "merged" and batch_id == 1:
+            raise InterruptedError
+
+    with monkeypatch.context() as patch:
+        patch.setattr(streams.ThinnedReports, "_write", stop_in_merge)
+        if merge_every < 50:
+            with pytest.raises(Exception, match="InterruptedError"):
+                streams.stream_dedupe_reports_per_minute(spark, src, **job)
+    _land(src, paths[3:])
+    got = rows_of_spark(streams.stream_dedupe_reports_per_minute(spark, src, **job))
+    assert_same_rows(got, rows_of_spark(traffic.dedupe_reports_per_minute(spark, odd)))
+    assert not os.path.exists(f"{scratch}/store/thinned/checkpoint/state")
+    assert os.path.exists(f"{scratch}/store/thinned/merged") == (merge_every < 50)
