@@ -90,6 +90,22 @@ def airline_spellings(reports: DataFrame) -> DataFrame:
     return counts.withColumn("key", airline_key("op")).select("op", best["op"].alias("airline"), "reports")
 
 
+def with_recovered_airline(clean: DataFrame, reports: DataFrame) -> DataFrame:
+    """``clean`` with ``op``, the airline, taken from the report's airline code where its name is missing.
+
+    A code's name is the one that most of all ``reports`` with this code give, the smallest on a tie.
+    ``recovered`` tells which names come from the code.  Empty or blank names are missing, and an
+    empty code is none.
+    """
+    missing = F.coalesce(F.col("Op"), F.lit("")).rlike(r"^\s*$")
+    counts = (reports.where(~missing & (F.col("OpIcao") != "")).groupBy(F.col("OpIcao").alias("code"), F.col("Op").alias("name"))
+              .agg(F.count(F.lit(1)).alias("n")))
+    names = counts.groupBy("code").agg(F.min_by("name", F.struct(-F.col("n"), "name")).alias("name"))
+    found = clean.join(names, F.col("OpIcao") == F.col("code"), "left")
+    return found.select("Id", "PosTime", "archive", "member", "OpIcao", F.when(missing, F.col("name")).otherwise(F.col("Op")).alias("op"),
+                        (missing & F.col("name").isNotNull()).alias("recovered"))
+
+
 def approx_distinct_aircraft(clean: DataFrame, size: float = CELL_SIZE,
                              rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of distinct aircraft per cell (1% relative error)."""

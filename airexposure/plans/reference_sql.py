@@ -527,6 +527,14 @@ spellings AS (SELECT Op AS op, lower(trim(nfc_normalize(Op), E' \\t\\n\\r')) AS
               FROM position_reports WHERE Op IS NOT NULL GROUP BY ALL)
 SELECT op, first_value(op) OVER (PARTITION BY name ORDER BY reports DESC, op) AS airline, reports FROM spellings"""
 
+RECOVER_MISSING_AIRLINES = f"""WITH
+named AS (SELECT OpIcao AS code, Op AS name, count(*) AS n FROM position_reports
+          WHERE OpIcao <> '' AND regexp_matches(Op, '\\S') GROUP BY ALL),
+names AS (SELECT code, name FROM named QUALIFY row_number() OVER (PARTITION BY code ORDER BY n DESC, name) = 1)
+SELECT Id, PosTime, archive, member, OpIcao, CASE WHEN regexp_matches(Op, '\\S') THEN Op ELSE name END AS op,
+  name IS NOT NULL AND NOT coalesce(regexp_matches(Op, '\\S'), false) AS recovered
+FROM position_reports LEFT JOIN names ON OpIcao = code WHERE {CLEAN}"""
+
 EXPOSURE_RANK_BY_CELL = f"""WITH {ENCOUNTER_CTES},
 flown AS (SELECT op, sum(n) AS reports FROM counts GROUP BY op)
 SELECT {CENTRES}, op, row_number() OVER (PARTITION BY lat_idx, lon_idx
@@ -600,6 +608,7 @@ FROM r0"""
 BY_JOB = {
     "report_cleaning_losses": REPORT_CLEANING_LOSSES,
     "airline_spellings": AIRLINE_SPELLINGS,
+    "recover_missing_airlines": RECOVER_MISSING_AIRLINES,
     "exposure_rank_by_cell": EXPOSURE_RANK_BY_CELL,
     "exposure_check_by_airline": EXPOSURE_CHECK_BY_AIRLINE,
     "encounter_counts_by_airline_month": ENCOUNTER_COUNTS_BY_AIRLINE_MONTH,

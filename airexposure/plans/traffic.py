@@ -106,3 +106,9 @@ def report_cleaning_losses(spark: SparkSession, data_dir: str) -> DataFrame:
 def airline_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every spelling of an airline's name with the most frequent one, to add up totals per airline."""
     return tr.airline_spellings(position_reports(spark, data_dir))
+
+
+def recover_missing_airlines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean reports with the airline named by its code where the name is missing, so that fewer are lost."""
+    reports = position_reports(spark, data_dir)
+    return tr.with_recovered_airline(pos.clean_reports(reports), reports)

@@ -11,6 +11,7 @@ from tests.frames import assert_same_rows, duck, rows_of_duckdb, rows_of_spark
 JOBS = {
     "report_cleaning_losses": traffic.report_cleaning_losses,
     "airline_spellings": traffic.airline_spellings,
+    "recover_missing_airlines": traffic.recover_missing_airlines,
     "exposure_rank_by_cell": exposure.exposure_rank_by_cell,
     "exposure_check_by_airline": exposure.exposure_check_by_airline,
     "encounter_counts_by_airline_month": encounters.encounter_counts_by_airline_month,
