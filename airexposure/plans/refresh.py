@@ -24,7 +24,7 @@ from airexposure.session import default_location
 from airexposure.sources.tables import sigmet_features
 
 
-FLOWN_SCHEMA = "day bigint, mark bigint, archive_day date"
+FLOWN_SCHEMA = "archive_day date, mark bigint, day bigint"
 
 
 def daily_encounter_counts(reports: DataFrame, advisories: DataFrame) -> DataFrame:
@@ -35,14 +35,18 @@ def daily_encounter_counts(reports: DataFrame, advisories: DataFrame) -> DataFra
 
 
 def keep_flown_days(spark: SparkSession, report_table: str, flown: str) -> None:
-    """Store the UTC days of each archive day's reports, as (archive_day, day, mark), for days that changed."""
+    """Store (archive_day, mark, day): the UTC days of each archive day's reports, read again only where the mark changed.
+
+    One of a day's rows has no ``day``.  The table is small, so it is written anew as a whole.
+    """
     marks = ingest.day_marks(spark, report_table)
-    done = read_stored(spark, flown, FLOWN_SCHEMA).where("day is null").select("archive_day", "mark")
+    done = read_stored(spark, flown, FLOWN_SCHEMA)
     changed = materialize(marks.join(done, ["archive_day", "mark"], "left_anti"))
     timed = pos.clean_reports_timed(ingest.of_days(ingest.read_report_table(spark, report_table), changed))
-    days = timed.select(utc_day(F.col("PosTime")).alias("day"), F.lit(None).cast("bigint").alias("mark"), "archive_day").distinct()
-    marked = changed.select(F.lit(None).cast("bigint").alias("day"), "mark", "archive_day")
-    ingest.by_day(days.unionByName(marked)).write.mode("overwrite").partitionBy("archive_day").parquet(flown)
+    days = timed.select("archive_day", utc_day(F.col("PosTime")).alias("day")).distinct().join(changed, "archive_day")
+    rows = done.join(marks, ["archive_day", "mark"], "left_semi").unionByName(days).unionByName(
+        changed.withColumn("day", F.lit(None).cast("bigint")))
+    materialize(rows).coalesce(1).write.mode("overwrite").parquet(flown)
 
 
 def weather_marks(marks: DataFrame, flown: DataFrame, advisories: DataFrame) -> DataFrame:
