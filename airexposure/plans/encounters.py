@@ -9,9 +9,11 @@ from airexposure.functions.grid import utc_date
 from airexposure.operators import advisories as adv
 from airexposure.operators import encounters as enc
 from airexposure.operators import positions as pos
+from airexposure.operators import systems
 from airexposure.operators import traffic as tr
+from airexposure.operators.common import materialize
 from airexposure.plans.stages import encounter_shares, encounters as encounter_stage, prepared_advisories
-from airexposure.plans.stages import keep_result, with_centres
+from airexposure.plans.stages import keep_result, weather_cover, with_centres
 from airexposure.sources.tables import position_reports, sigmet_features
 
 PAIR_COLUMNS = enc.PAIR_COLUMNS
@@ -100,3 +102,14 @@ def flights_through_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     flown = reports.groupBy(*flight).agg(F.countDistinct("PosTime").alias("positions"))
     return met.join(flown, flight).select(*flight, "positions", "weather_positions", "bulletins", "hazards",
                                           "first_ms", "last_ms")
+
+
+def weather_systems(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Successive and overlapping advisories joined into weather systems, with the traffic that each met."""
+    prepared = prepared_advisories(sigmet_features(spark, data_dir)).where(F.col("to_ms") > F.col("from_ms"))
+    advisories = materialize(prepared.withColumn("advisory", F.monotonically_increasing_id()))
+    cover = weather_cover(advisories).select("advisory", "hazard", "from_ms", "to_ms", "bulletin", "lat_idx", "lon_idx")
+    tagged = position_reports(spark, data_dir).withColumn("row", F.monotonically_increasing_id())
+    met = enc.encounter_pairs(pos.clean_reports_timed(tagged), adv.encounter_advisories(advisories),
+                              carry_report=("row",), carry_advisory=("advisory",)).select("row", "advisory")
+    return systems.weather_systems(cover, systems.system_members(cover), met)

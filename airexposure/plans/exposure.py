@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airexposure.functions.grid import CELL_KEYS, DAY_MS, utc_date
 from airexposure.operators import advisories as adv
 from airexposure.operators import encounters as enc
 from airexposure.operators import exposure as ex
+from airexposure.operators import observed
 from airexposure.operators import positions as pos
 from airexposure.operators import traffic as tr
 from airexposure.operators import weather as wx
@@ -149,3 +150,20 @@ def exposure_check_by_airline(spark: SparkSession, data_dir: str) -> DataFrame:
     return (total.join(met, "op", "left").join(estimate, "op", "left")
             .select("op", "reports", weather_reports.alias("weather_reports"),
                     (weather_reports / F.col("reports")).alias("direct"), "estimate"))
+
+
+def _weather_counts(spark: SparkSession, data_dir: str, period: Column, by: list[str]) -> DataFrame:
+    reports, features = _inputs(spark, data_dir)
+    advisories = adv.encounter_advisories(prepared_advisories(features))
+    return observed.weather_counts(pos.clean_reports_timed(reports), advisories, period, by)
+
+
+def airline_weather_avoidance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each airline flies in advisories, against all traffic in the same cells and months."""
+    month = _month(utc_date(F.col("PosTime")))
+    return observed.weather_avoidance(_weather_counts(spark, data_dir, month, CELL_KEYS))
+
+
+def exposure_confidence_by_airline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of each airline's reports that lie in an advisory, with a 95 % confidence interval."""
+    return observed.exposure_confidence(_weather_counts(spark, data_dir, utc_date(F.col("PosTime")), []))

@@ -599,6 +599,30 @@ estimate AS (SELECT op, sum(p) AS estimate FROM cell_exposure GROUP BY op)
 SELECT op, reports, coalesce(n, 0) AS weather_reports, coalesce(n, 0) / reports AS direct, estimate
 FROM total LEFT JOIN hit USING (op) LEFT JOIN estimate USING (op)"""
 
+AIRLINE_WEATHER_AVOIDANCE = f"""WITH {MET_CTES},
+hit AS (SELECT DISTINCT row_no FROM met),
+flagged AS (SELECT Op AS op, lat_idx, lon_idx, date_trunc('month', day) AS month, hit.row_no IS NOT NULL AS met
+            FROM flown LEFT JOIN hit USING (row_no)),
+shares AS (SELECT op, met, avg(CAST(met AS DOUBLE)) OVER (PARTITION BY lat_idx, lon_idx, month) AS share FROM flagged)
+SELECT op, count(*) AS reports, count(*) FILTER (met) AS observed, sum(share) AS expected,
+       count(*) FILTER (met) / nullif(sum(share), 0) AS ratio FROM shares GROUP BY op"""
+
+EXPOSURE_CONFIDENCE_BY_AIRLINE = f"""WITH {MET_CTES},
+hit AS (SELECT DISTINCT row_no FROM met),
+days AS (SELECT Op AS op, day, count(*) AS n, count(hit.row_no) AS m FROM flown LEFT JOIN hit USING (row_no) GROUP BY ALL),
+total AS (SELECT op, count(*) AS days, sum(n) AS n, sum(m) AS m FROM days GROUP BY op),
+left_out AS (SELECT op, (t.m - d.m) / nullif(t.n - d.n, 0) AS s FROM days d JOIN total t USING (op)),
+means AS (SELECT op, avg(s) AS mean FROM left_out GROUP BY op),
+errors AS (SELECT op, sum((s - mean) * (s - mean)) AS squares FROM left_out JOIN means USING (op) GROUP BY op),
+result AS (SELECT op, days, m / n AS share, CASE WHEN days > 1 THEN sqrt((days - 1) / days * squares) END AS std_error
+           FROM total JOIN errors USING (op))
+SELECT op, days, share, std_error, CASE WHEN days > 1 THEN greatest(share - 1.96 * std_error, 0) END AS low,
+       CASE WHEN days > 1 THEN least(share + 1.96 * std_error, 1) END AS high FROM result"""
+
+WEATHER_ALERTS = f"""WITH {MET_CTES}
+SELECT CAST(day AS DATE) AS day, Reg AS reg, Call AS callsign, raw_text AS bulletin, min(PosTime) AS entered_ms
+FROM met GROUP BY ALL"""
+
 ADVISORY_DAY_FILES = f"""WITH {VALIDITY_CTES},{RING_CTES}
 SELECT file_name, properties.hazard AS hazard, properties.base AS base, properties.top AS top, from_ms, to_ms, raw_text,
        CASE WHEN len(ring0) > 0 AND list_bool_and(list_transform(ring0,
@@ -606,6 +630,9 @@ SELECT file_name, properties.hazard AS hazard, properties.base AS base, properti
 FROM r0"""
 
 BY_JOB = {
+    "airline_weather_avoidance": AIRLINE_WEATHER_AVOIDANCE,
+    "exposure_confidence_by_airline": EXPOSURE_CONFIDENCE_BY_AIRLINE,
+    "stream_weather_alerts": WEATHER_ALERTS,
     "report_cleaning_losses": REPORT_CLEANING_LOSSES,
     "airline_spellings": AIRLINE_SPELLINGS,
     "recover_missing_airlines": RECOVER_MISSING_AIRLINES,

@@ -31,6 +31,11 @@ REPORT_COLUMNS = [f.name for f in POSITION_REPORT_SCHEMA.fields]
 # that name the file it came from.
 REPORT_FIELDS = [f for f in POSITION_REPORT_SCHEMA.fields if f.name not in ("archive", "member")]
 
+ARCHIVE_BUNDLE_SCHEMA = T.StructType([
+    T.StructField("path", T.StringType()),
+    T.StructField("content", T.BinaryType()),
+])
+
 ADVISORY_PROPERTIES = T.StructType([
     T.StructField("data", T.StringType()),
     T.StructField("icaoId", T.StringType()),

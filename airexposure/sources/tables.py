@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from airexposure.schemas import (
+    ARCHIVE_BUNDLE_SCHEMA,
     ARCHIVE_LISTING_SCHEMA,
     POSITION_REPORT_SCHEMA,
     REPORT_LINE_SCHEMA,
@@ -20,12 +21,14 @@ POSITION_REPORTS = "position_reports"
 REPORT_LINES = "report_lines"
 SIGMET_FEATURES = "sigmet_features"
 ARCHIVE_LISTING = "archive_listing"
+ARCHIVE_BUNDLES = "archive_bundles"
 
 SCHEMAS = {
     POSITION_REPORTS: POSITION_REPORT_SCHEMA,
     REPORT_LINES: REPORT_LINE_SCHEMA,
     SIGMET_FEATURES: SIGMET_FEATURE_SCHEMA,
     ARCHIVE_LISTING: ARCHIVE_LISTING_SCHEMA,
+    ARCHIVE_BUNDLES: ARCHIVE_BUNDLE_SCHEMA,
 }
 
 
@@ -51,3 +54,7 @@ def report_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def archive_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, ARCHIVE_LISTING)
+
+
+def archive_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, ARCHIVE_BUNDLES)

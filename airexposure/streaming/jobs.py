@@ -45,6 +45,8 @@ from airexposure.sources.tables import sigmet_features
 MAX_BATCH = 4 << 30  # bytes
 # Weather is stored as changes between neighbouring cells, apart from any older store of totals per cell.
 CHANGES = "changes"
+# Joined streams store reports by day, apart from any older store without days.
+BY_DAY = "by_day"
 TIME_CHANGES = "lat_idx bigint, lon_idx bigint, ms bigint, n bigint"
 
 
@@ -237,21 +239,36 @@ def stream_report_lines_ingest(spark: SparkSession, data_dir: str, glob: str = "
 _ONE_BATCH = threading.Lock()
 
 
-class DeltaExposure:
-    """Exposure maintained from two streams with delta joins.
+class DeltaJoin:
+    """Results of the encounters between two streams, kept with delta joins.
 
     A report batch joins the advisories of all finished batches, and an
     advisory batch the reports of all finished ones, so every (report,
-    advisory) pair is counted exactly once, by the later of its two batches.
+    advisory) pair is met exactly once, by the later of its two batches.
     A batch stores its parts under a name of its own and is listed as
     finished only after the last of them.  Parts of an unfinished batch are
     never read: after a restart it runs again under a new name and meets
     whatever has been finished meanwhile.  Batches run one at a time.
+
+    Reports are stored by the day of their time, and an advisory batch reads only the days in which
+    its advisories are valid.
     """
 
     def __init__(self, spark: SparkSession, store: str):
         self.spark, self.store = spark, store
 
+    def of_encounters(self, reports: DataFrame, advisories: DataFrame) -> DataFrame:
+        """What to keep of the encounters between clean timed reports and prepared advisories."""
+        raise NotImplementedError
+
+    def of_reports(self, batch: DataFrame) -> dict[str, DataFrame]:
+        """Further parts to store of a report batch."""
+        return {}
+
+    def of_advisories(self, batch: DataFrame, prepared: DataFrame) -> dict[str, DataFrame]:
+        """Further parts to store of an advisory batch."""
+        return {}
+
     def _finished(self) -> DataFrame:
         return read_stored(self.spark, f"{self.store}/finished", "stream string, batch_id bigint, run string")
 
@@ -259,8 +276,8 @@ class DeltaExposure:
         rows = read_stored(self.spark, f"{self.store}/{part}", f"{schema}, run string")
         return rows.join(self._finished().select("run"), "run", "left_semi").drop("run")
 
-    def _write(self, rows: DataFrame, part: str, run: str) -> None:
-        rows.write.mode("overwrite").parquet(f"{self.store}/{part}/run={run}")
+    def _write(self, rows: DataFrame, part: str, run: str, *by: str) -> None:
+        rows.write.mode("overwrite").partitionBy(*by).parquet(f"{self.store}/{part}/run={run}")
 
     def _finish(self, stream: str, batch_id: int, run: str) -> None:
         done = self.spark.createDataFrame([(stream, batch_id, run)], "stream string, batch_id bigint, run string")
@@ -276,9 +293,12 @@ class DeltaExposure:
             if self._is_finished("reports", batch_id):
                 return
             run = f"reports-{batch_id}-{uuid.uuid4().hex}"
-            self._write(batch, "reports", run)
-            self._write(traffic_counts(batch), "traffic", run)
-            self._write(self._encounters(batch, self._stored("features", _FEATURE_DDL)), "encounters", run)
+            timed = pos.clean_reports_timed(batch).withColumn("day", utc_date(F.col("PosTime")))
+            self._write(timed.hint("rebalance", F.col("day")), "reports", run, "day")
+            for part, rows in self.of_reports(batch).items():
+                self._write(rows, part, run)
+            advisories = adv.weather_advisories(self._stored("features", _FEATURE_DDL))
+            self._write(self.of_encounters(timed, adv.encounter_advisories(advisories)), "encounters", run)
             self._finish("reports", batch_id, run)
 
     def advisory_batch(self, batch: DataFrame, batch_id: int) -> None:
@@ -288,14 +308,34 @@ class DeltaExposure:
                 return
             run = f"features-{batch_id}-{uuid.uuid4().hex}"
             self._write(batch, "features", run)
-            self._write(wx.time_changes(adv.weather_advisories(batch)), "weather", run)
-            self._write(self._encounters(self._stored("reports", _REPORT_DDL), batch), "encounters", run)
+            prepared = materialize(adv.weather_advisories(batch))
+            for part, rows in self.of_advisories(batch, prepared).items():
+                self._write(rows, part, run)
+            advisories = adv.encounter_advisories(prepared)
+            self._write(self.of_encounters(self.reports_during(advisories), advisories), "encounters", run)
             self._finish("features", batch_id, run)
 
-    def _encounters(self, reports: DataFrame, features: DataFrame) -> DataFrame:
-        prepared = adv.weather_advisories(features)
-        pairs = enc.encounter_pairs(pos.clean_reports_timed(reports), adv.encounter_advisories(prepared))
-        return enc.encounter_counts(pairs)
+    def reports_during(self, advisories: DataFrame) -> DataFrame:
+        """Stored reports of the days in which any of the advisories is valid; only their folders are read.
+
+        The days, at most those of the calendar, become a literal filter.
+        """
+        valid = F.explode(F.sequence(utc_date(F.col("from_ms")), utc_date(F.col("to_ms")))).alias("day")
+        days = advisories.where(F.col("to_ms") > F.col("from_ms")).select(valid).distinct().collect()
+        return self._stored("reports", f"{_REPORT_DDL}, day date").where(F.col("day").isin([row["day"] for row in days]))
+
+
+class DeltaExposure(DeltaJoin):
+    """Exposure per airline, maintained from both streams."""
+
+    def of_encounters(self, reports: DataFrame, advisories: DataFrame) -> DataFrame:
+        return enc.encounter_counts(enc.encounter_pairs(reports, advisories))
+
+    def of_reports(self, batch: DataFrame) -> dict[str, DataFrame]:
+        return {"traffic": traffic_counts(batch)}
+
+    def of_advisories(self, batch: DataFrame, prepared: DataFrame) -> dict[str, DataFrame]:
+        return {"weather": wx.time_changes(prepared)}
 
     def _sum(self, part: str, schema: str, keys: list[str], value: str) -> DataFrame:
         return self._stored(part, schema).groupBy(*keys).agg(F.sum(value).alias(value))
@@ -310,25 +350,64 @@ class DeltaExposure:
         return ex.airline_exposure(ex.cell_exposure(ex.exposure_factors(counts, weather, wx_counts)))
 
 
+class DeltaAlerts(DeltaJoin):
+    """When each flight first entered the area of a bulletin, maintained from both streams.
+
+    :meth:`alerts` may be read at any time; it holds what the finished batches have found.
+    """
+
+    FLIGHT = {"reg": "Reg", "callsign": "Call"}
+    ALERT = ["day", *FLIGHT, "bulletin"]
+
+    def of_encounters(self, reports: DataFrame, advisories: DataFrame) -> DataFrame:
+        flights = reports.withColumns({name: F.col(column) for name, column in self.FLIGHT.items()})
+        pairs = enc.encounter_pairs(flights, advisories, carry_report=("day", *self.FLIGHT), carry_advisory=("bulletin",))
+        return pairs.groupBy(*self.ALERT).agg(F.min("PosTime").alias("entered_ms"))
+
+    def of_advisories(self, batch: DataFrame, prepared: DataFrame) -> dict[str, DataFrame]:
+        text = F.col("properties.rawSigmet")
+        return {"bulletins": batch.select(F.md5(text).alias("bulletin"), text.alias("text")).distinct()}
+
+    def alerts(self) -> DataFrame:
+        found = self._stored("encounters", "day date, reg string, callsign string, bulletin string, entered_ms bigint")
+        texts = self._stored("bulletins", "bulletin string, text string").dropDuplicates(["bulletin"])
+        return (found.groupBy(*self.ALERT).agg(F.min("entered_ms").alias("entered_ms")).join(texts, "bulletin")
+                .select("day", *self.FLIGHT, F.col("text").alias("bulletin"), "entered_ms"))
+
+
 _REPORT_DDL = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in POSITION_REPORT_SCHEMA.fields)
 _FEATURE_DDL = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in SIGMET_FEATURE_SCHEMA.fields)
 
 
-def stream_exposure_by_airline(spark: SparkSession, data_dir: str,
-                               report_glob: str = "position_reports.parquet",
-                               feature_glob: str = "sigmet_features.parquet",
-                               store: str | None = None, max_files: int | None = None) -> DataFrame:
-    """Per-airline exposure kept current while reports and advisory files both stream in."""
-    store = f"{_location(spark, data_dir, 'stream_exposure_by_airline', store)}/{CHANGES}"
-    state = DeltaExposure(spark, store)
-    features = stream_files(spark, data_dir, feature_glob, SIGMET_FEATURE_SCHEMA, max_files)
-    reports = _reports(spark, data_dir, report_glob, max_files)
-    adv_query = (features.writeStream.option("checkpointLocation", f"{store}/checkpoint_features")
+def _join_streams(state: DeltaJoin, data_dir: str, report_glob: str, feature_glob: str, max_files: int | None) -> None:
+    """Process every report and advisory file available now."""
+    features = stream_files(state.spark, data_dir, feature_glob, SIGMET_FEATURE_SCHEMA, max_files)
+    reports = _reports(state.spark, data_dir, report_glob, max_files)
+    adv_query = (features.writeStream.option("checkpointLocation", f"{state.store}/checkpoint_features")
                  .foreachBatch(state.advisory_batch).trigger(availableNow=True).start())
-    rep_query = (reports.writeStream.option("checkpointLocation", f"{store}/checkpoint_reports")
+    rep_query = (reports.writeStream.option("checkpointLocation", f"{state.store}/checkpoint_reports")
                  .foreachBatch(state.report_batch).trigger(availableNow=True).start())
     for q in (adv_query, rep_query):
         q.awaitTermination()
         if q.exception() is not None:
             raise RuntimeError(str(q.exception()))
+
+
+def stream_exposure_by_airline(spark: SparkSession, data_dir: str,
+                               report_glob: str = "position_reports.parquet",
+                               feature_glob: str = "sigmet_features.parquet",
+                               store: str | None = None, max_files: int | None = None) -> DataFrame:
+    """Per-airline exposure kept current while reports and advisory files both stream in."""
+    state = DeltaExposure(spark, f"{_location(spark, data_dir, 'stream_exposure_by_airline', store)}/{BY_DAY}")
+    _join_streams(state, data_dir, report_glob, feature_glob, max_files)
     return state.exposure()
+
+
+def stream_weather_alerts(spark: SparkSession, data_dir: str,
+                          report_glob: str = "position_reports.parquet",
+                          feature_glob: str = "sigmet_features.parquet",
+                          store: str | None = None, max_files: int | None = None) -> DataFrame:
+    """An alert for each flight and bulletin it flew into, while reports and advisory files both stream in."""
+    state = DeltaAlerts(spark, f"{_location(spark, data_dir, 'stream_weather_alerts', store)}/{BY_DAY}")
+    _join_streams(state, data_dir, report_glob, feature_glob, max_files)
+    return state.alerts()

@@ -9,6 +9,9 @@ from airexposure.streaming import jobs as streams
 from tests.frames import assert_same_rows, duck, rows_of_duckdb, rows_of_spark
 
 JOBS = {
+    "airline_weather_avoidance": exposure.airline_weather_avoidance,
+    "exposure_confidence_by_airline": exposure.exposure_confidence_by_airline,
+    "stream_weather_alerts": streams.stream_weather_alerts,
     "report_cleaning_losses": traffic.report_cleaning_losses,
     "airline_spellings": traffic.airline_spellings,
     "recover_missing_airlines": traffic.recover_missing_airlines,
