@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from airexposure.llm.frames import checkpointed, with_text, without_texts
 
-BLOCK = 32_768  # bytes
+BLOCK = 1024  # bytes; most texts have several blocks
 DOCUMENT = ["doc_id", "text_sha256", "n_bytes"]
 
 

@@ -74,21 +74,30 @@ def repeated_ids(docs: DataFrame) -> DataFrame:
     return docs.groupBy("doc_id").count().where("count > 1").select("doc_id")
 
 
-def _flagged(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """``docs`` with ``_likely``: whether the doc_id may be among ``ids``; false is certain.
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, with underscores added until no column of ``df`` is called so."""
+    taken = {column.lower() for column in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
+def _flagged(docs: DataFrame, ids: DataFrame) -> tuple[DataFrame, str]:
+    """``docs`` with one more column, and its name: whether the doc_id may be among ``ids``; false is certain.
 
     The ids set bits of a map of fixed size (8 MB), which is sent to every executor.  With very many
     ids more rows are flagged than need be.
     """
+    at, bucket, bits, likely = (free_name(docs, name) for name in ("_at", "_bucket", "_map", "_likely"))
     slot = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS))
     maps = (ids.select(slot.alias("slot"))
-            .groupBy(F.bitmap_bucket_number("slot").alias("_bucket"))
-            .agg(F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("_map")))
-    is_set = F.expr("shiftright(cast(conv(hex(substring(_map, cast(_at div 8 as int) + 1, 1)), 16, 10) as int), "
-                    "cast(_at % 8 as int)) & 1 = 1")
-    return (docs.withColumn("_at", F.bitmap_bit_position(slot)).withColumn("_bucket", F.bitmap_bucket_number(slot))
-            .join(F.broadcast(maps), "_bucket", "left").withColumn("_likely", F.coalesce(is_set, F.lit(False)))
-            .drop("_at", "_bucket", "_map"))
+            .groupBy(F.bitmap_bucket_number("slot").alias(bucket))
+            .agg(F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias(bits)))
+    is_set = F.expr(f"shiftright(cast(conv(hex(substring({bits}, cast({at} div 8 as int) + 1, 1)), 16, 10) as int), "
+                    f"cast({at} % 8 as int)) & 1 = 1")
+    return (docs.withColumn(at, F.bitmap_bit_position(slot)).withColumn(bucket, F.bitmap_bucket_number(slot))
+            .join(F.broadcast(maps), bucket, "left").withColumn(likely, F.coalesce(is_set, F.lit(False)))
+            .drop(at, bucket, bits)), likely
 
 
 def likely_rows(docs: DataFrame, ids: DataFrame) -> DataFrame:
@@ -96,21 +105,21 @@ def likely_rows(docs: DataFrame, ids: DataFrame) -> DataFrame:
 
     It keeps most texts out of the shuffle of that join.
     """
-    return _flagged(docs, ids).where("_likely").drop("_likely")
+    return flagged_rows(docs, ids)[1]
 
 
 def flagged_rows(docs: DataFrame, ids: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The rows of ``docs`` whose doc_id isn't among ``ids``, as far as that is certain, and all others."""
-    flagged = _flagged(docs, ids)
-    return flagged.where("not _likely").drop("_likely"), flagged.where("_likely").drop("_likely")
+    flagged, likely = _flagged(docs, ids)
+    return flagged.where(~F.col(likely)).drop(likely), flagged.where(F.col(likely)).drop(likely)
 
 
 def without_rows(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose doc_id isn't among ``ids``; only likely ones are shuffled."""
-    flagged = _flagged(docs, ids)
-    gone = ids.select(F.col("doc_id").alias("_gone")).distinct()
-    unsure = flagged.where("_likely").join(gone, F.col("doc_id") == F.col("_gone"), "left_anti")
-    return flagged.where("not _likely").unionByName(unsure).drop("_likely")
+    others, likely = flagged_rows(docs, ids)
+    name = free_name(docs, "_gone")
+    gone = ids.select(F.col("doc_id").alias(name)).distinct()
+    return others.unionByName(likely.join(gone, F.col("doc_id") == F.col(name), "left_anti"))
 
 
 def without_texts(docs: DataFrame, gone: DataFrame) -> DataFrame:
@@ -118,8 +127,9 @@ def without_texts(docs: DataFrame, gone: DataFrame) -> DataFrame:
 
     Only rows whose doc_id is likely among ``gone`` or repeated are shuffled.
     """
-    flagged = _flagged(docs, gone.select("doc_id").unionByName(repeated_ids(docs)))
-    pairs = gone.select(F.col("doc_id").alias("_gone"), F.col("text_sha256").alias("_gone_text"))
-    unsure = flagged.where("_likely").withColumn("_text", text_digest())
-    unsure = unsure.join(pairs, F.col("doc_id").eqNullSafe(F.col("_gone")) & (F.col("_text") == F.col("_gone_text")), "left_anti")
-    return flagged.where("not _likely").unionByName(unsure.dropDuplicates(["doc_id", "_text"]).drop("_text")).drop("_likely")
+    others, likely = flagged_rows(docs, gone.select("doc_id").unionByName(repeated_ids(docs)))
+    text, gone_id, gone_text = (free_name(docs, name) for name in ("_text", "_gone", "_gone_text"))
+    pairs = gone.select(F.col("doc_id").alias(gone_id), F.col("text_sha256").alias(gone_text))
+    same = F.col("doc_id").eqNullSafe(F.col(gone_id)) & (F.col(text) == F.col(gone_text))
+    unsure = likely.withColumn(text, text_digest()).join(pairs, same, "left_anti")
+    return others.unionByName(unsure.dropDuplicates(["doc_id", text]).drop(text))

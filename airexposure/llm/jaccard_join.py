@@ -22,9 +22,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airexposure.llm.components import components
-from airexposure.llm.frames import checkpointed, likely_rows, map_texts, repeated_ids, text_digest, with_text, without_rows
+from airexposure.llm.frames import checkpointed, free_name, likely_rows, map_texts, repeated_ids, text_digest, with_text, without_rows
 from airexposure.llm.shingles import mixed, run_hashes, word_hashes
+from airexposure.operators.components import components
 
 WORDS = 5
 KEYS, FUNCTIONS = 36, 3
@@ -219,9 +219,10 @@ def drop_similar(docs: DataFrame, percent: int = 75) -> DataFrame:
     """
     if repeated_ids(docs).isEmpty():
         return without_similar(docs, percent)
-    pairs = docs.withColumn("_text", text_digest()).dropDuplicates(["doc_id", "_text"]).orderBy("doc_id", "_text")
-    numbered = checkpointed(pairs.withColumn("_own_id", F.col("doc_id")).withColumn("doc_id", F.monotonically_increasing_id()))
-    return without_similar(numbered, percent).withColumn("doc_id", F.col("_own_id")).select(docs.columns)
+    text, own_id = free_name(docs, "_text"), free_name(docs, "_own_id")
+    pairs = docs.withColumn(text, text_digest()).dropDuplicates(["doc_id", text]).orderBy("doc_id", text)
+    numbered = checkpointed(pairs.withColumn(own_id, F.col("doc_id")).withColumn("doc_id", F.monotonically_increasing_id()))
+    return without_similar(numbered, percent).withColumn("doc_id", F.col(own_id)).select(docs.columns)
 
 
 def without_similar(docs: DataFrame, percent: int) -> DataFrame:
