@@ -66,6 +66,23 @@ def chunks(texts: list[str], characters: int) -> Iterator[list[str]]:
         yield texts[start:]
 
 
+HOT, PARTS = 1_000, 64
+
+
+def join_spread(rows: DataFrame, found: DataFrame, keys: list[str]) -> DataFrame:
+    """``rows`` joined with ``found``, a stored table with one row for each key and, as n, its number of rows.
+
+    The rows of a key that has more than a thousandth of all are dealt to 64 tasks.  There are fewer
+    than 1,000 such keys at any size, so a list of them is sent to every task.
+    """
+    total = found.agg(F.sum("n")).first()[0] or 0
+    hot = found.where(F.col("n") * HOT > total).select(*keys, F.lit(PARTS).alias("_parts"))
+    own = F.pmod(F.xxhash64(*rows.columns), F.coalesce("_parts", F.lit(1)))
+    every = F.explode(F.sequence(F.lit(0).cast("long"), F.when(F.col("n") * HOT > total, PARTS - 1).otherwise(0).cast("long")))
+    return (rows.join(F.broadcast(hot), keys, "left").withColumn("_part", own).drop("_parts")
+            .join(found.select("*", every.alias("_part")), [*keys, "_part"]).drop("_part"))
+
+
 FILTER_BITS = 1 << 26
 
 

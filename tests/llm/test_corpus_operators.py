@@ -285,3 +285,22 @@ def test_repeats(docs, texts, empty):
         kept = " ".join(word for i, word in enumerate(own) if i not in gone)
         assert found[k] == {"doc_id": k, "n_words": len(own), "n_removed": len(gone), "kept_sha256": sha(kept)}
     assert repeated_passages.remove_repeats(empty).count() == 0
+
+
+def test_branches_part_paths():
+    parts = [{"at": 2, "again": 0b111, "from_one": 0b110, "to_one": 0b111}, {"at": 5, "again": 0b11, "from_one": 0b01, "to_one": 0b11}]
+    first, last = repeated_passages.paths(9, parts)
+    assert list(zip(first.tolist(), last.tolist())) == [(2, 5), (6, 6)]
+    assert repeated_passages.paths(4, parts)[1].tolist() == [3]  # a text shorter than its stretches
+
+
+def test_only_equal_words_are_removed(spark):
+    """Hashes are made to match here where the words differ: in texts 1 and 2, but not in 3 and 4."""
+    passage = prose(40)
+    texts = {1: prose(40), 2: prose(40), 3: passage, 4: "more " + passage}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    parts = spark.createDataFrame([(k, [(int(k == 4), 63, 62, 31)]) for k in texts],
+                                  "doc_id long, parts array<struct<at: int, again: int, from_one: int, to_one: int>>")
+    found = by_id(repeated_passages.cut_equal(docs, parts))
+    assert {k: row["n_removed"] for k, row in found.items()} == {1: 0, 2: 0, 3: 40, 4: 40}
+    assert found[1]["cut_sha256"] == sha(texts[1]) and found[4]["cut_sha256"] == sha("more")
