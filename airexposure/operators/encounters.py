@@ -42,6 +42,8 @@ DEFAULT_BROADCAST_VERTICES = 1_000_000
 # Tasks over which the reports of one hot key are spread when both sides are
 # shuffled; the advisory side is repeated as many times.
 DEFAULT_SALT = 32
+# Reports of one cell that a task tests against the outlines crossing it.
+DEFAULT_TOGETHER = 5_000
 BLOCK_KEYS = ["block_lat", "block_lon"]
 BLOCK_BITS = 3  # a block has 2^3 cells a side, one bit each of a 64-bit number
 ALL_CELLS = -1
@@ -241,20 +243,28 @@ def outline_cells(outlines: DataFrame, size: float = CELL_SIZE) -> DataFrame:
 
 
 def reports_in_rings(reports: DataFrame, rings: DataFrame, size: float = CELL_SIZE,
-                     salt: int = DEFAULT_SALT) -> DataFrame:
+                     together: int = DEFAULT_TOGETHER) -> DataFrame:
     """For each ring row, the number of reports inside it (0 when none).
 
     Each distinct outline is counted once.  Cells wholly inside it add their
     report count; single reports are tested only in the cells along its edges.
+    Both sides of that test are shuffled.  A cell with more than ``together``
+    reports is split into parts, and only its outlines are repeated for each part.
     """
     named = rings.withColumn("outline", F.sha2("coordinates", 256))
     outlines = spread(named.select("outline", "ring"), ["outline"]).dropDuplicates(["outline"])
     cells = materialize(outline_cells(outlines, size))
     points = with_cell(reports.select("Id", "PosTime", "Lat", "Long"), size=size)
-    per_cell = points.groupBy(*CELL_KEYS).agg(F.count(F.lit(1)).alias("n"))
-    whole = cells.where(F.col("edges").isNull()).join(per_cell, CELL_KEYS).select("outline", "n")
-    single, along = _salted(points, cells.where(F.col("edges").isNotNull()), salt)
-    tested = (single.join(along, [*CELL_KEYS, "salt"])
+    # One row for each cell of the grid that has reports, so its size has a limit at any traffic.
+    per_cell = F.broadcast(points.groupBy(*CELL_KEYS).agg(F.count(F.lit(1)).alias("n")))
+    parts = F.ceil(F.col("n") / F.lit(together))
+    met = cells.join(per_cell, CELL_KEYS)
+    whole = met.where(F.col("edges").isNull()).select("outline", "n")
+    along = (met.where(F.col("edges").isNotNull())
+             .select("outline", *CELL_KEYS, "edges", F.explode(F.sequence(F.lit(0).cast("bigint"), parts - 1)).alias("part")))
+    single = points.join(per_cell, CELL_KEYS).select(
+        *CELL_KEYS, "Lat", "Long", F.pmod(F.xxhash64("Id", "PosTime", "Lat", "Long"), parts).alias("part"))
+    tested = (single.join(along.hint("merge"), [*CELL_KEYS, "part"])
               .where(inside_ring(F.col("Lat"), F.col("Long"), F.col("edges")))
               .groupBy("outline").agg(F.count(F.lit(1)).alias("n")))
     hits = whole.unionByName(tested).groupBy("outline").agg(F.sum("n").alias("reports"))

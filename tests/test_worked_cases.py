@@ -5,6 +5,7 @@ All bulletins, outlines and reports are made up for the tests.
 
 import os
 from datetime import datetime, timezone
+from itertools import takewhile
 
 import pytest
 from pyspark.sql import functions as F
@@ -86,6 +87,21 @@ def test_reports_in_rings_equal_a_test_of_every_report(spark):
     assert got["a", 0] == got["b", 0] > 0
 
 
+def test_outlines_are_never_sent_to_every_task(spark, scratch):
+    # A stored table of a few outlines looks small, but may cover very many cells.
+    spark.createDataFrame([("a", 0, "square", SQUARE)], "file_name string, feature_no int, coordinates string, ring array<array<double>>"
+                          ).write.parquet(f"{scratch}/rings")
+    reports = spark.createDataFrame([(k, 1, 1.1, 1.1) for k in range(20)], "Id bigint, PosTime bigint, Lat double, Long double")
+    counted = enc.reports_in_rings(reports, spark.read.parquet(f"{scratch}/rings"), together=3)
+    lines = counted._jdf.queryExecution().executedPlan().toString().splitlines()
+    depths = [len(line) - len(line.lstrip(" :+-")) for line in lines]
+    for k, line in enumerate(lines):
+        if "BroadcastExchange" in line:
+            below = takewhile(lambda n: depths[n] > depths[k], range(k + 1, len(lines)))
+            assert not any("edges#" in lines[n] or "outline#" in lines[n] for n in below)
+    assert [row.reports for row in counted.collect()] == [20]
+
+
 def test_report_files_of_one_month(spark, scratch):
     files = {"2025-11-30.tar.gz": ['{"Id": 1, "Op": "Air"}'],
              "2025-12-01.tar.gz": ['{"Id": 2, "Op": "\\u00c5ir ", "New": 1}', "", '{"Id": 3', '{"Id": 4, "Lat": "n/a"}', '{"Id": 5}', '{"Id": 5}'],
