@@ -15,6 +15,7 @@ pass for a frequent one.  Such windows are only longer than need be.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +28,8 @@ from airexposure.llm.shingles import mixed, run_hashes
 
 LONGEST, LEAST, BEST = 5, 100, 2000  # words of a phrase; occurrences; phrases of each language returned
 LEADS = [f"w{k + 1}" for k in range(LONGEST)]
-CHARACTERS = 3_000_000  # of texts worked on at once
+CHARACTERS = 1_000_000  # of texts worked on at once
+WINDOWS = 500_000  # returned at once, about as many at most
 MAP_BITS = 1 << 27
 SLICES = 64  # parts of a language that are ranked on their own first
 UNKNOWN = "und"
@@ -149,9 +151,13 @@ def lead_windows(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
         return {"lang": lang, **different({**dict(zip(LEADS, leads)), "n": np.ones(size, np.int64)})}
 
     def combine(parts: Iterator[dict]) -> Iterator[dict]:
-        if parts := list(parts):
-            found = different({name: np.concatenate([part[name] for part in parts]) for name in [*LEADS, "n"]})
-            yield {"lang": [parts[0]["lang"]] * len(found["n"]), **{name: found[name].view(np.int64) for name in found}}
+        held: list[dict] = []
+        for part in chain(parts, [None]):
+            if held and (part is None or sum(len(one["n"]) for one in [*held, part]) > WINDOWS):
+                found = different({name: np.concatenate([one[name] for one in held]) for name in [*LEADS, "n"]})
+                yield {"lang": [held[0]["lang"]] * len(found["n"]), **{name: found[name].view(np.int64) for name in found}}
+                held = []
+            held.append(part)
 
     return map_words(docs, f"lang string, {', '.join(f'{w} long' for w in LEADS)}, n long", count, combine)
 

@@ -54,3 +54,13 @@ def test_products_beyond_64_bits(spark):
     counts = spark.createDataFrame([("en", [1], big), ("en", [3], 3 * big), ("en", [1, 3], big - 1)], "lang string, words array<long>, f long")
     (row,) = phrases.scored(counts, spark.createDataFrame([("en", 7 * big)], "lang string, n long")).collect()
     assert row["score"] == 1000 * (big - 1) * 7 * big // (3 * big * big)
+
+
+def test_windows_are_returned_in_batches_of_limited_size(spark, monkeypatch):
+    taken: dict = {}
+    monkeypatch.setattr(phrases, "map_words", lambda docs, schema, columns, combine: taken.update(combine=combine))
+    phrases.lead_windows(spark.range(1), np.zeros(8, np.uint8))
+    parts = ({"lang": "en", **{lead: np.arange(k, k + 200_000, dtype=np.uint64) for lead in phrases.LEADS}, "n": np.ones(200_000, np.int64)}
+             for k in range(0, 1_200_000, 200_000))
+    sizes = [len(found["n"]) for found in taken["combine"](parts)]
+    assert sum(sizes) == 1_200_000 and max(sizes) <= 500_000
