@@ -17,6 +17,7 @@ from math import ceil, erf, log, sqrt
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,20 +25,24 @@ from airexposure.llm.frames import checkpointed
 
 TABLES, SHARE = 2, 0.9  # tables, and the chance each is searched to
 WIDTH = 1.0  # of a slot, with vectors scaled to length 1
-BUCKET = 2_000  # vectors in a bucket on average
-BLOCK = 16_000  # vectors that one task handles, twice as many at most
+BUCKET = 2_000  # vectors in a bucket on average, unless that takes too many probes
+PROBES = 100  # buckets that a query visits in a table, about as many at most
+BLOCK = 32_000  # vectors that one task handles, twice as many at most
+QUERIES = 50_000  # queries that one task handles
 SAMPLE = 4_000  # vectors from which the distance of neighbours is estimated
-ASKED = 500  # queries compared with a bucket at a time
+ASKED = 200  # queries compared with a bucket at a time
 SPAN = range(-5, 6)  # slots around the query's own
+EVERY = -1  # the bucket of all vectors
 
 
 def usable(vectors: DataFrame) -> DataFrame:
-    """vec_id and vector (doubles), without nulls, zero vectors and vectors with components that aren't finite."""
-    vector = F.transform("embedding", lambda x: x.cast("double"))
+    """vec_id and vector (of floats or doubles), without nulls, zero vectors and vectors with components that aren't finite."""
+    kind = "float" if vectors.schema["embedding"].dataType.simpleString() == "array<float>" else "double"
+    vector = F.transform("embedding", lambda x: x.cast(kind))
     finite = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     return (vectors.select(F.col("vec_id").cast("long").alias("vec_id"), vector.alias("vector"))
             .where(F.col("vec_id").isNotNull() & F.col("vector").isNotNull()).where(finite)
-            .withColumn("length", F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x))).where("length > 0"))
+            .withColumn("length", F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x.cast("double")))).where("length > 0"))
 
 
 def distinct_vectors(found: DataFrame, most: int) -> DataFrame:
@@ -56,8 +61,10 @@ class Tables:
 
     def __init__(self, size: int, count: int, longest: float, distance: float):
         random = np.random.default_rng(3)
-        functions = max(1, round(log(max(1, count / BUCKET)) / log(3.5)))
         self.longest, self.distance = longest, distance
+        functions, wanted = 1, round(log(max(1, count / BUCKET)) / log(3.5))
+        while functions < wanted and len(self.probes(np.full(functions + 1, 0.5))) <= PROBES:
+            functions += 1
         self.directions = random.normal(size=(TABLES, functions, size + 1))
         self.shifts = random.uniform(0, WIDTH, (TABLES, functions))
 
@@ -91,6 +98,19 @@ class Tables:
         return found
 
 
+def codes(slots: np.ndarray, table: int) -> np.ndarray:
+    """Buckets as numbers; slots lie well within -32 and 31, as vectors are scaled to length 1."""
+    out = np.full(len(slots), table, np.int64)
+    for slot in slots.T:
+        out = out * 64 + slot + 32
+    return out
+
+
+def matrix(column: pa.ChunkedArray, size: int) -> np.ndarray:
+    """A column of lists of equal size."""
+    return np.concatenate([np.zeros(0), *(chunk.flatten().to_numpy() for chunk in column.chunks)]).reshape(-1, size)
+
+
 def neighbour_distance(sample: np.ndarray, longest: float) -> float:
     """Typical distance of a unit query to its nearest vector in the sample."""
     if len(sample) < 2:
@@ -122,58 +142,70 @@ def nearest(vectors: DataFrame, is_query: F.Column, k: int = 20) -> DataFrame:
     asked = all_rows.where(is_query).select(F.col("vec_id").alias("query_id"), F.col("vector").alias("sought"))
     queries = asked.groupBy("sought").agg(F.min("query_id").alias("first"))
 
-    @F.pandas_udf("array<string>")
+    @F.pandas_udf("array<long>")
     def own_buckets(vector: pd.Series) -> pd.Series:
-        slots = np.floor(tables.value.places(np.array(vector.tolist()), False)).astype(int).tolist()
-        return pd.Series([[f"{table}:{slot}" for table, slot in enumerate(row)] for row in slots])
+        slots = np.floor(tables.value.places(np.array(vector.tolist(), float), False)).astype(int)
+        return pd.Series([*np.stack([codes(slots[:, table], table) for table in range(TABLES)], axis=1)])
 
-    @F.pandas_udf("array<string>")
+    @F.pandas_udf("array<long>")
     def probed_buckets(vector: pd.Series) -> pd.Series:
-        places = tables.value.places(np.array(vector.tolist()), True)
-        return pd.Series([[f"{table}:{slot}" for table, place in enumerate(row) for slot in tables.value.probes(place)] for row in places])
+        places = tables.value.places(np.array(vector.tolist(), float), True)
+        return pd.Series([np.concatenate([codes(np.array(tables.value.probes(place)), table) for table, place in enumerate(row)]) for row in places])
 
     # A group holds many small buckets, so that a task returns few candidates for each query.
     groups = F.lit(ceil(TABLES * count / BLOCK) or 1)
     indexed = found.select("vec_id", "vector", F.explode(own_buckets("vector")).alias("bucket")).withColumn("group", F.pmod(F.xxhash64("bucket"), groups))
     blocks = indexed.groupBy("group").agg(F.ceil(F.count("*") / (2 * BLOCK)).alias("blocks"))
     indexed = indexed.join(blocks, "group").withColumn("block", F.pmod(F.xxhash64("vec_id"), "blocks")).drop("blocks")
+    queries = checkpointed(queries.repartition(spark.sparkContext.defaultParallelism, "first"))
     probing = queries.select("first", "sought", probed_buckets("sought").alias("probed"))
     probing = probing.withColumn("group", F.explode(F.array_distinct(F.transform("probed", lambda b: F.pmod(F.xxhash64(b), groups)))))
     probing = (probing.withColumn("probed", F.filter("probed", lambda b: F.pmod(F.xxhash64(b), groups) == F.col("group"))).join(blocks, "group")
                .withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))).drop("blocks"))
 
-    def best(asking: pd.DataFrame, held: pd.DataFrame) -> pd.DataFrame:
-        visits: dict[str, list[int]] = {}
-        for query, buckets in enumerate(asking["probed"]):
-            for bucket in buckets:
-                visits.setdefault(bucket, []).append(query)
-        found = [np.zeros((3, 0))]
-        if visits and len(held):
-            left, right = np.array(asking["sought"].tolist()), np.array(held["vector"].tolist())
-            for bucket, rows in held.groupby("bucket").indices.items():
-                if bucket in visits:
-                    few = min(k + 5, len(rows))  # a few more, as rounding may swap close ones
-                    for start in range(0, len(visits[bucket]), ASKED):
-                        query = np.array(visits[bucket][start:start + ASKED])
-                        rough = left[query] @ right[rows].T
-                        chosen = np.argpartition(-rough, few - 1, axis=1)[:, :few]
-                        found.append(np.stack([np.repeat(query, few), rows[chosen].ravel(), np.take_along_axis(rough, chosen, 1).ravel()]))
-        query, row, score = np.concatenate(found, axis=1)
-        near = held["vec_id"].to_numpy()[row.astype(int)]
-        same = np.unique(near, return_inverse=True)[1]
-        once = np.unique(query.astype(int) * (len(held) + 1) + same, return_index=True)[1]  # both tables may give a vector
-        order = once[np.lexsort((-score[once], query[once]))]
-        query, row, near = query[order].astype(int), row[order].astype(int), near[order]
-        place = np.arange(len(query)) - np.searchsorted(query, query)
-        query, row, near = (x[place < k + 5] for x in (query, row, near))
-        exact = np.cumsum(left[query] * right[row], axis=1)[:, -1] if len(query) else np.zeros(0)  # always summed in the same order
-        return pd.DataFrame({"first": asking["first"].to_numpy()[query], "near": near, "score": exact})
-
-    def search(asking: DataFrame, held: DataFrame) -> DataFrame:
+    def best(asking: pa.Table, held: pa.Table) -> pa.Table:
+        left, right, ids = matrix(asking["sought"], size), matrix(held["vector"], size), held["vec_id"].to_numpy()
+        # Rough products are of single precision, from vectors of length 1 at most.
+        rough_left = (left / np.linalg.norm(left, axis=1, keepdims=True)).astype(np.float32)
+        rough_right = (right / longest).astype(np.float32)
+        bucket = held["bucket"].to_numpy()
+        order = np.argsort(bucket, kind="stable")
+        names, begins = np.unique(bucket[order], return_index=True)
+        members = dict(zip(names.tolist(), np.split(order, begins[1:])))
+        out = [(np.zeros(0, int), np.zeros(0, int), np.zeros(0))]
+        for start in range(0, len(left), ASKED):
+            visits: dict[int, list[int]] = {}
+            for query, buckets in enumerate(asking["probed"].slice(start, ASKED).to_pylist(), start):
+                for name in buckets:
+                    visits.setdefault(name, []).append(query)
+            found = [np.zeros((3, 0))]
+            for name in members.keys() & visits.keys():
+                query, rows = np.array(visits[name]), members[name]
+                few = min(k + 5, len(rows))  # a few more, as rounding may swap close ones
+                rough = -(rough_left[query] @ rough_right[rows].T)
+                chosen = np.argpartition(rough, few - 1, axis=1)[:, :few]
+                found.append(np.stack([np.repeat(query, few), rows[chosen].ravel(), np.take_along_axis(rough, chosen, 1).ravel()]))
+            query, row, less = np.concatenate(found, axis=1)
+            query, row = query.astype(int), row.astype(int)
+            once = np.lexsort((ids[row], query))  # both tables may give a vector
+            once = once[np.append(True, (np.diff(query[once]) != 0) | (np.diff(ids[row[once]]) != 0))[:len(once)]]
+            order = once[np.lexsort((less[once], query[once]))]
+            query, row = query[order], row[order]
+            place = np.arange(len(query)) - np.searchsorted(query, query)
+            query, row = query[place < k + 5], row[place < k + 5]
+            exact = np.cumsum(left[query] * right[row], axis=1)[:, -1]  # always summed in the same order
+            out.append((query, row, exact))
+        query, row, exact = (np.concatenate(parts) for parts in zip(*out))
+        return pa.table({"first": asking["first"].to_numpy()[query], "near": ids[row], "score": exact})
+
+    def search(asking: DataFrame, held: DataFrame, n_asking: int) -> DataFrame:
         """(first, found): the best k + 1 ids of each query with their scores, stored."""
-        keys = ["group", "block"]
-        pairs = (asking.groupBy(*keys).cogroup(held.groupBy(*keys)).applyInPandas(best, "first long, near long, score double")
-                 .dropDuplicates(["first", "near"]))
+        parts = ceil(n_asking / QUERIES) or 1
+        asking = asking.withColumn("part", F.pmod(F.xxhash64("first"), F.lit(parts)))
+        held = held.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(parts - 1).cast("long"))))
+        keys = ["group", "block", "part"]
+        pairs = (asking.groupBy(*keys).cogroup(held.groupBy(*keys)).applyInArrow(best, "first long, near long, score double")
+                 .repartition("first").dropDuplicates(["first", "near"]))
         ranked = Window.partitionBy("first").orderBy(F.desc("score"), "near")
         top = pairs.withColumn("at", F.row_number().over(ranked)).where(F.col("at") <= k + 1)
         # With the ids of equal vectors there may be more again; the best k + 1 hold k besides the query.
@@ -182,15 +214,14 @@ def nearest(vectors: DataFrame, is_query: F.Column, k: int = 20) -> DataFrame:
                .select("first", F.slice(F.array_sort("found"), 1, k + 1).alias("found")))
         return checkpointed(top)
 
-    top = search(probing, indexed).where(F.size("found") > k)
+    top = search(probing, indexed, queries.count()).where(F.size("found") > k)
     short = checkpointed(queries.join(top, "first", "left_anti"))
     if n_short := short.count():
-        parts, blocks = ceil(n_short / BLOCK), ceil(count / BLOCK)
-        asking = (short.select("first", "sought", F.array(F.lit("all")).alias("probed"), F.pmod(F.xxhash64("first"), F.lit(parts)).alias("group"))
-                  .withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))))
-        held = (found.select("vec_id", "vector", F.lit("all").alias("bucket"), F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int").alias("block"))
-                .withColumn("group", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(parts - 1).cast("long")))))
-        top = top.unionByName(search(asking, held))
+        group, blocks = F.lit(0).cast("long").alias("group"), ceil(count / BLOCK)
+        asking = (short.select("first", "sought", F.array(F.lit(EVERY).cast("long")).alias("probed"), group)
+                  .withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long")))))
+        held = found.select("vec_id", "vector", F.lit(EVERY).cast("long").alias("bucket"), group, F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).alias("block"))
+        top = top.unionByName(search(asking, held, n_short))
     firsts = asked.join(queries, "sought").select("query_id", "first").distinct()
     others = F.slice(F.filter("found", lambda x: x["vec_id"] != F.col("query_id")), 1, k)
     return (firsts.join(top, "first").select("query_id", F.posexplode(others).alias("at", "one"))

@@ -246,6 +246,13 @@ def test_nearest_equals_brute_force(spark):
     assert set(found) == set(range(0, 400, 20)) and hits >= 0.9 * 100
 
 
+def test_a_query_visits_few_buckets_in_a_large_table():
+    tables = nearest.Tables(64, 10**7, 1.0, 1.04)  # the distance of random vectors' neighbours
+    places = tables.places(RANDOM.normal(size=(20, 64)), True)
+    assert max(len(tables.probes(place)) for row in places for place in row) <= 2 * nearest.PROBES
+    assert nearest.Tables(64, 10**7, 1.0, 0.1).directions.shape[1] > tables.directions.shape[1]
+
+
 @pytest.mark.parametrize("count, longest", [(15, 1), (6000, 1000)])
 def test_nearest_finds_enough(spark, count, longest):
     vectors = RANDOM.normal(size=(count, 8))
