@@ -1,32 +1,36 @@
 """Encoding texts with a merge-type SentencePiece vocabulary, and decoding them again.
 
 A text is normalised as the model asks and cut before each run of word marks, which no piece of
-such a vocabulary crosses.  Each word starts as single characters.  Its agenda holds the adjacent
-pairs that form a piece, ordered by the piece's score and then from left to right; the best pair is
-merged until none is left.  Words repeat, so a worker keeps those it has merged.  Every word merged
-anew is also encoded by the sentencepiece library, many in one call; where the two differ, encoding
-fails and names the word.
+such a vocabulary crosses.  A word is cut further between characters that are neighbours in no
+piece.  Each part starts as single characters.  Its agenda holds the adjacent pairs that form a
+piece, ordered by the piece's score and then from left to right; the best pair is merged until none
+is left.  Words and parts repeat, so a worker keeps those it has merged.  Every word merged anew is
+also encoded by the sentencepiece library, many in one call; where the two differ, encoding fails
+and names the word.
 """
 
 from __future__ import annotations
 
 import hashlib
-import re
+from array import array
+from collections.abc import Callable
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
-from itertools import chain
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame
 
 from airexposure.llm.frames import chunks, map_texts
 
 MARK = "▁"  # stands for a space inside pieces
-KEPT_WORDS = 600_000  # merged words a worker keeps; about 150 MB
-SHORT = 48  # characters of a word merged along with others
+KEPT_WORDS = 600_000  # merged words a worker keeps, and as many parts; about 250 MB
+WIDTHS = 8, 16, 32, 48  # most characters of words merged together; longer ones are merged on their own
 NONE = np.iinfo(np.int64).max
 CHUNK = 1_000_000  # characters encoded at a time
+NEIGHBOURS = 1 << 20  # places for pairs of characters that are neighbours in a piece
 
 
 class MergeCodec:
@@ -38,10 +42,10 @@ class MergeCodec:
         plain = [i for i in ids if not (sp.is_control(i) or sp.is_unknown(i) or sp.is_byte(i))]
         self.ids = {sp.id_to_piece(i): i for i in plain}
         self.bytes = {int(sp.id_to_piece(i)[1:-1], 16): i for i in ids if sp.is_byte(i)}
-        crossing = any(MARK in piece.lstrip(MARK) for piece in self.ids)
-        self.words = re.compile("(?s).+" if crossing else f"{MARK}*[^{MARK}]+|{MARK}+").findall
-        self.decimal = list(map(str, ids))
-        self.known: dict[str, tuple[int, ...]] = {}
+        self.crossing = any(MARK in piece.lstrip(MARK) for piece in self.ids)
+        self.decimal = np.array([f"{i}," for i in ids], "S")
+        self.known: dict[str, bytes] = {}  # ids of words, as 32-bit numbers
+        self.known_parts: dict[str, bytes] = {}
 
         # Symbols are pieces, and characters that occur only inside pieces.  Number 0 is any other.
         self.symbols = ["", *dict.fromkeys([*self.ids, *"".join(self.ids)])]
@@ -51,6 +55,11 @@ class MergeCodec:
         for symbol, k in number.items():
             if len(symbol) == 1:
                 self.number_of_char[ord(symbol)] = k
+        # Two pairs may share a place here; then some words are cut less than they could be.
+        self.neighbours = np.zeros(NEIGHBOURS, bool)
+        for piece in self.ids:
+            chars = self.number_of_char[list(map(ord, piece))]
+            self.neighbours[self._pair_place(chars[:-1], chars[1:])] = True
         # Pairs of symbols that form a piece: sorted keys, the piece's place by score, its number.
         place = {score: k for k, score in enumerate(sorted({sp.get_score(i) for i in plain}, reverse=True))}
         pairs = sorted((number[piece[:cut]] << 32 | number[piece[cut:]], place[sp.get_score(i)], number[piece])
@@ -58,6 +67,10 @@ class MergeCodec:
                        if piece[:cut] in number and piece[cut:] in number)
         self.pair, self.place, self.joined = (np.array(column, np.int64) for column in zip(*pairs))
 
+    @staticmethod
+    def _pair_place(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        return (left * 40_503 + right) % NEIGHBOURS
+
     def lookup(self, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """For pairs of symbols: place of the piece they form (NONE if none) and its number."""
         key = left << 32 | right
@@ -90,49 +103,42 @@ class MergeCodec:
         return [symbol for symbol in symbols if symbol >= 0]
 
     def merge(self, words: list[str]) -> list[tuple[int, ...]]:
-        """Ids of words.  The agendas of all short words advance together, one merge each a round."""
-        short = [k for k, word in enumerate(words) if len(word) <= SHORT]
-        found = {k: self._ids(word, self.merge_long(word)) for k, word in enumerate(words) if len(word) > SHORT}
-        text = "".join([words[k] for k in short])
-        symbols = self.number_of_char[np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)]
-        owner = np.repeat(np.arange(len(short)), [len(words[k]) for k in short])
-        chars = np.arange(len(symbols))  # the first character of each symbol
-        done = []
-        places, joined = self.lookup(symbols[:-1], symbols[1:])
-        places, joined = np.append(places, NONE), np.append(joined, 0)
-        places[np.flatnonzero(owner[1:] != owner[:-1])] = NONE
-        while len(symbols):
-            starts = np.flatnonzero(np.append(True, owner[1:] != owner[:-1]))
-            best = np.repeat(np.minimum.reduceat(places, starts), np.diff(np.append(starts, len(owner))))
-            if (over := best == NONE).any():
-                done.append((owner[over], symbols[over], chars[over]))
-                symbols, owner, chars, places, joined, best = (
-                    x[~over] for x in (symbols, owner, chars, places, joined, best))
-                if not len(symbols):
-                    break
-            at = np.flatnonzero(places == best)
-            at = at[np.append(True, owner[at[1:]] != owner[at[:-1]])]  # the leftmost of each word
-            symbols[at] = joined[at]
-            kept = np.ones(len(symbols), bool)
-            kept[at + 1] = False
-            at -= np.arange(len(at))  # where the merged symbols stand once their neighbours are gone
-            symbols, owner, chars, places, joined = (x[kept] for x in (symbols, owner, chars, places, joined))
-            for k in (at[at > 0] - 1, at):
-                follows = np.minimum(k + 1, len(owner) - 1)
-                places[k], joined[k] = self.lookup(symbols[k], symbols[follows])
-                places[k[(follows == k) | (owner[follows] != owner[k])]] = NONE
-        if done:
-            owner, symbols, chars = (np.concatenate(column) for column in zip(*done))
-            order = np.argsort(chars, kind="stable")
-            symbols, ids = symbols[order].tolist(), self.id_of_symbol[symbols[order]]
-            ends = np.searchsorted(owner[order], np.arange(len(short)), side="right")
-            odd = set(owner[order][ids < 0].tolist())  # words with characters outside the vocabulary
-            ids, start = ids.tolist(), 0
-            for word, (k, end) in enumerate(zip(short, ends.tolist())):
-                found[k] = self._ids(words[k], symbols[start:end]) if word in odd else tuple(ids[start:end])
-                start = end
+        """Ids of words.  The agendas of short words of like length advance together, one merge each a round."""
+        found = {k: self._ids(word, self.merge_long(word)) for k, word in enumerate(words) if len(word) > WIDTHS[-1]}
+        for least, width in zip((-1, *WIDTHS), WIDTHS):
+            if own := [k for k, word in enumerate(words) if least < len(word) <= width]:
+                found.update(zip(own, self.merge_short([words[k] for k in own], width)))
         return [found[k] for k in range(len(words))]
 
+    def merge_short(self, words: list[str], width: int) -> list[tuple[int, ...]]:
+        """Ids of words of at most ``width`` characters, from one table with a row for each word."""
+        codes = np.frombuffer("".join(words).encode("utf-32-le", "surrogatepass"), np.uint32)
+        # The last column stays empty, as the neighbour of a row's first and last symbol.
+        columns = np.arange(width + 1)
+        filled = columns < np.array(list(map(len, words)))[:, None]
+        symbols = np.zeros(filled.shape, np.int64)
+        symbols[filled] = self.number_of_char[codes]
+        after, before = np.tile(columns + 1, (len(words), 1)), np.tile(columns - 1, (len(words), 1))
+        places, joined = self.lookup(symbols, np.roll(symbols, -1, axis=1))
+        rows = np.arange(len(words))
+        while len(rows):
+            left = places[rows].argmin(axis=1)  # the leftmost of the best
+            more = places[rows, left] != NONE
+            rows, left = rows[more], left[more]
+            right, previous = after[rows, left], before[rows, left]
+            following = after[rows, right]
+            symbols[rows, left], symbols[rows, right], places[rows, right] = joined[rows, left], -1, NONE
+            after[rows, left], before[rows, following] = following, left
+            for a, b in ((previous, left), (left, following)):
+                places[rows, a], joined[rows, a] = self.lookup(symbols[rows, a], symbols[rows, b])
+        filled &= symbols >= 0
+        ends, symbols = np.cumsum(filled.sum(axis=1)), symbols[filled]
+        ids = self.id_of_symbol[symbols]
+        odd = set(np.searchsorted(ends, np.flatnonzero(ids < 0), side="right").tolist())  # with characters outside the vocabulary
+        ids, ends = ids.tolist(), ends.tolist()
+        return [self._ids(word, symbols[start:end].tolist()) if k in odd else tuple(ids[start:end])
+                for k, (word, start, end) in enumerate(zip(words, [0, *ends], ends))]
+
     def _ids(self, word: str, symbols: list[int]) -> tuple[int, ...]:
         out, at = [], 0
         for symbol in symbols:
@@ -146,26 +152,68 @@ class MergeCodec:
                 out.append(self.library.unk_id())
         return tuple(out)
 
-    def _library_ids(self, words: list[str]) -> list[tuple[int, ...] | None]:
+    def merge_parts(self, words: list[str]) -> list[bytes]:
+        """Ids of words, from those of their parts."""
+        text = "".join(words)
+        data, codes = text.encode(), np.frombuffer(text.encode("utf-32-le"), np.uint32)
+        chars, ends = self.number_of_char[codes], np.cumsum(list(map(len, words)))
+        starts = np.concatenate(([True], ~self.neighbours[self._pair_place(chars[:-1], chars[1:])], [True]))
+        starts[ends] = True
+        byte = np.append(np.flatnonzero(np.frombuffer(data, np.uint8) & 0xC0 != 0x80), len(data))  # where characters start
+        return joined_ids(data, byte[starts], byte[ends], self.known_parts,
+                          lambda parts: [array("i", ids).tobytes() for ids in self.merge(parts)])
+
+    def _library_ids(self, words: list[str]) -> list[bytes | None]:
         """The library's ids of words as they stand inside a text; None where it can't be asked."""
         # It puts a mark before each text, so a word is given to it without its own first mark.
         asked = [word[1:].replace(MARK, " ") if word[0] == MARK else "" for word in words]
-        return [tuple(ids) if text else None
+        return [array("i", ids).tobytes() if text else None
                 for text, ids in zip(asked, self.library.encode(asked, num_threads=1))]
 
-    def encode(self, texts: list[str]) -> list[list[int]]:
+    def merge_checked(self, words: list[str]) -> list[bytes]:
+        """Ids of words; an error if the library has others for one."""
+        found = self.merge_parts(words)
+        for word, ids, checked in zip(words, found, self._library_ids(words)):
+            if checked is not None and ids != checked:
+                raise ValueError(f"the library encodes {word!r} as {array('i', checked).tolist()}, "
+                                 f"not {array('i', ids).tolist()}")
+        return found
+
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Ids of each text; an error if the library has others for a word."""
-        split = [self.words(self.library.normalize(text)) for text in texts]
-        known = self.known
-        if len(known) > KEPT_WORDS:
-            known.clear()
-        fresh = list({word for words in split for word in words if word not in known})
-        if fresh:
-            for word, ids, checked in zip(fresh, self.merge(fresh), self._library_ids(fresh)):
-                if checked is not None and ids != checked:
-                    raise ValueError(f"the library encodes {word!r} as {checked}, not {ids}")
-                known[word] = ids
-        return [list(chain.from_iterable(map(known.__getitem__, words))) for words in split]
+        normal = [self.library.normalize(text).encode() for text in texts]
+        data, ends = b"".join(normal), np.cumsum(list(map(len, normal)), dtype=np.int64)
+        starts = np.zeros(len(data) + 1, bool)
+        starts[0] = starts[ends] = True
+        if not self.crossing:
+            own, (a, b, c) = np.frombuffer(data, np.uint8), MARK.encode()
+            marks = np.flatnonzero((own[:-2] == a) & (own[1:-1] == b) & (own[2:] == c))
+            starts[marks[np.diff(marks, prepend=-9) != 3]] = True  # the first of a run
+        found = joined_ids(data, np.flatnonzero(starts), ends, self.known, self.merge_checked)
+        return [np.frombuffer(ids, np.int32) for ids in found]
+
+
+def joined_ids(data: bytes, cuts: np.ndarray, ends: np.ndarray, known: dict[str, bytes],
+               merge: Callable[[list[str]], list[bytes]]) -> list[bytes]:
+    """Ids of the texts that lie in ``data`` one after another, up to ``ends``.
+
+    ``cuts`` are the bounds of their words.  Words that aren't ``known`` yet are merged, and kept there.
+    """
+    words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data)).dictionary_encode()
+    distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
+    if len(known) > KEPT_WORDS:
+        known.clear()
+    found = list(map(known.get, distinct))
+    if fresh := [word for word, ids in zip(distinct, found) if ids is None]:
+        merged = merge(fresh)
+        known.update(zip(fresh, merged))
+        merged = iter(merged)
+        found = [next(merged) if ids is None else ids for ids in found]
+    ids = pa.array(found, pa.large_binary()).take(words.indices)
+    lengths = pc.binary_length(ids).to_numpy()
+    at = np.append(0, np.cumsum(lengths))[np.searchsorted(cuts, ends)].tolist()
+    found = ids.buffers()[2].to_pybytes() if len(ids) else b""
+    return [found[start:end] for start, end in zip([0, *at], at)]
 
 
 @lru_cache(maxsize=2)
@@ -187,7 +235,8 @@ def encode_and_decode(docs: DataFrame, model_file: str) -> DataFrame:
         for chunk in chunks(texts, CHUNK):
             for ids in own.encode(chunk):
                 out["n_tokens"].append(len(ids))
-                out["ids_sha256"].append(hashlib.sha256(",".join(map(own.decimal.__getitem__, ids)).encode()).hexdigest())
+                decimals = own.decimal[ids].tobytes().translate(None, b"\0")[:-1]
+                out["ids_sha256"].append(hashlib.sha256(decimals).hexdigest())
                 out["decoded_sha256"].append(hashlib.sha256(own.library.decode(ids).encode()).hexdigest())
                 out["n_corrected"].append(0)
         return out

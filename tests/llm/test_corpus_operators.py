@@ -77,6 +77,16 @@ def test_wrong_pieces_fail(monkeypatch):
         codec.encode(["weather"])
 
 
+def test_shared_parts_are_merged_once(monkeypatch):
+    codec, merged = piece_codec.MergeCodec(tokenizer_file("piece_bpe_32k.model")), []
+    merge = codec.merge
+    monkeypatch.setattr(codec, "merge", lambda parts: merged.extend(parts) or merge(parts))
+    texts = ["weather\nstorm rain\nstorm", "", "hail\nstorm rain\nstorm"]  # no piece holds a line break
+    assert list(map(list, codec.encode(texts))) == codec.library.encode(texts)
+    assert codec.encode([]) == []
+    assert merged.count("storm") == 1 and len(merged) == len(set(merged))
+
+
 @pytest.mark.parametrize("block", [7, exact_dedup.BLOCK])
 def test_copies(monkeypatch, docs, texts, empty, block):
     monkeypatch.setattr(exact_dedup, "BLOCK", block)
